@@ -60,30 +60,56 @@ def scan_raw(df: DataFrame) -> DataFrame:
     )
 
 
+def _header_line(spark: SparkSession, path: str) -> str:
+    """First line of a file, read through Hadoop's file system so any cluster store works."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(hadoop_path), "UTF-8"))
+    try:
+        return reader.readLine() or ""
+    finally:
+        reader.close()
+
+
 def read_delivery_csv(spark: SparkSession, paths: str | Sequence[str], multi_line: bool = False) -> DataFrame:
-    """Read delivered CSV files with a header line, every field as text.
+    """Read delivered CSV files with a header line, every field as text, bound by header name.
 
-    `arrival_seq` numbers the lines over all files from 1: files in path order, lines in
-    file order. Splits of large files are read in parallel; the position of a line is its
-    offset inside its split plus the line counts of all earlier splits, so no step gathers
-    the data in one task. `multi_line` allows quoted line breaks but stops files from
-    being split.
+    Spark's CSV reader applies the first file's header to every file by position, so files are
+    grouped by their header line (one short read per file) and each group is read on its own;
+    the groups are combined by column name.
+
+    `arrival_seq` numbers the lines over all files from 1: files in path order, lines in file
+    order. Splits of large files are read in parallel; the position of a line is its offset
+    inside its split plus the line counts of all earlier splits (a table with one row per
+    split), so no step gathers the data in one task. `multi_line` allows quoted line breaks
+    but stops files from being split.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    reader = spark.read.options(header=True, escape='"', inferSchema=False, multiLine=multi_line, mode="PERMISSIVE")
     try:
-        rows = reader.csv(paths)
+        files = sorted(spark.read.text(paths).inputFiles())
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             raise DeliveryMissingError(f"Input file not found: {', '.join(paths)}") from exc
         raise
-    fields = [c for c in rows.columns]
-    located = rows.select(
-        *[F.col(f"`{c}`") for c in fields],
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_row"),
-    )
+    if not files:
+        raise DeliveryMissingError(f"Input file not found: {', '.join(paths)}")
+    groups: dict[str, list[str]] = {}
+    for f in files:
+        groups.setdefault(_header_line(spark, f), []).append(f)
+
+    reader = spark.read.options(header=True, escape='"', inferSchema=False, multiLine=multi_line, mode="PERMISSIVE")
+    located = None
+    for group_files in groups.values():
+        rows = reader.csv(group_files)
+        part = rows.select(
+            *[F.col(f"`{c}`") for c in rows.columns],
+            F.col("_metadata.file_path").alias("source_file"),
+            F.col("_metadata.file_block_start").alias("_split"),
+            F.monotonically_increasing_id().alias("_row"),
+        )
+        located = part if located is None else located.unionByName(part, allowMissingColumns=True)
+    fields = [c for c in located.columns if c not in ("source_file", "_split", "_row")]
     # One row per split: its first row id and size; bounded by the number of splits.
     splits = located.groupBy("source_file", "_split").agg(
         F.min("_row").alias("_first_row"), F.count(F.lit(1)).alias("_rows")
