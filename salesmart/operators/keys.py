@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.config import FACT_COLUMNS
+from salesmart.operators.probe import DEFAULT_BROADCAST_ROWS, absent_from
 
 VERSION_COLUMNS = tuple(c for c in FACT_COLUMNS if c != "transaction_id")
 
-# Largest number of distinct batch ids probed against the fact table through a broadcast.
-DEFAULT_BROADCAST_KEYS = 2_000_000
+DEFAULT_BROADCAST_KEYS = DEFAULT_BROADCAST_ROWS
 
 
 def earliest_per_key(rows: DataFrame, key: str = "transaction_id", order: str = "arrival_seq") -> DataFrame:
@@ -26,17 +26,11 @@ def earliest_per_key(rows: DataFrame, key: str = "transaction_id", order: str =
 def new_keys_not_stored(batch: DataFrame, stored: DataFrame, broadcast_keys: int = DEFAULT_BROADCAST_KEYS) -> DataFrame:
     """Batch rows whose transaction id is not yet stored; repeats within the batch all listed.
 
-    When the batch holds at most `broadcast_keys` distinct ids (counted first), those ids are
-    broadcast and the fact table's id column is probed where it lies, so the much larger fact
-    table is never shuffled; the stored ids found form a set no larger than the batch's and are
-    broadcast back for the anti-join. Above the bound both sides are shuffled on the id.
+    The batch's distinct ids probe the fact table's id column where it lies (see
+    `salesmart.operators.probe`), so the much larger fact table is never shuffled while the
+    batch stays under `broadcast_keys` distinct ids.
     """
-    batch_ids = batch.select("transaction_id").distinct()
-    stored_ids = stored.select("transaction_id")
-    if batch_ids.count() <= broadcast_keys:
-        hits = stored_ids.join(F.broadcast(batch_ids), "transaction_id", "left_semi")
-        return batch.join(F.broadcast(hits), "transaction_id", "left_anti")
-    return batch.join(stored_ids, "transaction_id", "left_anti")
+    return absent_from(batch, stored, ["transaction_id"], broadcast_rows=broadcast_keys)
 
 
 def select_new_facts(batch: DataFrame, stored: DataFrame, broadcast_keys: int = DEFAULT_BROADCAST_KEYS) -> DataFrame:

@@ -1,0 +1,45 @@
+"""Membership of a small set of rows in a large table, without shuffling the large table.
+
+When the probing side holds at most `broadcast_rows` rows (counted first), it is broadcast and
+the large table is scanned once in place, emitting only its matching keys; those matches (no
+more than the probing rows) are broadcast back for the final semi- or anti-join. Above the bound
+both sides are shuffled on the keys. Keys compare null-safely when `null_safe` is set.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def _condition(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: bool):
+    pairs = [left[k].eqNullSafe(right[k]) if null_safe else left[k] == right[k] for k in keys]
+    return reduce(lambda a, b: a & b, pairs)
+
+
+def _split(left: DataFrame, large: DataFrame, keys: Sequence[str], how: str, null_safe: bool, broadcast_rows: int) -> DataFrame:
+    probe = left.select(*keys).distinct()
+    target = large.select(*keys)
+    if probe.count() <= broadcast_rows:
+        small = F.broadcast(probe)
+        matches = target.join(small, _condition(target, small, keys, null_safe), "left_semi")
+        back = F.broadcast(matches)
+        return left.join(back, _condition(left, back, keys, null_safe), how)
+    return left.join(target, _condition(left, target, keys, null_safe), how)
+
+
+def present_in(left: DataFrame, large: DataFrame, keys: Sequence[str], null_safe: bool = False,
+               broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Rows of `left` whose keys occur in `large`."""
+    return _split(left, large, keys, "left_semi", null_safe, broadcast_rows)
+
+
+def absent_from(left: DataFrame, large: DataFrame, keys: Sequence[str], null_safe: bool = False,
+                broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Rows of `left` whose keys do not occur in `large`."""
+    return _split(left, large, keys, "left_anti", null_safe, broadcast_rows)
