@@ -7,8 +7,16 @@ from pyspark.sql import functions as F
 
 from salesmart.config import AGE_BANDS, MONTH_NAMES, UNKNOWN_AGE_BAND
 
-# Unicode white space plus the ASCII separators \x1c-\x1f, which Python's str.strip also removes.
-_EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# White space removed from both ends of a field: ASCII controls \t \n \v \f \r, the separators
+# \x1c-\x1f, space, NEL, no-break space and the Unicode space characters (as Python's str.strip).
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
+# Labels made only of ASCII letters and spaces title-case with `initcap` alone.
+_PLAIN_LABEL_CHARS = "abcdefghijklmnopqrstuvwxyz "
 
 # Split point in front of every letter that follows a non-letter.
 _WORD_START = r"(?<=\P{L})(?=\p{L})"
@@ -20,7 +28,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_space(c: Column | str) -> Column:
     """Remove white space, including tabs, newlines and Unicode spaces, from both ends."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def normalize_label(c: Column | str) -> Column:
@@ -29,10 +37,13 @@ def normalize_label(c: Column | str) -> Column:
 
     Each piece produced by the split starts with a letter (or is the leading run of
     non-letters) and holds no non-letter followed by a letter, so `initcap` of a piece upper-cases
-    exactly its first letter.
+    exactly its first letter. Labels of ASCII letters and spaces only, nearly all of them, take the direct `initcap`.
     """
-    pieces = F.split(strip_space(c), _WORD_START)
-    return F.array_join(F.transform(pieces, lambda w: F.initcap(w)), "")
+    stripped = strip_space(c)
+    plain = F.translate(F.lower(stripped), _PLAIN_LABEL_CHARS, "") == ""
+    pieces = F.split(stripped, _WORD_START)
+    general = F.array_join(F.transform(pieces, lambda w: F.initcap(w)), "")
+    return F.when(plain, F.initcap(stripped)).otherwise(general)
 
 
 def age_band(c: Column | str) -> Column:

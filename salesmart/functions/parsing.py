@@ -12,19 +12,11 @@ from pyspark.sql import functions as F
 from salesmart.config import MISSING_TOKENS
 from salesmart.functions.labels import strip_space
 
-# yyyy-MM-dd, optionally followed by a space and HH:mm:ss; hours 00-23, minutes and seconds 00-59.
-_DATE_PATTERN = (
-    r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
-)
-
-# A plain decimal number with optional sign, fraction and exponent, or a signed infinity.
-_NUMBER_PATTERN = (
-    r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-    r"|^[+-]?(?i:inf|infinity)$"
-)
-
-_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+_DIGITS = "0123456789"
+# Characters a plain decimal number can hold; the cast then checks their arrangement.
+_NUMBER_CHARS = "0123456789eE.+-"
+_INFINITIES = ("inf", "+inf", "-inf", "infinity", "+infinity", "-infinity")
+_INTEGER_CHARS = "0123456789+-"
 
 
 def _col(c: Column | str) -> Column:
@@ -41,39 +33,59 @@ def parse_sale_date(c: Column | str) -> Column:
     """TIMESTAMP_NTZ named by `yyyy-MM-dd` (midnight) or `yyyy-MM-dd HH:mm:ss`; NULL otherwise.
 
     Impossible calendar dates such as 2023-02-30 give NULL, as do surrounding spaces,
-    day-first forms and any other text.
+    day-first forms and any other text. The shape is checked with fixed positions (digits
+    everywhere but the separators), then the parts build the timestamp, which rejects
+    impossible dates.
     """
     c = _col(c)
 
     def part(start: int, length: int) -> Column:
         return F.substring(c, start, length).try_cast("int")
 
-    has_time = F.length(c) == 19
-    ts = F.try_make_timestamp_ntz(
-        part(1, 4),
-        part(6, 2),
-        part(9, 2),
-        F.when(has_time, part(12, 2)).otherwise(F.lit(0)),
-        F.when(has_time, part(15, 2)).otherwise(F.lit(0)),
-        F.when(has_time, part(18, 2)).otherwise(F.lit(0)),
+    length = F.length(c)
+    date_shape = (F.substring(c, 5, 1) == "-") & (F.substring(c, 8, 1) == "-")
+    time_shape = (F.substring(c, 11, 1) == " ") & (F.substring(c, 14, 1) == ":") & (F.substring(c, 17, 1) == ":")
+    separators = F.translate(c, _DIGITS, "")
+    shape = ((length == 10) & date_shape & (separators == "--")) | (
+        (length == 19) & date_shape & time_shape & (separators == "-- ::")
     )
-    return F.when(c.rlike(_DATE_PATTERN), ts)
+    has_time = length == 19
+    hour = F.when(has_time, part(12, 2)).otherwise(F.lit(0))
+    minute = F.when(has_time, part(15, 2)).otherwise(F.lit(0))
+    second = F.when(has_time, part(18, 2)).otherwise(F.lit(0))
+    ts = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), hour, minute, second)
+    in_range = (part(1, 4) > 0) & (hour < 24) & (minute < 60) & (second < 60)
+    return F.when(shape & in_range, ts)
 
 
 def parse_number(c: Column | str) -> Column:
     """DOUBLE of a plainly numeric text (surrounding white space ignored); NULL otherwise.
 
-    Thousands separators, currency signs, hexadecimal, letter suffixes such as `1d` and words
-    give NULL; `inf` and `infinity` in any case give the signed infinity.
+    A plain number is an optional sign, digits with an optional fraction (or a fraction alone)
+    and an optional exponent. Thousands separators, currency signs, hexadecimal, letter
+    suffixes such as `1d` and words give NULL; `inf` and `infinity` in any case give the signed
+    infinity. Text made only of digits, signs, points and e/E is handed to the cast, which
+    accepts exactly the plain arrangements of those characters.
     """
-    s = strip_space(_col(c))
-    return F.when(s.rlike(_NUMBER_PATTERN), s.try_cast("double"))
+    return number_from_stripped(strip_space(_col(c)))
+
 
+def number_from_stripped(s: Column) -> Column:
+    """`parse_number` of text whose surrounding white space is already removed."""
+    plain = (F.translate(s, _NUMBER_CHARS, "") == "") & (s != "")
+    infinite = F.lower(s).isin(*_INFINITIES)
+    return F.when(plain | infinite, s.try_cast("double"))
 
-def parse_transaction_id(c: Column | str) -> Column:
-    """BIGINT of an integer id text; a non-integer id fails the job when the row is evaluated."""
+
+def parse_transaction_id(c: Column | str, fail_when: Column | None = None) -> Column:
+    """BIGINT of an integer id text. A non-integer id fails the job when `fail_when` holds for
+    its row (always when not given); otherwise it gives NULL.
+
+    Passing the row's own "is clean" condition keeps the failure tied to the rows that reach the
+    output, whatever order the optimizer evaluates filters and projections in.
+    """
     s = strip_space(_col(c))
-    value = F.when(s.rlike(_INTEGER_PATTERN), s.try_cast("bigint"))
-    return F.when(value.isNotNull(), value).otherwise(
-        F.raise_error(F.concat(F.lit("Transaction id is not an integer: "), F.coalesce(c, F.lit("NULL"))))
-    ).cast("bigint")
+    value = F.when((F.translate(s, _INTEGER_CHARS, "") == "") & (s != ""), s.try_cast("bigint"))
+    failing = F.lit(True) if fail_when is None else fail_when
+    message = F.concat(F.lit("Transaction id is not an integer: "), F.coalesce(_col(c), F.lit("NULL")))
+    return F.when(value.isNotNull(), value).when(failing, F.raise_error(message)).cast("bigint")

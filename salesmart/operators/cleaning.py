@@ -33,10 +33,11 @@ from salesmart.config import (
 from salesmart.functions import (
     age_band,
     normalize_label,
-    parse_number,
     parse_sale_date,
     parse_transaction_id,
+    strip_space,
 )
+from salesmart.functions.parsing import number_from_stripped
 from salesmart.sources.raw import scan_raw
 
 CLEAN_COLUMNS = (
@@ -70,51 +71,80 @@ def any_missing(columns: Sequence[str] = REQUIRED_COLUMNS) -> Column:
 
 
 def parse_fields(scanned: DataFrame) -> DataFrame:
-    """Scanned rows with sale_date and the four numbers parsed; a failure is NULL."""
-    return scanned.select(
+    """Scanned rows with sale_date and the four numbers parsed; a failure is NULL.
+
+    The numbers are stripped in a projection of their own, so each stripped text is computed
+    once and the parse expressions refer to it.
+    """
+    numbers = ("age", "quantity", "price_per_unit", "total_amount")
+    stripped = scanned.select(
+        "arrival_seq",
+        "source_file",
+        "transaction_id",
+        "sale_date",
+        "customer_id",
+        "gender",
+        "product_category",
+        *[strip_space(c).alias(c) for c in numbers],
+    )
+    return stripped.select(
         "arrival_seq",
         "source_file",
         "transaction_id",
         parse_sale_date("sale_date").alias("sale_date"),
         "customer_id",
         "gender",
-        parse_number("age").alias("age"),
+        number_from_stripped(F.col("age")).alias("age"),
         "product_category",
-        parse_number("quantity").alias("quantity"),
-        parse_number("price_per_unit").alias("price_per_unit"),
-        parse_number("total_amount").alias("total_amount"),
+        number_from_stripped(F.col("quantity")).alias("quantity"),
+        number_from_stripped(F.col("price_per_unit")).alias("price_per_unit"),
+        number_from_stripped(F.col("total_amount")).alias("total_amount"),
     )
 
 
-def copy_groups(typed: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """One row per group of exact copies: the nine fields, the first arrival_seq and the size.
+def stage_code(rules: Rules = DEFAULT_RULES) -> Column:
+    """0 for a clean row, 1 for a missing field (stage 2), 2 for a broken range rule (stage 3)."""
+    return F.when(any_missing(), F.lit(1)).when(~rules_hold(rules), F.lit(2)).otherwise(F.lit(0))
+
+
+def copy_groups(typed: DataFrame, within: Sequence[str] = (), rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per group of exact copies: the nine fields, the first arrival_seq, the size and
+    the group's stage code.
 
     `within` adds grouping columns (such as source_file) so copies are looked for only inside
-    each of their values.
+    each of their values. The stage code is the same for every copy; taking it as an aggregate
+    keeps later filters on it after the shuffle, where the parsed fields already exist, instead
+    of letting them be pushed into the scan with every parse expression inlined.
     """
     return typed.groupBy(*within, *REQUIRED_COLUMNS).agg(
         F.min("arrival_seq").alias("arrival_seq"),
         F.count(F.lit(1)).alias("copies"),
+        F.max(stage_code(rules)).alias("_stage"),
     )
 
 
 def tag_stages(groups: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add drop_reason for the first copy of each group: stage 2 or 3 failure, NULL if clean."""
-    reason = F.when(any_missing(), F.lit(DROP_NULL)).when(~rules_hold(rules), F.lit(DROP_RULE))
-    return groups.withColumn("drop_reason", reason)
+    code = F.col("_stage") if "_stage" in groups.columns else stage_code(rules)
+    reason = F.when(code == 1, F.lit(DROP_NULL)).when(code == 2, F.lit(DROP_RULE))
+    return groups.withColumn("drop_reason", reason).drop("_stage")
 
 
 def tagged_groups(raw: DataFrame, rules: Rules = DEFAULT_RULES, within: Sequence[str] = ()) -> DataFrame:
     """Delivered rows -> tagged copy groups; the shared input of every cleaning output."""
-    return tag_stages(copy_groups(parse_fields(scan_raw(raw)), within), rules)
+    return tag_stages(copy_groups(parse_fields(scan_raw(raw)), within, rules), rules)
 
 
-def standardise(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Typed clean fields -> fact columns: integer id, recomputed total, labels, age band, calendar."""
+def standardise(rows: DataFrame, keep: Sequence[str] = (), clean: Column | None = None) -> DataFrame:
+    """Typed clean fields -> fact columns: integer id, recomputed total, labels, age band, calendar.
+
+    `clean` is the condition that selected the rows; a non-integer id fails the job only on a
+    row where it holds.
+    """
     return rows.select(
         *keep,
         "arrival_seq",
-        parse_transaction_id("transaction_id").alias("transaction_id"),
+        parse_transaction_id("transaction_id", clean).alias("transaction_id"),
         "sale_date",
         "customer_id",
         normalize_label("gender").alias("gender"),
@@ -131,7 +161,8 @@ def standardise(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def clean_rows(tagged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Clean rows of tagged copy groups; `keep` carries extra columns such as the stated total."""
-    return standardise(tagged.where(F.col("drop_reason").isNull()), keep)
+    clean = F.col("drop_reason").isNull()
+    return standardise(tagged.where(clean), keep, clean)
 
 
 def clean_transactions(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -139,23 +170,27 @@ def clean_transactions(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     return clean_rows(tagged_groups(raw, rules))
 
 
+def stage_counts() -> list[Column]:
+    """Aggregates over tagged copy groups giving the counters but total_rows_dropped."""
+    reason = F.col("drop_reason")
+    return [
+        F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("total_rows_input"),
+        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows_dropped"),
+        F.count_if(reason == DROP_NULL).cast("bigint").alias("rows_dropped_null_required"),
+        F.lit(0).cast("bigint").alias("rows_dropped_type_conversion"),
+        F.count_if(reason == DROP_RULE).cast("bigint").alias("rows_dropped_business_rules"),
+        F.count_if(reason.isNull()).cast("bigint").alias("rows_output_clean"),
+    ]
+
+
+def dropped_total() -> Column:
+    return (F.col("total_rows_input") - F.col("rows_output_clean")).cast("bigint").alias("total_rows_dropped")
+
+
 def count_stages(tagged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The seven quality counters from tagged copy groups, in one aggregation."""
-    reason = F.col("drop_reason")
     grouped = tagged.groupBy(*by) if by else tagged
-    counts = grouped.agg(
-        F.coalesce(F.sum("copies"), F.lit(0)).alias("total_rows_input"),
-        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("duplicate_rows_dropped"),
-        F.count_if(reason == DROP_NULL).alias("rows_dropped_null_required"),
-        F.lit(0).cast("bigint").alias("rows_dropped_type_conversion"),
-        F.count_if(reason == DROP_RULE).alias("rows_dropped_business_rules"),
-        F.count_if(reason.isNull()).alias("rows_output_clean"),
-    )
-    return counts.select(
-        *by,
-        *[F.col(c).cast("bigint").alias(c) for c in QUALITY_COUNTERS[:-1]],
-        (F.col("total_rows_input") - F.col("rows_output_clean")).cast("bigint").alias("total_rows_dropped"),
-    )
+    return grouped.agg(*stage_counts()).select(*by, *QUALITY_COUNTERS[:-1], dropped_total())
 
 
 def quality_counters(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -197,7 +232,7 @@ def clean_simple(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The cleaner without counters: copies and missing fields are removed on the raw text,
     before parsing; a total that fails to parse does not drop the row. No month or year."""
     scanned = scan_raw(raw)
-    firsts = copy_groups(scanned).where(~any_missing()).drop("copies")
+    firsts = copy_groups(scanned).where(~any_missing()).drop("copies", "_stage")
     typed = parse_fields(firsts.withColumn("source_file", F.lit(None).cast("string")))
-    kept = typed.where(~any_missing(("sale_date", "age", "quantity", "price_per_unit"))).where(rules_hold(rules))
-    return standardise(kept).drop("month", "year")
+    survives = ~any_missing(("sale_date", "age", "quantity", "price_per_unit")) & rules_hold(rules)
+    return standardise(typed.where(survives), clean=survives).drop("month", "year")

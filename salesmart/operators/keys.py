@@ -23,19 +23,22 @@ def earliest_per_key(rows: DataFrame, key: str = "transaction_id", order: str =
     return rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def new_keys_not_stored(batch: DataFrame, stored: DataFrame, broadcast_keys: int = DEFAULT_BROADCAST_KEYS) -> DataFrame:
+def new_keys_not_stored(batch: DataFrame, stored: DataFrame, broadcast_keys: int = DEFAULT_BROADCAST_KEYS,
+                        batch_keys: int | None = None) -> DataFrame:
     """Batch rows whose transaction id is not yet stored; repeats within the batch all listed.
 
     The batch's distinct ids probe the fact table's id column where it lies (see
     `salesmart.operators.probe`), so the much larger fact table is never shuffled while the
     batch stays under `broadcast_keys` distinct ids.
     """
-    return absent_from(batch, stored, ["transaction_id"], broadcast_rows=broadcast_keys)
+    return absent_from(batch, stored, ["transaction_id"], broadcast_rows=broadcast_keys, known_rows=batch_keys)
 
 
-def select_new_facts(batch: DataFrame, stored: DataFrame, broadcast_keys: int = DEFAULT_BROADCAST_KEYS) -> DataFrame:
-    """Rows to append: for each unseen id, its batch row with the lowest arrival_seq."""
-    fresh = new_keys_not_stored(batch, stored, broadcast_keys)
+def select_new_facts(batch: DataFrame, stored: DataFrame, broadcast_keys: int = DEFAULT_BROADCAST_KEYS,
+                     batch_keys: int | None = None) -> DataFrame:
+    """Rows to append: for each unseen id, its batch row with the lowest arrival_seq.
+    `batch_keys`, an upper bound on the batch's distinct ids, saves counting them."""
+    fresh = new_keys_not_stored(batch, stored, broadcast_keys, batch_keys)
     return earliest_per_key(fresh)
 
 

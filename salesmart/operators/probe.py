@@ -22,10 +22,12 @@ def _condition(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe
     return reduce(lambda a, b: a & b, pairs)
 
 
-def _split(left: DataFrame, large: DataFrame, keys: Sequence[str], how: str, null_safe: bool, broadcast_rows: int) -> DataFrame:
+def _split(left: DataFrame, large: DataFrame, keys: Sequence[str], how: str, null_safe: bool, broadcast_rows: int,
+           known_rows: int | None) -> DataFrame:
     probe = left.select(*keys).distinct()
     target = large.select(*keys)
-    if probe.count() <= broadcast_rows:
+    rows = known_rows if known_rows is not None else probe.count()
+    if rows <= broadcast_rows:
         small = F.broadcast(probe)
         matches = target.join(small, _condition(target, small, keys, null_safe), "left_semi")
         back = F.broadcast(matches)
@@ -34,12 +36,13 @@ def _split(left: DataFrame, large: DataFrame, keys: Sequence[str], how: str, nul
 
 
 def present_in(left: DataFrame, large: DataFrame, keys: Sequence[str], null_safe: bool = False,
-               broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Rows of `left` whose keys occur in `large`."""
-    return _split(left, large, keys, "left_semi", null_safe, broadcast_rows)
+               broadcast_rows: int = DEFAULT_BROADCAST_ROWS, known_rows: int | None = None) -> DataFrame:
+    """Rows of `left` whose keys occur in `large`. `known_rows`, an upper bound on the distinct
+    keys of `left` already at hand, saves counting them."""
+    return _split(left, large, keys, "left_semi", null_safe, broadcast_rows, known_rows)
 
 
 def absent_from(left: DataFrame, large: DataFrame, keys: Sequence[str], null_safe: bool = False,
-                broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Rows of `left` whose keys do not occur in `large`."""
-    return _split(left, large, keys, "left_anti", null_safe, broadcast_rows)
+                broadcast_rows: int = DEFAULT_BROADCAST_ROWS, known_rows: int | None = None) -> DataFrame:
+    """Rows of `left` whose keys do not occur in `large`; `known_rows` as in `present_in`."""
+    return _split(left, large, keys, "left_anti", null_safe, broadcast_rows, known_rows)

@@ -24,8 +24,10 @@ from pyspark.sql import types as T
 
 from salesmart.config import DEFAULT_RULES, QUALITY_COUNTERS, Rules
 from salesmart.operators.checkpoint import after_mark, read_mark
-from salesmart.operators.cleaning import clean_rows, count_stages, rejected_rows, tagged_groups
+from salesmart.operators.cleaning import clean_rows, dropped_total, rejected_rows, stage_counts, tagged_groups
+from salesmart.functions import midnight_of
 from salesmart.operators.keys import DEFAULT_BROADCAST_KEYS, select_new_facts
+from salesmart.operators.probe import present_in
 from salesmart.operators.runlog import quality_row
 from salesmart.operators.summary import build_summary, summary_export_rows
 from salesmart.sources.raw import DeliveryMissingError, EmptyDeliveryError, require_columns
@@ -117,19 +119,17 @@ def run_incremental_load(
     """
     notify = on_step or (lambda _step: None)
     check_delivery(raw)
+    if mark is _FROM_STORE:
+        mark = read_mark(store.read_checkpoints(spark))
     tagged = tagged_groups(raw, options.rules).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counters = count_stages(tagged).first().asDict()
+        figures = run_figures(tagged, mark)
+        counters = {c: int(figures[c]) for c in QUALITY_COUNTERS}
         if counters["rows_output_clean"] == 0:
             raise NoCleanRowsError("No valid records after cleaning.")
-        if mark is _FROM_STORE:
-            mark = read_mark(store.read_checkpoints(spark))
-
-        clean = clean_rows(tagged)
-        batch = after_mark(clean, mark)
-        stats = batch.agg(F.count(F.lit(1)).alias("n"), F.max("sale_date").alias("latest")).first()
-        records, latest = int(stats["n"]), stats["latest"]
-        skipped = int(counters["rows_output_clean"]) - records
+        records, latest = int(figures["records_in_batch"]), figures["latest_sale"]
+        skipped = counters["rows_output_clean"] - records
+        batch = after_mark(clean_rows(tagged), mark)
 
         if options.write_quarantine:
             store.write_quarantine(rejected_rows(raw, tagged), options.run_key)
@@ -140,17 +140,20 @@ def run_incremental_load(
             notify("quality_log")
             return RunResult(0, 0, mark, skipped, counters, options.run_timestamp)
 
-        new_facts = select_new_facts(batch, store.read_facts(spark), options.broadcast_keys).checkpoint()
+        # An upper bound on the batch's distinct ids, from a 2% sketch plus a margin.
+        id_bound = int(figures["batch_id_estimate"] * 1.1) + 16
+        new_facts = select_new_facts(batch, store.read_facts(spark), options.broadcast_keys, id_bound).checkpoint()
         inserted = new_facts.count()
-        store.append_facts(new_facts)
-        notify("facts")
         if options.record_ledger:
             sources = raw.select("arrival_seq", F.col("source_file").alias("loaded_from"))
+            origin = present_in(sources, new_facts, ["arrival_seq"], broadcast_rows=options.broadcast_keys, known_rows=inserted)
             store.append_ledger(
-                new_facts.join(sources, "arrival_seq", "left").select(
+                new_facts.join(origin, "arrival_seq", "left").select(
                     "transaction_id", "loaded_from", F.lit(options.run_key).alias("run_id")
                 )
             )
+        store.append_facts(new_facts)
+        notify("facts")
 
         cumulative = build_summary(store.read_facts(spark), options.summary_date, options.run_timestamp).checkpoint()
         store.overwrite_summary(cumulative)
@@ -178,6 +181,20 @@ def run_incremental_load(
         tagged.unpersist()
 
 
+def run_figures(tagged: DataFrame, mark: dt.date | None) -> dict:
+    """One aggregation over the tagged copy groups: the seven counters, the batch size, its
+    latest sale and a sketch of its distinct transaction ids."""
+    clean = F.col("drop_reason").isNull()
+    in_batch = clean if mark is None else clean & (F.col("sale_date") > midnight_of(mark))
+    row = tagged.agg(
+        *stage_counts(),
+        F.count_if(in_batch).alias("records_in_batch"),
+        F.max(F.when(in_batch, F.col("sale_date"))).alias("latest_sale"),
+        F.approx_count_distinct(F.when(in_batch, F.col("transaction_id")), 0.02).alias("batch_id_estimate"),
+    ).select("*", dropped_total()).first()
+    return row.asDict()
+
+
 def _append_quality(spark: SparkSession, store: SalesStore, counters: dict, options: LoadOptions) -> None:
     row = spark.createDataFrame([tuple(int(counters[c]) for c in QUALITY_COUNTERS)], ", ".join(f"{c} bigint" for c in QUALITY_COUNTERS))
     store.append_quality_row(spark, quality_row(row, store.read_quality_log(spark), options.run_timestamp))
@@ -214,5 +231,7 @@ def replay_deliveries(
 def facts_with_origin(spark: SparkSession, store: SalesStore) -> DataFrame:
     """Stored facts with loaded_from: the delivered file whose run inserted the row (NULL for
     rows that predate the ledger)."""
-    ledger = store.read_ledger(spark).select("transaction_id", "loaded_from")
+    # The ledger is written just before the facts it describes, so a run retried after a failure
+    # between the two writes records its ids twice, from the same delivery.
+    ledger = store.read_ledger(spark).groupBy("transaction_id").agg(F.min("loaded_from").alias("loaded_from"))
     return store.read_facts(spark).join(ledger, "transaction_id", "left")

@@ -44,12 +44,27 @@ def require_columns(df: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -
         raise MissingColumnsError(missing)
 
 
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the session has task slots.
+
+    A small delivery can sit in one file split (one Parquet row group), which would run all
+    parsing and map-side aggregation in a single task. Large inputs already have many splits
+    and are returned as they are. Spark sorts rows before a round-robin repartition, so a
+    retried task gets the same rows.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def scan_raw(df: DataFrame) -> DataFrame:
     """Delivered rows with missing-value tokens as NULL: arrival_seq, source_file, nine fields.
 
     Other text, including other case and surrounding spaces, is kept byte for byte.
     """
     require_columns(df)
+    df = spread_input(df)
     for name in ("arrival_seq", "source_file"):
         if name not in df.columns:
             raise MissingColumnsError([name])

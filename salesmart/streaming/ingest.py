@@ -150,7 +150,7 @@ def clean_ingest_handler(store: SalesStore, rules: Rules = DEFAULT_RULES) -> Cal
         if not _complete(spark, tables.daily_deltas, BASE_BATCH):
             _write_part(daily_revenue(store.read_facts(spark)), tables.daily_deltas, BASE_BATCH)
         if not _complete(spark, tables.staged_facts, batch_id):
-            groups = copy_groups(parse_fields(scan_raw(batch)))
+            groups = copy_groups(parse_fields(scan_raw(batch)), rules=rules)
             earlier = _read_parts(spark, tables.seen_rows, _SEEN_SCHEMA).where(F.col("batch_id") < batch_id)
             firsts = absent_from(groups, earlier, list(REQUIRED_COLUMNS), null_safe=True)
             tagged = tag_stages(firsts, rules).persist(StorageLevel.MEMORY_AND_DISK)
@@ -188,7 +188,7 @@ def file_counters_handler(store: SalesStore) -> Callable[[DataFrame, int], None]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         groups = copy_groups(parse_fields(scan_raw(batch)), within=("source_file",))
-        _write_part(groups, tables.file_groups, batch_id)
+        _write_part(groups.drop("_stage"), tables.file_groups, batch_id)
 
     return handle
 
