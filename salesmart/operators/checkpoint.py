@@ -86,3 +86,25 @@ def next_checkpoint(batch: DataFrame, mark: dt.date | None) -> DataFrame:
         F.col("batch_rows").cast("bigint").alias("batch_rows"),
         F.date_format(new_mark, "yyyy-MM-dd").alias("mark_text"),
     )
+
+
+def late_arrivals(scanned: DataFrame, max_days: int = 7) -> DataFrame:
+    """Delivered rows whose sale date is more than `max_days` before the newest sale date
+    delivered earlier (smaller arrival_seq), the rows a date checkpoint is liable to lose.
+
+    Input: scanned delivered rows (arrival_seq, source_file, sale_date text). Rows whose date
+    does not parse are left out. Output: arrival_seq, source_file, sale_date, newest_before,
+    days_late. The running maximum is computed range by range of arrival_seq, so no task holds
+    the whole delivery.
+    """
+    from salesmart.functions import parse_sale_date
+    from salesmart.operators.ordering import max_before
+
+    dated = scanned.select("arrival_seq", "source_file", parse_sale_date("sale_date").alias("sale_date")).where(
+        F.col("sale_date").isNotNull()
+    )
+    running = max_before(dated, "arrival_seq", "sale_date", "newest_before")
+    late = running.withColumn("days_late", F.datediff(F.to_date("newest_before"), F.to_date("sale_date")).cast("int"))
+    return late.where(F.col("days_late") > max_days).select(
+        "arrival_seq", "source_file", "sale_date", "newest_before", "days_late"
+    )

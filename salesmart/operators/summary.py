@@ -77,6 +77,30 @@ def build_summary(facts: DataFrame, as_of: dt.date | str, run_timestamp: dt.date
     return grouped.select(F.inline(rows)).withColumn("run_timestamp", timestamp_literal(run_timestamp))
 
 
+def refresh_summary(previous: DataFrame, inserted: DataFrame, as_of: dt.date | str,
+                    run_timestamp: dt.datetime | str) -> DataFrame:
+    """The summary of (facts behind `previous`) plus `inserted`, without reading the old facts.
+
+    Every metric is a sum, so the new value of a (day or label) is its previous value plus the
+    inserted rows' contribution; the per-label metrics are re-dated `as_of`. Reads the previous
+    summary (one row per day and label) and the inserted rows only.
+    """
+    daily = F.col("metric") == SUMMARY_METRICS[0]
+    carried = previous.select(
+        F.when(daily, F.col("summary_date")).otherwise(date_literal(as_of)).alias("summary_date"),
+        "metric",
+        "dimension",
+        "value",
+    )
+    added = build_summary(inserted, as_of, run_timestamp).drop("run_timestamp")
+    return (
+        carried.unionByName(added)
+        .groupBy("summary_date", "metric", "dimension")
+        .agg(F.sum("value").alias("value"))
+        .withColumn("run_timestamp", timestamp_literal(run_timestamp))
+    )
+
+
 def summary_export_rows(summary: DataFrame) -> DataFrame:
     """Summary rows in file order with export_rank from 1 and run_timestamp as text.
 

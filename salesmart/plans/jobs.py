@@ -153,6 +153,11 @@ def late_rows_skipped(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def late_row_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered rows dated more than a week before the newest date delivered before them."""
+    return marks.late_arrivals(scan_raw(_raw(spark, folder)))
+
+
 def next_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
     return marks.next_checkpoint(_batch(spark, folder), _mark(spark, folder))
 

@@ -29,7 +29,7 @@ from salesmart.functions import midnight_of
 from salesmart.operators.keys import DEFAULT_BROADCAST_KEYS, select_new_facts
 from salesmart.operators.probe import present_in
 from salesmart.operators.runlog import quality_row
-from salesmart.operators.summary import build_summary, summary_export_rows
+from salesmart.operators.summary import build_summary, refresh_summary, summary_export_rows
 from salesmart.sources.raw import DeliveryMissingError, EmptyDeliveryError, require_columns
 from salesmart.sources.store import SalesStore
 
@@ -63,6 +63,10 @@ class LoadOptions:
     broadcast_keys: int = DEFAULT_BROADCAST_KEYS
     write_quarantine: bool = True
     record_ledger: bool = True
+    # "rebuild": summarise all stored facts. "refresh": previous summary plus this run's inserted
+    # rows, when the store shows the previous summary covers exactly the facts stored before this
+    # run (else a rebuild).
+    summary_mode: str = "rebuild"
     extra: dict = field(default_factory=dict)
 
     @property
@@ -155,7 +159,7 @@ def run_incremental_load(
         store.append_facts(new_facts)
         notify("facts")
 
-        cumulative = build_summary(store.read_facts(spark), options.summary_date, options.run_timestamp).checkpoint()
+        cumulative = cumulative_summary(spark, store, new_facts, options).checkpoint()
         store.overwrite_summary(cumulative)
         notify("summary")
 
@@ -174,13 +178,40 @@ def run_incremental_load(
         notify("quality_log")
 
         new_mark = latest.date()
-        store.append_checkpoint(spark, options.run_timestamp, new_mark)
+        store.append_checkpoint(spark, options.run_timestamp, new_mark, options.run_key)
         notify("checkpoint")
         return RunResult(records, inserted, new_mark, skipped, counters, options.run_timestamp)
     finally:
         tagged.unpersist()
 
 
+def summary_is_current(spark: SparkSession, store: SalesStore, run_key: str) -> bool:
+    """True when the stored summary covers exactly the facts stored before the current run.
+
+    The summary was written by the run that also wrote the latest checkpoint entry, and every
+    run the ledger names (other than the current one) completed, i.e. wrote a checkpoint entry.
+    An interrupted run leaves ledger rows without a checkpoint entry, which forces a rebuild.
+    """
+    summary = store.read_summary(spark)
+    checkpoints = store.read_checkpoints(spark)
+    stamps = summary.agg(F.min("run_timestamp").alias("lo"), F.max("run_timestamp").alias("hi")).first()
+    latest_mark = checkpoints.agg(F.max("written_at")).first()[0]
+    if stamps["hi"] is None or stamps["lo"] != stamps["hi"] or stamps["hi"] != latest_mark:
+        return False
+    completed = store.completed_runs(spark)
+    ledger_runs = {r for (r,) in store.read_ledger(spark).select("run_id").distinct().collect()}
+    return all(r in completed or r == run_key for r in ledger_runs)
+
+
+def cumulative_summary(spark: SparkSession, store: SalesStore, new_facts: DataFrame, options: LoadOptions) -> DataFrame:
+    """The summary after this run's insert: refreshed from the previous one when allowed and
+    current, else rebuilt from all stored facts."""
+    if options.summary_mode == "refresh" and options.record_ledger and summary_is_current(spark, store, options.run_key):
+        previous = store.read_summary(spark).checkpoint()
+        return refresh_summary(previous, new_facts, options.summary_date, options.run_timestamp)
+    return build_summary(store.read_facts(spark), options.summary_date, options.run_timestamp)
+
+
 def run_figures(tagged: DataFrame, mark: dt.date | None) -> dict:
     """One aggregation over the tagged copy groups: the seven counters, the batch size, its
     latest sale and a sketch of its distinct transaction ids."""
@@ -213,17 +244,21 @@ def replay_deliveries(
     first_run: dt.datetime,
     run_interval: dt.timedelta = dt.timedelta(hours=1),
     rules: Rules = DEFAULT_RULES,
+    summary_mode: str = "refresh",
 ) -> list[RunResult]:
     """Run the load once per delivered file, in delivery order, carrying state between runs.
 
     Each run is a full load of that file's rows alone, so cleaning, copies and counters are per
     file, and each run's checkpoint is written after its other writes. A file without clean
-    rows stops the replay with NoCleanRowsError.
+    rows stops the replay with NoCleanRowsError. The summary is refreshed from the previous
+    run's summary wherever the store shows it current (see `summary_is_current`).
     """
     results = []
     for i, name in enumerate(delivery_order(raw)):
         run_ts = first_run + i * run_interval
-        opts = LoadOptions(run_timestamp=run_ts, rules=rules, run_id=f"{run_ts:%Y%m%dT%H%M%S}-{i:05d}")
+        opts = LoadOptions(
+            run_timestamp=run_ts, rules=rules, run_id=f"{run_ts:%Y%m%dT%H%M%S}-{i:05d}", summary_mode=summary_mode
+        )
         results.append(run_incremental_load(spark, raw.where(F.col("source_file") == name), store, opts))
     return results
 

@@ -189,6 +189,16 @@ LATE_ROWS_SKIPPED = (
     "JOIN raw_transactions r ON r.arrival_seq = c.arrival_seq"
 )
 
+LATE_ROW_MONITOR = (
+    f"WITH {_SCANNED}, d AS (SELECT arrival_seq, source_file, {_date('sale_date')} AS sale_date FROM scanned), "
+    "p AS (SELECT * FROM d WHERE sale_date IS NOT NULL), "
+    "w AS (SELECT *, max(sale_date) OVER (ORDER BY arrival_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) "
+    "AS newest_before FROM p) "
+    "SELECT arrival_seq, source_file, sale_date, newest_before, "
+    "CAST(CAST(newest_before AS DATE) - CAST(sale_date AS DATE) AS INTEGER) AS days_late FROM w "
+    "WHERE CAST(newest_before AS DATE) - CAST(sale_date AS DATE) > 7"
+)
+
 NEXT_CHECKPOINT = (
     f"{_CLEANING}, {_MARK}, {_BATCH}, s AS (SELECT max(sale_date) AS latest, count(*) AS n FROM batch) "
     "SELECT coalesce(CAST(s.latest AS DATE), m.mark) AS new_mark, CAST(s.n AS BIGINT) AS batch_rows, "

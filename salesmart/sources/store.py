@@ -157,15 +157,25 @@ class SalesStore:
     def read_checkpoints(self, spark: SparkSession) -> DataFrame:
         if not _exists(spark, self.checkpoint):
             return _empty(spark, CHECKPOINT_SCHEMA)
-        return spark.read.schema(CHECKPOINT_SCHEMA).parquet(self.checkpoint)
+        return spark.read.schema(CHECKPOINT_SCHEMA).parquet(self.checkpoint).select(*CHECKPOINT_SCHEMA.fieldNames())
 
-    def append_checkpoint(self, spark: SparkSession, written_at: dt.datetime, mark: dt.date) -> None:
-        """Append a new mark; earlier marks stay, so a failed write cannot lose the state."""
+    def append_checkpoint(self, spark: SparkSession, written_at: dt.datetime, mark: dt.date, run_id: str | None = None) -> None:
+        """Append a new mark, with the id of the run that completed; earlier marks stay, so a
+        failed write cannot lose the state."""
         row = spark.createDataFrame(
-            [(written_at.strftime("%Y-%m-%d %H:%M:%S"), mark.isoformat())], "written_at string, mark_text string"
-        ).select(F.col("written_at").cast("timestamp_ntz"), "mark_text")
+            [(written_at.strftime("%Y-%m-%d %H:%M:%S"), mark.isoformat(), run_id)],
+            "written_at string, mark_text string, run_id string",
+        ).select(F.col("written_at").cast("timestamp_ntz"), "mark_text", "run_id")
         row.coalesce(1).write.mode("append").parquet(self.checkpoint)
 
+    def completed_runs(self, spark: SparkSession) -> set[str]:
+        """Ids of the runs that wrote a checkpoint entry (entries from elsewhere carry none)."""
+        if not _exists(spark, self.checkpoint):
+            return set()
+        schema = T.StructType(CHECKPOINT_SCHEMA.fields + [T.StructField("run_id", T.StringType())])
+        rows = spark.read.schema(schema).parquet(self.checkpoint).where(F.col("run_id").isNotNull())
+        return {r for (r,) in rows.select("run_id").distinct().collect()}
+
     # ---- quarantine and ledger ---------------------------------------------------------
 
     def write_quarantine(self, rows: DataFrame, run_id: str) -> None:

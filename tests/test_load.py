@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.operators.checkpoint import CorruptCheckpointError
-from salesmart.plans.load import LoadOptions, NoCleanRowsError, run_incremental_load
+from salesmart.plans.load import LoadOptions, NoCleanRowsError, run_incremental_load, summary_is_current
 from salesmart.sources.raw import EmptyDeliveryError
 from salesmart.sources.store import SalesStore
 from tests.helpers import raw_frame
@@ -97,3 +97,42 @@ def test_retry_after_interruption_inserts_nothing_twice(spark, store_root):
     assert store.read_checkpoints(spark).count() == 1
     assert store.read_quality_log(spark).count() == 1
     assert store.read_summary(spark).where("metric = 'daily_total_revenue'").count() == 2
+
+
+def test_summary_refresh_equals_rebuild(spark, tmp_path):
+    """Refreshing the summary from the previous one gives the rebuild's values; after an
+    interrupted run the store no longer proves the summary current, so the load rebuilds."""
+    files = [[row(1, "2024-01-01"), row(2, "2024-01-02")]]
+    files.append(files[-1] + [row(3, "2024-01-03", customer="C3"), row(4, "2024-01-04")])
+    files.append(files[-1] + [row(5, "2024-01-05"), row(2, "2024-01-06")])
+    results = {}
+    for mode in ("rebuild", "refresh"):
+        store = SalesStore(str(tmp_path / mode))
+        for hour, rows in enumerate(files, start=1):
+            options = LoadOptions(run_timestamp=dt.datetime(2025, 1, 1, hour), as_of=dt.date(2025, 1, 1), summary_mode=mode)
+            if hour > 1:
+                assert summary_is_current(spark, store, options.run_key)
+            run_incremental_load(spark, raw_frame(spark, rows), store, options)
+        results[mode] = sorted((r.summary_date, r.metric, r.dimension, r.value) for r in store.read_summary(spark).collect())
+    assert results["rebuild"] == results["refresh"]
+    assert sum(v for d, m, _, v in results["refresh"] if m == "daily_total_revenue") == 50.0
+
+    store = SalesStore(str(tmp_path / "interrupted"))
+    first = LoadOptions(run_timestamp=dt.datetime(2025, 1, 1, 1), summary_mode="refresh")
+    run_incremental_load(spark, raw_frame(spark, files[0]), store, first)
+
+    class Stop(RuntimeError):
+        pass
+
+    def stop(step):
+        if step == "facts":
+            raise Stop()
+
+    second = LoadOptions(run_timestamp=dt.datetime(2025, 1, 1, 2), summary_mode="refresh")
+    with pytest.raises(Stop):
+        run_incremental_load(spark, raw_frame(spark, files[1]), store, second, on_step=stop)
+    third = LoadOptions(run_timestamp=dt.datetime(2025, 1, 1, 3), summary_mode="refresh")
+    assert not summary_is_current(spark, store, third.run_key)
+    run_incremental_load(spark, raw_frame(spark, files[2]), store, third)
+    daily = store.read_summary(spark).where("metric = 'daily_total_revenue'").agg(F.sum("value")).first()[0]
+    assert daily == 50.0
