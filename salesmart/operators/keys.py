@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.config import FACT_COLUMNS
-from salesmart.operators.probe import DEFAULT_BROADCAST_ROWS, absent_from
+from salesmart.operators.probe import DEFAULT_BROADCAST_ROWS, absent_from, present_in
 
 VERSION_COLUMNS = tuple(c for c in FACT_COLUMNS if c != "transaction_id")
 
@@ -57,34 +57,39 @@ def first_row_per_transaction(clean: DataFrame) -> DataFrame:
     )
 
 
-def key_conflict_report(clean: DataFrame, stored: DataFrame) -> DataFrame:
+def key_conflict_report(clean: DataFrame, stored: DataFrame, broadcast_keys: int = DEFAULT_BROADCAST_KEYS) -> DataFrame:
     """Ids delivered with several versions, or delivered and already stored.
 
-    Stored rows are reduced to the delivered ids with a semi-join before they meet the clean
-    rows, and the version comparison happens after grouping by id.
+    The clean rows are grouped once by (id, version) and the groups are materialised with
+    `checkpoint()`, so counting the delivered ids for the broadcast bound does not clean the
+    delivery a second time. Stored rows are reduced to the delivered
+    ids by probing the fact table with them, joined on the id, and one aggregate per id gives
+    the counts, whether the id is stored, whether a delivered version differs from the stored
+    row, and the arrival_seq a load would keep.
     """
-    per_id = first_row_per_transaction(clean)
-    stored_match = (
-        stored.select(*FACT_COLUMNS)
-        .join(per_id.select("transaction_id"), "transaction_id", "left_semi")
-        .select("transaction_id", F.struct(*VERSION_COLUMNS).alias("_stored"))
+    per_version = clean.groupBy("transaction_id", *VERSION_COLUMNS).agg(
+        F.min("arrival_seq").alias("_first"), F.count(F.lit(1)).alias("_rows")
+    ).checkpoint()
+    delivered_ids = per_version.select("transaction_id").distinct().count()
+    stored_rows = stored.select("transaction_id", F.struct(*VERSION_COLUMNS).alias("_stored"))
+    stored_match = present_in(
+        stored_rows, per_version, ["transaction_id"], broadcast_rows=broadcast_keys, known_rows=delivered_ids
     )
-    versions = clean.select("transaction_id", F.struct(*VERSION_COLUMNS).alias("_version")).distinct()
-    differs = (
-        versions.join(stored_match, "transaction_id")
-        .groupBy("transaction_id")
-        .agg(F.max(F.col("_version") != F.col("_stored")).alias("differs_from_stored"))
+    joined = per_version.select(
+        "transaction_id", "_first", "_rows", F.struct(*VERSION_COLUMNS).alias("_version")
+    ).join(stored_match, "transaction_id", "left")
+    per_id = joined.groupBy("transaction_id").agg(
+        F.sum("_rows").alias("clean_rows"),
+        F.count(F.lit(1)).alias("versions"),
+        F.min("_first").alias("_first"),
+        F.max(F.col("_stored").isNotNull()).alias("stored"),
+        F.max(F.coalesce(F.col("_version") != F.col("_stored"), F.lit(False))).alias("differs_from_stored"),
     )
-    report = (
-        per_id.join(stored_match.select("transaction_id", F.lit(True).alias("stored")), "transaction_id", "left")
-        .join(differs, "transaction_id", "left")
-        .select(
-            "transaction_id",
-            "clean_rows",
-            "versions",
-            F.coalesce("stored", F.lit(False)).alias("stored"),
-            F.coalesce("differs_from_stored", F.lit(False)).alias("differs_from_stored"),
-            F.when(F.col("stored").isNull(), F.col("arrival_seq")).alias("kept_arrival_seq"),
-        )
+    return per_id.where((F.col("versions") >= 2) | F.col("stored")).select(
+        "transaction_id",
+        F.col("clean_rows").cast("bigint"),
+        F.col("versions").cast("bigint"),
+        "stored",
+        "differs_from_stored",
+        F.when(~F.col("stored"), F.col("_first")).alias("kept_arrival_seq"),
     )
-    return report.where((F.col("versions") >= 2) | F.col("stored"))
