@@ -44,17 +44,23 @@ def require_columns(df: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -
         raise MissingColumnsError(missing)
 
 
+# Most partitions a small input is spread over; inputs with at least this many splits (about
+# 8 GB of 128 MB splits) keep their own partitioning.
+SPREAD_PARTITIONS = 64
+
+
 def spread_input(df: DataFrame) -> DataFrame:
     """Spread an input that arrives in fewer splits than the session has task slots.
 
     A small delivery can sit in one file split (one Parquet row group), which would run all
-    parsing and map-side aggregation in a single task. Large inputs already have many splits
+    parsing and map-side aggregation in a single task. It is spread over as many partitions as
+    there are task slots, at most SPREAD_PARTITIONS; larger inputs already have enough splits
     and are returned as they are. Spark sorts rows before a round-robin repartition, so a
     retried task gets the same rows.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
+    target = min(df.sparkSession.sparkContext.defaultParallelism, SPREAD_PARTITIONS)
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
     return df
 
 
