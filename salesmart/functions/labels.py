@@ -16,7 +16,7 @@ WHITE_SPACE = (
 )
 
 # Labels made only of ASCII letters and spaces title-case with `initcap` alone.
-_PLAIN_LABEL_CHARS = "abcdefghijklmnopqrstuvwxyz "
+_PLAIN_LABEL_CHARS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ "
 
 # Split point in front of every letter that follows a non-letter.
 _WORD_START = r"(?<=\P{L})(?=\p{L})"
@@ -36,11 +36,12 @@ def normalize_label(c: Column | str) -> Column:
     every other letter lower case (`men's wear` -> `Men'S Wear`, `3d printing` -> `3D Printing`).
 
     Each piece produced by the split starts with a letter (or is the leading run of
-    non-letters) and holds no non-letter followed by a letter, so `initcap` of a piece upper-cases
-    exactly its first letter. Labels of ASCII letters and spaces only, nearly all of them, take the direct `initcap`.
+    non-letters) and holds no non-letter followed by a letter, so `initcap` of a piece
+    upper-cases exactly its first letter. Labels of ASCII letters and spaces only, nearly all
+    of them, take `initcap` directly.
     """
     stripped = strip_space(c)
-    plain = F.translate(F.lower(stripped), _PLAIN_LABEL_CHARS, "") == ""
+    plain = F.translate(stripped, _PLAIN_LABEL_CHARS, "") == ""
     pieces = F.split(stripped, _WORD_START)
     general = F.array_join(F.transform(pieces, lambda w: F.initcap(w)), "")
     return F.when(plain, F.initcap(stripped)).otherwise(general)

@@ -99,12 +99,12 @@ class RunResult:
         return spark.createDataFrame([row], RESULT_SCHEMA)
 
 
-def check_delivery(raw: DataFrame | None) -> None:
-    """Raise when the delivery is absent, lacks required columns or has no rows."""
+def check_delivery(raw: DataFrame | None, rows: bool = True) -> None:
+    """Raise when the delivery is absent, lacks required columns or (with `rows`) has no rows."""
     if raw is None:
         raise DeliveryMissingError("Input file not found")
     require_columns(raw)
-    if raw.isEmpty():
+    if rows and raw.isEmpty():
         raise EmptyDeliveryError("Dataset is empty. Nothing to process.")
 
 
@@ -122,13 +122,15 @@ def run_incremental_load(
     with each write step's name once that write has succeeded.
     """
     notify = on_step or (lambda _step: None)
-    check_delivery(raw)
+    check_delivery(raw, rows=False)
     if mark is _FROM_STORE:
         mark = read_mark(store.read_checkpoints(spark))
     tagged = tagged_groups(raw, options.rules).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         figures = run_figures(tagged, mark)
         counters = {c: int(figures[c]) for c in QUALITY_COUNTERS}
+        if counters["total_rows_input"] == 0:
+            raise EmptyDeliveryError("Dataset is empty. Nothing to process.")
         if counters["rows_output_clean"] == 0:
             raise NoCleanRowsError("No valid records after cleaning.")
         records, latest = int(figures["records_in_batch"]), figures["latest_sale"]

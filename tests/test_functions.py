@@ -108,3 +108,11 @@ def test_age_bands_keep_their_gaps(spark):
 def test_band_order_and_month_names(spark):
     assert _one(spark, band_order, ["<18", "18-25", "60+", "Unknown", None]) == [1, 2, 6, None, None]
     assert _one(spark, month_name, [1, 6, 12], "int") == ["Jan", "Jun", "Dec"]
+
+
+def test_non_ascii_labels_take_the_general_path(spark):
+    # Made-up labels: a Kelvin sign, a dotted capital I and an accented word.
+    values = ["Kelvin", "İstanbul x", "café crème"]
+    out = _one(spark, normalize_label, values)
+    assert out[0] == "Kelvin"
+    assert out[2] == "Café Crème"
