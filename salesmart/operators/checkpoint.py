@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions import date_literal, midnight_of, strip_space
+from salesmart.functions import date_literal, midnight_of, parse_sale_date, strip_space
+from salesmart.operators.ordering import max_before
 
 _MARK_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -97,9 +98,6 @@ def late_arrivals(scanned: DataFrame, max_days: int = 7) -> DataFrame:
     days_late. The running maximum is computed range by range of arrival_seq, so no task holds
     the whole delivery.
     """
-    from salesmart.functions import parse_sale_date
-    from salesmart.operators.ordering import max_before
-
     dated = scanned.select("arrival_seq", "source_file", parse_sale_date("sale_date").alias("sale_date")).where(
         F.col("sale_date").isNotNull()
     )

@@ -37,9 +37,13 @@ def new_keys_not_stored(batch: DataFrame, stored: DataFrame, broadcast_keys: int
 def select_new_facts(batch: DataFrame, stored: DataFrame, broadcast_keys: int = DEFAULT_BROADCAST_KEYS,
                      batch_keys: int | None = None) -> DataFrame:
     """Rows to append: for each unseen id, its batch row with the lowest arrival_seq.
-    `batch_keys`, an upper bound on the batch's distinct ids, saves counting them."""
-    fresh = new_keys_not_stored(batch, stored, broadcast_keys, batch_keys)
-    return earliest_per_key(fresh)
+
+    The earliest row per id is taken first (whether an id is stored depends on the id alone),
+    so an id repeated in many rows is cut down map-side before any join, and the fact table is
+    probed with one row per id. `batch_keys`, an upper bound on the batch's distinct ids, saves
+    counting them.
+    """
+    return new_keys_not_stored(earliest_per_key(batch), stored, broadcast_keys, batch_keys)
 
 
 def facts_after_insert(batch: DataFrame, stored: DataFrame, broadcast_keys: int = DEFAULT_BROADCAST_KEYS) -> DataFrame:

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.config import CHECKPOINT_SCHEMA, FACT_COLUMNS, QUALITY_LOG_SCHEMA, REQUIRED_COLUMNS
+from salesmart.functions import parse_number, parse_sale_date
 from salesmart.operators import audit, cleaning, dashboard, estimates, keys, reports, runlog, summary, trend
 from salesmart.operators import checkpoint as marks
 from salesmart.operators.dashboard import Slice
+from salesmart.plans.report import report_bundle
 from salesmart.sources.raw import missing_columns, scan_raw
 
 RUN_TIMESTAMP = dt.datetime(2025, 1, 1, 6, 0, 0)
@@ -77,15 +79,11 @@ def input_guard_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_sale_dates(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.functions import parse_sale_date
-
     scanned = scan_raw(_raw(spark, folder))
     return scanned.select("arrival_seq", F.col("sale_date").alias("sale_date_text"), parse_sale_date("sale_date").alias("sale_date"))
 
 
 def parse_numeric_fields(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.functions import parse_number
-
     scanned = scan_raw(_raw(spark, folder))
     return scanned.select("arrival_seq", *[parse_number(c).alias(c) for c in ("age", "quantity", "price_per_unit", "total_amount")])
 
@@ -336,6 +334,4 @@ def daily_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def html_report_bundle(spark: SparkSession, folder: str) -> DataFrame:
-    from salesmart.plans.report import report_bundle
-
     return report_bundle(_facts(spark, folder), read_table(spark, folder, "sales_summary"), _log(spark, folder))
