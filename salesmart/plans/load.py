@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -67,7 +67,6 @@ class LoadOptions:
     # rows, when the store shows the previous summary covers exactly the facts stored before this
     # run (else a rebuild).
     summary_mode: str = "rebuild"
-    extra: dict = field(default_factory=dict)
 
     @property
     def summary_date(self) -> dt.date:
@@ -200,9 +199,9 @@ def summary_is_current(spark: SparkSession, store: SalesStore, run_key: str) ->
     latest_mark = checkpoints.agg(F.max("written_at")).first()[0]
     if stamps["hi"] is None or stamps["lo"] != stamps["hi"] or stamps["hi"] != latest_mark:
         return False
-    completed = store.completed_runs(spark)
-    ledger_runs = {r for (r,) in store.read_ledger(spark).select("run_id").distinct().collect()}
-    return all(r in completed or r == run_key for r in ledger_runs)
+    ledger_runs = store.read_ledger(spark).select("run_id").where(F.col("run_id") != run_key)
+    unfinished = ledger_runs.join(store.completed_runs(spark), "run_id", "left_anti")
+    return unfinished.isEmpty()
 
 
 def cumulative_summary(spark: SparkSession, store: SalesStore, new_facts: DataFrame, options: LoadOptions) -> DataFrame:

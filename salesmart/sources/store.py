@@ -168,13 +168,13 @@ class SalesStore:
         ).select(F.col("written_at").cast("timestamp_ntz"), "mark_text", "run_id")
         row.coalesce(1).write.mode("append").parquet(self.checkpoint)
 
-    def completed_runs(self, spark: SparkSession) -> set[str]:
+    def completed_runs(self, spark: SparkSession) -> DataFrame:
         """Ids of the runs that wrote a checkpoint entry (entries from elsewhere carry none)."""
         if not _exists(spark, self.checkpoint):
-            return set()
+            return spark.createDataFrame([], "run_id string")
         schema = T.StructType(CHECKPOINT_SCHEMA.fields + [T.StructField("run_id", T.StringType())])
         rows = spark.read.schema(schema).parquet(self.checkpoint).where(F.col("run_id").isNotNull())
-        return {r for (r,) in rows.select("run_id").distinct().collect()}
+        return rows.select("run_id").distinct()
 
     # ---- quarantine and ledger ---------------------------------------------------------
 
