@@ -136,3 +136,21 @@ def test_summary_refresh_equals_rebuild(spark, tmp_path):
     run_incremental_load(spark, raw_frame(spark, files[2]), store, third)
     daily = store.read_summary(spark).where("metric = 'daily_total_revenue'").agg(F.sum("value")).first()[0]
     assert daily == 50.0
+
+
+def test_loads_split_by_date_equal_one_load(spark, tmp_path):
+    rows = [row(i, f"2024-01-{i:02d}", customer=f"C{i % 3}") for i in range(1, 13)]
+    whole = SalesStore(str(tmp_path / "whole"))
+    run_incremental_load(spark, raw_frame(spark, rows), whole, opts(1))
+    parts = SalesStore(str(tmp_path / "parts"))
+    run_incremental_load(spark, raw_frame(spark, rows[:5]), parts, opts(1))
+    run_incremental_load(spark, raw_frame(spark, rows[5:]), parts, opts(2))
+
+    def facts(store):
+        return sorted(tuple(r) for r in store.read_facts(spark).collect())
+
+    def summary(store):
+        return sorted((r.summary_date, r.metric, r.dimension, r.value) for r in store.read_summary(spark).collect())
+
+    assert facts(whole) == facts(parts)
+    assert summary(whole) == summary(parts)
