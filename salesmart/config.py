@@ -22,7 +22,7 @@ REQUIRED_COLUMNS = (
 # Fields parsed from text; a failure to parse makes the field missing.
 NUMERIC_COLUMNS = ("age", "quantity", "price_per_unit", "total_amount")
 
-# Cell texts a CSV reader of the pandas family treats as missing values.
+# Cell texts read as missing values: the usual missing-value markers of CSV exports.
 MISSING_TOKENS = (
     "",
     "NA",
