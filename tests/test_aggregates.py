@@ -1,3 +1,5 @@
+# Every delivered or stored row in this module is made up for the test, including the
+# deliberately broken values (bad dates, `oops` totals, missing-value tokens).
 import datetime as dt
 
 from salesmart.config import QUALITY_LOG_SCHEMA
