@@ -1 +1,14 @@
-"""DataFrame -> DataFrame operators of the sales job, built from Spark's own operators."""
+"""DataFrame -> DataFrame operators of the sales job, built from Spark's own operators.
+
+- `cleaning`: parsing, copy groups, stage tags, clean rows, counters, quarantine, simple cleaner
+- `keys`: earliest row per id, new ids, facts after an insert, key conflicts
+- `probe`: membership of a small key set in a large table without shuffling the large table
+- `checkpoint`: current mark, batch after the mark, skipped rows, next mark, late arrivals
+- `summary`: daily, category and gender aggregates, the long summary, its refresh and export order
+- `reports`: the report's top-k queries and the revenue reconciliation
+- `dashboard`: the slice and every figure drawn from it
+- `runlog`: queries over the quality log
+- `audit`: stated totals, label spellings, fact-table rule checks
+- `estimates`, `trend`: sketches, anomaly days, trend fit and forecast
+- `ordering`: running maxima over an arrival order, range by range
+"""
