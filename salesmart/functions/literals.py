@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 def timestamp_literal(value: dt.datetime | str) -> Column:
     """TIMESTAMP_NTZ literal; built from text so the session time zone plays no part."""
     if isinstance(value, dt.datetime):
-        value = value.strftime("%Y-%m-%d %H:%M:%S")
+        value = value.strftime("%Y-%m-%d %H:%M:%S.%f")
     return F.lit(value).cast("timestamp_ntz")
 
 

@@ -6,12 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.config import FACT_COLUMNS
-from salesmart.operators.probe import DEFAULT_BROADCAST_ROWS, absent_from, present_in
 
 VERSION_COLUMNS = tuple(c for c in FACT_COLUMNS if c != "transaction_id")
 
-DEFAULT_BROADCAST_KEYS = DEFAULT_BROADCAST_ROWS
-
 
 def earliest_per_key(rows: DataFrame, key: str = "transaction_id", order: str = "arrival_seq") -> DataFrame:
     """The row with the lowest `order` for each `key`.
@@ -23,32 +20,27 @@ def earliest_per_key(rows: DataFrame, key: str = "transaction_id", order: str =
     return rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def new_keys_not_stored(batch: DataFrame, stored: DataFrame, broadcast_keys: int = DEFAULT_BROADCAST_KEYS,
-                        batch_keys: int | None = None) -> DataFrame:
+def new_keys_not_stored(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Batch rows whose transaction id is not yet stored; repeats within the batch all listed.
 
-    The batch's distinct ids probe the fact table's id column where it lies (see
-    `salesmart.operators.probe`), so the much larger fact table is never shuffled while the
-    batch stays under `broadcast_keys` distinct ids.
+    Only the id column of the stored rows takes part. Neither side is forced to be broadcast:
+    adaptive execution picks the join by the bytes it measures.
     """
-    return absent_from(batch, stored, ["transaction_id"], broadcast_rows=broadcast_keys, known_rows=batch_keys)
+    return batch.join(stored.select("transaction_id"), "transaction_id", "left_anti")
 
 
-def select_new_facts(batch: DataFrame, stored: DataFrame, broadcast_keys: int = DEFAULT_BROADCAST_KEYS,
-                     batch_keys: int | None = None) -> DataFrame:
+def select_new_facts(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Rows to append: for each unseen id, its batch row with the lowest arrival_seq.
 
     The earliest row per id is taken first (whether an id is stored depends on the id alone),
-    so an id repeated in many rows is cut down map-side before any join, and the fact table is
-    probed with one row per id. `batch_keys`, an upper bound on the batch's distinct ids, saves
-    counting them.
+    so an id repeated in many rows is cut down map-side before the join.
     """
-    return new_keys_not_stored(earliest_per_key(batch), stored, broadcast_keys, batch_keys)
+    return new_keys_not_stored(earliest_per_key(batch), stored)
 
 
-def facts_after_insert(batch: DataFrame, stored: DataFrame, broadcast_keys: int = DEFAULT_BROADCAST_KEYS) -> DataFrame:
+def facts_after_insert(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The fact table after the insert, without writing it: stored rows plus the new ones."""
-    added = select_new_facts(batch, stored, broadcast_keys).select(*FACT_COLUMNS)
+    added = select_new_facts(batch, stored).select(*FACT_COLUMNS)
     return stored.select(*FACT_COLUMNS).unionByName(added)
 
 
@@ -61,27 +53,20 @@ def first_row_per_transaction(clean: DataFrame) -> DataFrame:
     )
 
 
-def key_conflict_report(clean: DataFrame, stored: DataFrame, broadcast_keys: int = DEFAULT_BROADCAST_KEYS) -> DataFrame:
+def key_conflict_report(clean: DataFrame, stored: DataFrame) -> DataFrame:
     """Ids delivered with several versions, or delivered and already stored.
 
-    The clean rows are grouped once by (id, version) and the groups are materialised with
-    `checkpoint()`, so counting the delivered ids for the broadcast bound does not clean the
-    delivery a second time. Stored rows are reduced to the delivered
-    ids by probing the fact table with them, joined on the id, and one aggregate per id gives
-    the counts, whether the id is stored, whether a delivered version differs from the stored
-    row, and the arrival_seq a load would keep.
+    The clean rows are grouped once by (id, version) and joined with the stored rows on the id;
+    one aggregate per id gives the counts, whether the id is stored, whether a delivered version
+    differs from the stored row, and the arrival_seq a load would keep.
     """
     per_version = clean.groupBy("transaction_id", *VERSION_COLUMNS).agg(
         F.min("arrival_seq").alias("_first"), F.count(F.lit(1)).alias("_rows")
-    ).checkpoint()
-    delivered_ids = per_version.select("transaction_id").distinct().count()
-    stored_rows = stored.select("transaction_id", F.struct(*VERSION_COLUMNS).alias("_stored"))
-    stored_match = present_in(
-        stored_rows, per_version, ["transaction_id"], broadcast_rows=broadcast_keys, known_rows=delivered_ids
     )
+    stored_rows = stored.select("transaction_id", F.struct(*VERSION_COLUMNS).alias("_stored"))
     joined = per_version.select(
         "transaction_id", "_first", "_rows", F.struct(*VERSION_COLUMNS).alias("_version")
-    ).join(stored_match, "transaction_id", "left")
+    ).join(stored_rows, "transaction_id", "left")
     per_id = joined.groupBy("transaction_id").agg(
         F.sum("_rows").alias("clean_rows"),
         F.count(F.lit(1)).alias("versions"),

@@ -2,29 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _bucket(order: Column, bounds: list[float]) -> Column:
-    """Index of the range an order value falls in, given ascending range starts."""
-    if not bounds:
-        return F.lit(0)
-    return sum((F.when(order >= F.lit(b), 1).otherwise(0) for b in bounds), F.lit(0))
-
-
 def max_before(rows: DataFrame, order: str, value: str, out: str, ranges: int | None = None) -> DataFrame:
     """Add `out`: the greatest `value` among rows with a smaller `order` (NULL for none).
 
-    Rows are split into about `ranges` ranges of `order` by approximate quantiles; a window
+    Rows are split into `ranges` equal ranges of the integer `order`; a window
     inside each range gives the running maximum there, and the maxima of earlier ranges (one
     row per range) complete it. No task holds more than one range.
     """
     spark = rows.sparkSession
     ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
-    probs = [i / ranges for i in range(1, ranges)]
-    bounds = sorted(set(rows.approxQuantile(order, probs, 0.001))) if probs else []
-    with_range = rows.withColumn("_range", _bucket(F.col(order), bounds))
+    low, high = rows.agg(F.min(order), F.max(order)).first()
+    width = 1 if low is None else (high - low) // ranges + 1
+    with_range = rows.withColumn("_range", F.floor((F.col(order) - F.lit(low or 0)) / F.lit(width)))
     inside = Window.partitionBy("_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     per_range = with_range.groupBy("_range").agg(F.max(value).alias("_range_max"))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.config import CHECKPOINT_SCHEMA, FACT_COLUMNS, QUALITY_LOG_SCHEMA, REQUIRED_COLUMNS
 from salesmart.functions import parse_number, parse_sale_date
-from salesmart.operators import audit, cleaning, dashboard, estimates, keys, reports, runlog, summary, trend
+from salesmart.operators import audit, cleaning, dashboard, deliveries, estimates, keys, reports, runlog, summary, trend
 from salesmart.operators import checkpoint as marks
 from salesmart.operators.dashboard import Slice
 from salesmart.plans.report import report_bundle
@@ -59,11 +60,18 @@ def raw_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     return scan_raw(_raw(spark, folder))
 
 
+def delivery_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Each delivered file's size, ranges and the share of rows a date checkpoint would skip."""
+    return deliveries.delivery_profile(_raw(spark, folder), _mark(spark, folder))
+
+
 def input_guard_status(spark: SparkSession, folder: str) -> DataFrame:
     """The four pre-load checks as rows (check_name, passed, missing)."""
     try:
         raw = _raw(spark, folder)
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         raw = None
     present = raw is not None
     absent = missing_columns(raw) if present else list(REQUIRED_COLUMNS)

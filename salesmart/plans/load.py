@@ -26,8 +26,7 @@ from salesmart.config import DEFAULT_RULES, QUALITY_COUNTERS, Rules
 from salesmart.operators.checkpoint import after_mark, read_mark
 from salesmart.operators.cleaning import clean_rows, dropped_total, rejected_rows, stage_counts, tagged_groups
 from salesmart.functions import midnight_of
-from salesmart.operators.keys import DEFAULT_BROADCAST_KEYS, select_new_facts
-from salesmart.operators.probe import present_in
+from salesmart.operators.keys import select_new_facts
 from salesmart.operators.runlog import quality_row
 from salesmart.operators.summary import build_summary, refresh_summary, summary_export_rows
 from salesmart.sources.raw import DeliveryMissingError, EmptyDeliveryError, require_columns
@@ -60,7 +59,6 @@ class LoadOptions:
     as_of: dt.date | None = None
     rules: Rules = DEFAULT_RULES
     run_id: str | None = None
-    broadcast_keys: int = DEFAULT_BROADCAST_KEYS
     write_quarantine: bool = True
     record_ledger: bool = True
     # "rebuild": summarise all stored facts. "refresh": previous summary plus this run's inserted
@@ -85,6 +83,7 @@ class RunResult:
     rows_skipped_late: int
     counters: dict
     run_timestamp: dt.datetime
+    run_id: str | None = None
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         row = (
@@ -101,10 +100,10 @@ class RunResult:
 def check_delivery(raw: DataFrame | None, rows: bool = True) -> None:
     """Raise when the delivery is absent, lacks required columns or (with `rows`) has no rows."""
     if raw is None:
-        raise DeliveryMissingError("Input file not found")
+        raise DeliveryMissingError("No delivery to load")
     require_columns(raw)
     if rows and raw.isEmpty():
-        raise EmptyDeliveryError("Dataset is empty. Nothing to process.")
+        raise EmptyDeliveryError("The delivery has no rows")
 
 
 def run_incremental_load(
@@ -129,9 +128,9 @@ def run_incremental_load(
         figures = run_figures(tagged, mark)
         counters = {c: int(figures[c]) for c in QUALITY_COUNTERS}
         if counters["total_rows_input"] == 0:
-            raise EmptyDeliveryError("Dataset is empty. Nothing to process.")
+            raise EmptyDeliveryError("The delivery has no rows")
         if counters["rows_output_clean"] == 0:
-            raise NoCleanRowsError("No valid records after cleaning.")
+            raise NoCleanRowsError("Every delivered row was rejected")
         records, latest = int(figures["records_in_batch"]), figures["latest_sale"]
         skipped = counters["rows_output_clean"] - records
         batch = after_mark(clean_rows(tagged), mark)
@@ -143,18 +142,15 @@ def run_incremental_load(
         if records == 0:
             _append_quality(spark, store, counters, options)
             notify("quality_log")
-            return RunResult(0, 0, mark, skipped, counters, options.run_timestamp)
+            return RunResult(0, 0, mark, skipped, counters, options.run_timestamp, options.run_key)
 
-        # An upper bound on the batch's distinct ids, from a 2% sketch plus a margin.
-        id_bound = int(figures["batch_id_estimate"] * 1.1) + 16
-        new_facts = select_new_facts(batch, store.read_facts(spark), options.broadcast_keys, id_bound).checkpoint()
+        new_facts = select_new_facts(batch, store.read_facts(spark)).checkpoint()
         inserted = new_facts.count()
         if options.record_ledger:
             sources = raw.select("arrival_seq", F.col("source_file").alias("loaded_from"))
-            origin = present_in(sources, new_facts, ["arrival_seq"], broadcast_rows=options.broadcast_keys, known_rows=inserted)
             store.append_ledger(
-                new_facts.join(origin, "arrival_seq", "left").select(
-                    "transaction_id", "loaded_from", F.lit(options.run_key).alias("run_id")
+                new_facts.join(sources, "arrival_seq").select(
+                    "transaction_id", "loaded_from", "arrival_seq", F.lit(options.run_key).alias("run_id")
                 )
             )
         store.append_facts(new_facts)
@@ -181,7 +177,7 @@ def run_incremental_load(
         new_mark = latest.date()
         store.append_checkpoint(spark, options.run_timestamp, new_mark, options.run_key)
         notify("checkpoint")
-        return RunResult(records, inserted, new_mark, skipped, counters, options.run_timestamp)
+        return RunResult(records, inserted, new_mark, skipped, counters, options.run_timestamp, options.run_key)
     finally:
         tagged.unpersist()
 
@@ -214,15 +210,14 @@ def cumulative_summary(spark: SparkSession, store: SalesStore, new_facts: DataFr
 
 
 def run_figures(tagged: DataFrame, mark: dt.date | None) -> dict:
-    """One aggregation over the tagged copy groups: the seven counters, the batch size, its
-    latest sale and a sketch of its distinct transaction ids."""
+    """One aggregation over the tagged copy groups: the seven counters, the batch size and its
+    latest sale."""
     clean = F.col("drop_reason").isNull()
     in_batch = clean if mark is None else clean & (F.col("sale_date") > midnight_of(mark))
     row = tagged.agg(
         *stage_counts(),
         F.count_if(in_batch).alias("records_in_batch"),
         F.max(F.when(in_batch, F.col("sale_date"))).alias("latest_sale"),
-        F.approx_count_distinct(F.when(in_batch, F.col("transaction_id")), 0.02).alias("batch_id_estimate"),
     ).select("*", dropped_total()).first()
     return row.asDict()
 
@@ -277,3 +272,15 @@ def facts_with_origin(spark: SparkSession, store: SalesStore) -> DataFrame:
     # between the two writes records its ids twice, from the same delivery.
     ledger = store.read_ledger(spark).groupBy("transaction_id").agg(F.min("loaded_from").alias("loaded_from"))
     return store.read_facts(spark).join(ledger, "transaction_id", "left")
+
+
+def fact_load_origin(spark: SparkSession, store: SalesStore, results: list[RunResult]) -> DataFrame:
+    """For each stored fact the delivered file and row it came from and the number of its run.
+
+    `results` are the runs of a replay in order. Rows that predate the ledger have NULLs.
+    """
+    runs = spark.createDataFrame([(r.run_id, i) for i, r in enumerate(results, 1)], "run_id string, run_number int")
+    origin = F.min(F.struct("run_number", "loaded_from", "arrival_seq")).alias("origin")
+    ledger = store.read_ledger(spark).join(runs, "run_id").groupBy("transaction_id").agg(origin)
+    facts = store.read_facts(spark).select("transaction_id").join(ledger, "transaction_id", "left")
+    return facts.select("transaction_id", "origin.loaded_from", "origin.arrival_seq", "origin.run_number")

@@ -111,10 +111,10 @@ def read_delivery_csv(spark: SparkSession, paths: str | Sequence[str], multi_lin
         files = sorted(spark.read.text(paths).inputFiles())
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            raise DeliveryMissingError(f"Input file not found: {', '.join(paths)}") from exc
+            raise DeliveryMissingError(f"No such delivery: {', '.join(paths)}") from exc
         raise
     if not files:
-        raise DeliveryMissingError(f"Input file not found: {', '.join(paths)}")
+        raise DeliveryMissingError(f"No such delivery: {', '.join(paths)}")
     groups: dict[str, list[str]] = {}
     for f in files:
         groups.setdefault(_header_line(spark, f), []).append(f)

@@ -43,6 +43,11 @@ def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+# Fields as other tools write them: quotes doubled, an empty label apart from a missing one.
+_EXPORT_FORMAT = {"header": True, "escape": '"', "nullValue": "\\N"}
+FILES_PER_MONTH = 8
+
+
 @dataclass(frozen=True)
 class SalesStore:
     """Paths of the job's tables below `root`."""
@@ -90,7 +95,10 @@ class SalesStore:
         return spark.read.schema(FACT_SCHEMA).parquet(self.facts).select(*FACT_COLUMNS)
 
     def append_facts(self, rows: DataFrame) -> None:
-        rows.select(*FACT_COLUMNS).write.mode("append").partitionBy("year", "month").parquet(self.facts)
+        """Append facts by month, each month's rows in at most FILES_PER_MONTH files."""
+        share = F.pmod(F.xxhash64("transaction_id"), F.lit(FILES_PER_MONTH))
+        dealt = rows.select(*FACT_COLUMNS).repartition("year", "month", share)
+        dealt.write.mode("append").partitionBy("year", "month").parquet(self.facts)
 
     # ---- summary -----------------------------------------------------------------------
 
@@ -122,10 +130,15 @@ class SalesStore:
 
     def export_summary_csv(self, rows: DataFrame) -> None:
         """One CSV file with a header line; the summary is small (one row per day and label)."""
-        rows.coalesce(1).write.mode("overwrite").option("header", True).csv(self.summary_export)
+        rows.coalesce(1).write.mode("overwrite").options(**_EXPORT_FORMAT).csv(self.summary_export)
 
     def read_summary_export(self, spark: SparkSession) -> DataFrame:
-        return spark.read.option("header", True).csv(self.summary_export)
+        """The exported summary with its types; empty when none has been exported."""
+        if not _exists(spark, self.summary_export):
+            return _empty(spark, SUMMARY_SCHEMA)
+        text = T.StructType([T.StructField(f.name, T.StringType()) for f in SUMMARY_SCHEMA.fields])
+        rows = spark.read.schema(text).options(**_EXPORT_FORMAT).csv(self.summary_export)
+        return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SUMMARY_SCHEMA.fields])
 
     # ---- quality log -------------------------------------------------------------------
 
@@ -161,9 +174,16 @@ class SalesStore:
 
     def append_checkpoint(self, spark: SparkSession, written_at: dt.datetime, mark: dt.date, run_id: str | None = None) -> None:
         """Append a new mark, with the id of the run that completed; earlier marks stay, so a
-        failed write cannot lose the state."""
+        failed write cannot lose the state.
+
+        The latest entry is the current mark, so an entry is stamped later than all before it
+        even where the run's own time is earlier.
+        """
+        latest = self.read_checkpoints(spark).agg(F.max("written_at")).first()[0]
+        if latest is not None and written_at <= latest:
+            written_at = latest + dt.timedelta(seconds=1)
         row = spark.createDataFrame(
-            [(written_at.strftime("%Y-%m-%d %H:%M:%S"), mark.isoformat(), run_id)],
+            [(written_at.strftime("%Y-%m-%d %H:%M:%S.%f"), mark.isoformat(), run_id)],
             "written_at string, mark_text string, run_id string",
         ).select(F.col("written_at").cast("timestamp_ntz"), "mark_text", "run_id")
         row.coalesce(1).write.mode("append").parquet(self.checkpoint)
@@ -191,10 +211,10 @@ class SalesStore:
         return spark.read.parquet(self.quarantine)
 
     def append_ledger(self, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.fact_ledger)
+        rows.write.mode("append").partitionBy("run_id").parquet(self.fact_ledger)
 
     def read_ledger(self, spark: SparkSession) -> DataFrame:
-        schema = "transaction_id bigint, loaded_from string, run_id string"
+        schema = "transaction_id bigint, loaded_from string, arrival_seq bigint, run_id string"
         if not _exists(spark, self.fact_ledger):
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(self.fact_ledger)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.config import DEFAULT_RULES, RAW_SCHEMA, REQUIRED_COLUMNS, Rules
-from salesmart.functions import parse_sale_date
+from salesmart.functions import parse_sale_date, timestamp_literal
 from salesmart.operators.cleaning import (
     clean_rows,
     copy_groups,
@@ -34,7 +34,6 @@ from salesmart.operators.cleaning import (
 )
 from salesmart.operators.keys import select_new_facts
 from salesmart.operators.ordering import max_before
-from salesmart.operators.probe import absent_from
 from salesmart.operators.summary import daily_revenue
 from salesmart.sources.raw import scan_raw
 from salesmart.sources.store import SalesStore, _exists
@@ -152,13 +151,15 @@ def clean_ingest_handler(store: SalesStore, rules: Rules = DEFAULT_RULES) -> Cal
         if not _complete(spark, tables.staged_facts, batch_id):
             groups = copy_groups(parse_fields(scan_raw(batch)), rules=rules)
             earlier = _read_parts(spark, tables.seen_rows, _SEEN_SCHEMA).where(F.col("batch_id") < batch_id)
-            firsts = absent_from(groups, earlier, list(REQUIRED_COLUMNS), null_safe=True)
+            same = [groups[c].eqNullSafe(earlier[c]) for c in REQUIRED_COLUMNS]
+            firsts = groups.join(earlier, same, "left_anti")
             tagged = tag_stages(firsts, rules).persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 _write_part(groups.select(*REQUIRED_COLUMNS), tables.seen_rows, batch_id)
                 new_rows = select_new_facts(clean_rows(tagged), store.read_facts(spark))
-                _write_part(new_rows, tables.staged_facts, batch_id)
                 _write_part(rejected_rows(batch, tagged), tables.quarantine, batch_id)
+                # Last: the staged facts mark the batch as cleaned, and a replay starts after them.
+                _write_part(new_rows, tables.staged_facts, batch_id)
             finally:
                 tagged.unpersist()
         staged = spark.read.parquet(StreamTables.part(tables.staged_facts, batch_id))
@@ -224,7 +225,7 @@ def late_rows_handler(store: SalesStore, max_days: int = 7) -> Callable[[DataFra
         earlier = _read_parts(spark, tables.batch_max, "newest timestamp_ntz").where(F.col("batch_id") < batch_id)
         seen = earlier.agg(F.max("newest")).first()[0]
         running = max_before(dated, "arrival_seq", "sale_date", "_newest_inside")
-        newest = F.greatest(F.col("_newest_inside"), F.lit(seen).cast("timestamp_ntz")) if seen else F.col("_newest_inside")
+        newest = F.greatest(F.col("_newest_inside"), timestamp_literal(seen)) if seen else F.col("_newest_inside")
         flagged = running.withColumn("newest_before", newest).withColumn(
             "days_late", F.datediff(F.to_date("newest_before"), F.to_date("sale_date")).cast("int")
         )

@@ -7,8 +7,17 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.operators.checkpoint import CorruptCheckpointError
-from salesmart.plans.load import LoadOptions, NoCleanRowsError, run_incremental_load, summary_is_current
+from salesmart.config import SUMMARY_SCHEMA
+from salesmart.operators.checkpoint import CorruptCheckpointError, read_mark
+from salesmart.operators.deliveries import delivery_profile
+from salesmart.plans.load import (
+    LoadOptions,
+    NoCleanRowsError,
+    fact_load_origin,
+    replay_deliveries,
+    run_incremental_load,
+    summary_is_current,
+)
 from salesmart.sources.raw import EmptyDeliveryError
 from salesmart.sources.store import SalesStore
 from tests.helpers import raw_frame
@@ -156,3 +165,42 @@ def test_loads_split_by_date_equal_one_load(spark, tmp_path):
 
     assert facts(whole) == facts(parts)
     assert summary(whole) == summary(parts)
+
+
+def test_an_earlier_run_time_still_advances_the_mark(spark, store_root):
+    store = SalesStore(store_root)
+    run_incremental_load(spark, raw_frame(spark, [row(1, "2024-01-01")]), store, opts(9))
+    for hour, day in ((3, 2), (9, 3)):
+        result = run_incremental_load(spark, raw_frame(spark, [row(day, f"2024-01-0{day}")]), store, opts(hour))
+        assert read_mark(store.read_checkpoints(spark)) == result.latest_date == dt.date(2024, 1, day)
+
+
+def test_summary_export_keeps_empty_labels_quotes_and_commas(spark, store_root):
+    store = SalesStore(store_root)
+    assert store.read_summary_export(spark).schema == SUMMARY_SCHEMA and store.read_summary_export(spark).isEmpty()
+    labels = ["", 'Men"S, 3"', "a,b", "\\", "Toys"]
+    stamp = dt.datetime(2025, 1, 1)
+    rows = [(dt.date(2025, 1, 1), "revenue_by_category", label, 1.5, stamp) for label in labels]
+    store.export_summary_csv(spark.createDataFrame(rows, SUMMARY_SCHEMA))
+    assert sorted(tuple(r) for r in store.read_summary_export(spark).collect()) == sorted(rows)
+    assert 'Men""S' in "".join(r.value for r in spark.read.text(store.summary_export).collect())
+
+
+def test_replay_by_file_traces_facts_and_loses_rows_behind_the_mark(spark, store_root):
+    store = SalesStore(store_root)
+    files = {
+        "a.csv": [row(1, "2024-01-01"), row(2, "2024-01-05")],
+        "b.csv": [row(3, "2024-01-04"), row(2, "2024-01-06"), row(4, "2024-01-07 08:00:00")],
+        "c.csv": [row(4, "2024-01-08"), row(5, "2024-01-07"), row(6, "2024-01-09")],
+    }
+    parts, at = [], 0
+    for name, rows in files.items():
+        parts.append(raw_frame(spark, rows, name).withColumn("arrival_seq", F.col("arrival_seq") + at))
+        at += len(rows)
+    raw = parts[0].union(parts[1]).union(parts[2])
+    results = replay_deliveries(spark, raw, store, dt.datetime(2025, 1, 1))
+    assert [(r.records_in_batch, r.rows_inserted, r.rows_skipped_late) for r in results] == [(2, 2, 0), (2, 1, 1), (2, 1, 1)]
+    origin = {tuple(r) for r in fact_load_origin(spark, store, results).collect()}
+    assert origin == {(1, "a.csv", 1, 1), (2, "a.csv", 2, 1), (4, "b.csv", 5, 2), (6, "c.csv", 8, 3)}
+    profile = {r.source_file: (r.row_count, r.first_arrival_seq, r.mark_before, r.skipped_share) for r in delivery_profile(raw, None).collect()}
+    assert profile == {"a.csv": (2, 1, None, 0.0), "b.csv": (3, 3, dt.date(2024, 1, 5), 1 / 3), "c.csv": (3, 6, dt.date(2024, 1, 7), 1 / 3)}

@@ -39,11 +39,16 @@ def test_summary_scans_facts_once(spark, sf001):
     assert len(re.findall(r"^\(\d+\) Scan parquet", text, flags=re.M)) == 1 and "Expand" in text
 
 
-def test_new_key_probe_broadcasts_the_batch_not_the_facts(spark, sf001):
+def test_no_join_with_the_facts_or_the_delivery_is_forced_to_broadcast(spark, sf001):
     facts = jobs.read_table(spark, sf001, "sales_clean")
-    batch = jobs.batch_after_checkpoint(spark, sf001)
-    text = plan(keys.new_keys_not_stored(batch, facts))
-    assert "BroadcastHashJoin" in text and "LeftSemi" in text
+    batch = cleaning.clean_transactions(jobs.read_table(spark, sf001, "raw_transactions"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for df in (keys.new_keys_not_stored(batch, facts), keys.key_conflict_report(batch, facts)):
+            assert "BroadcastExchange" not in plan(df)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
 def test_first_row_per_key_limits_before_the_shuffle(spark, sf001):
