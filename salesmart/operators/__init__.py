@@ -2,7 +2,7 @@
 
 - `cleaning`: parsing, copy groups, stage tags, clean rows, counters, quarantine, simple cleaner
 - `keys`: earliest row per id, new ids, facts after an insert, key conflicts
-- `probe`: membership of a small key set in a large table without shuffling the large table
+- `deliveries`: what each delivered file holds and what a date checkpoint would do to it
 - `checkpoint`: current mark, batch after the mark, skipped rows, next mark, late arrivals
 - `summary`: daily, category and gender aggregates, the long summary, its refresh and export order
 - `reports`: the report's top-k queries and the revenue reconciliation

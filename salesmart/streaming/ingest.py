@@ -139,7 +139,7 @@ def clean_ingest_handler(store: SalesStore, rules: Rules = DEFAULT_RULES) -> Cal
     """Clean each micro-batch, insert unseen ids (earliest row wins) and keep daily revenue.
 
     A row equal to one delivered in an earlier micro-batch is a copy, as in batch cleaning:
-    each batch records its copy groups, and a batch's groups are probed against the earlier
+    each batch records its copy groups, and a batch's groups are compared with the earlier
     batches' groups before they are tagged.
     """
     tables = StreamTables(store)
