@@ -17,7 +17,8 @@ from array import array
 import numpy as np
 from tokenizers import Tokenizer
 
-KEPT_PIECES = 1_000_000
+# About 50 MB in each worker. Workers outlive their tasks, so all of an executor's workers come to hold as much.
+KEPT_PIECES = 250_000
 _PLAIN = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+|[!-&(-/:-@\[-`{-~]+|\n(?!\n)")
 
 
