@@ -74,12 +74,18 @@ QUALITY_COUNTERS = (
 # Drop reasons, in the order cleaning applies its stages.
 DROP_DUPLICATE = "duplicate"
 DROP_NULL = "null_required"
+DROP_TYPE = "type_conversion"
 DROP_RULE = "business_rule"
 
 
 @dataclass(frozen=True)
 class Rules:
-    """Inclusive ranges a clean row must respect."""
+    """How a shop's rows are read and judged: inclusive ranges, date formats, the drop counters.
+
+    `date_formats` are further forms of a sale date, of fixed-width numbers such as `dd/MM/yyyy`.
+    `split_type_errors` counts rows whose fields are all present but do not all parse under
+    type conversion instead of missing fields.
+    """
 
     min_age: float = 0
     max_age: float = 120
@@ -87,6 +93,8 @@ class Rules:
     max_quantity: float = 1000
     min_price: float = 0
     max_price: float = 100000
+    date_formats: tuple[str, ...] = ()
+    split_type_errors: bool = False
 
 
 DEFAULT_RULES = Rules()

@@ -6,6 +6,8 @@ raising, and nothing depends on other rows (no format guessing from earlier valu
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,13 +31,15 @@ def missing_to_null(c: Column | str) -> Column:
     return F.when(~c.isin(*MISSING_TOKENS), c)
 
 
-def parse_sale_date(c: Column | str) -> Column:
+def parse_sale_date(c: Column | str, formats: Sequence[str] = ()) -> Column:
     """TIMESTAMP_NTZ named by `yyyy-MM-dd` (midnight) or `yyyy-MM-dd HH:mm:ss`; NULL otherwise.
 
     Impossible calendar dates such as 2023-02-30 give NULL, as do surrounding spaces,
     day-first forms and any other text. The shape is checked with fixed positions (digits
     everywhere but the separators), then the parts build the timestamp, which rejects
     impossible dates.
+
+    `formats` adds date forms of fixed-width numbers, such as `dd/MM/yyyy`, read as midnight.
     """
     c = _col(c)
 
@@ -55,7 +59,8 @@ def parse_sale_date(c: Column | str) -> Column:
     second = F.when(has_time, part(18, 2)).otherwise(F.lit(0))
     ts = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), hour, minute, second)
     in_range = (part(1, 4) > 0) & (hour < 24) & (minute < 60) & (second < 60)
-    return F.when(shape & in_range, ts)
+    further = [F.when(F.length(c) == len(f), F.try_to_date(c, f).cast("timestamp_ntz")) for f in formats]
+    return F.coalesce(F.when(shape & in_range, ts), *further)
 
 
 def parse_number(c: Column | str) -> Column:

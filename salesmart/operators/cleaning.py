@@ -17,6 +17,7 @@ so the expensive part runs once per delivery.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from salesmart.config import (
     DROP_DUPLICATE,
     DROP_NULL,
     DROP_RULE,
+    DROP_TYPE,
     QUALITY_COUNTERS,
     REQUIRED_COLUMNS,
     Rules,
@@ -70,11 +72,12 @@ def any_missing(columns: Sequence[str] = REQUIRED_COLUMNS) -> Column:
     return F.greatest(*[F.col(c).isNull() for c in columns])
 
 
-def parse_fields(scanned: DataFrame) -> DataFrame:
+def parse_fields(scanned: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Scanned rows with sale_date and the four numbers parsed; a failure is NULL.
 
     The numbers are stripped in a projection of their own, so each stripped text is computed
-    once and the parse expressions refer to it.
+    once and the parse expressions refer to it. With `rules.split_type_errors`, `_text_missing`
+    tells whether any of the nine fields was missing before parsing.
     """
     numbers = ("age", "quantity", "price_per_unit", "total_amount")
     stripped = scanned.select(
@@ -86,12 +89,13 @@ def parse_fields(scanned: DataFrame) -> DataFrame:
         "gender",
         "product_category",
         *[strip_space(c).alias(c) for c in numbers],
+        *([any_missing().alias("_text_missing")] if rules.split_type_errors else []),
     )
     return stripped.select(
         "arrival_seq",
         "source_file",
         "transaction_id",
-        parse_sale_date("sale_date").alias("sale_date"),
+        parse_sale_date("sale_date", rules.date_formats).alias("sale_date"),
         "customer_id",
         "gender",
         number_from_stripped(F.col("age")).alias("age"),
@@ -99,6 +103,7 @@ def parse_fields(scanned: DataFrame) -> DataFrame:
         number_from_stripped(F.col("quantity")).alias("quantity"),
         number_from_stripped(F.col("price_per_unit")).alias("price_per_unit"),
         number_from_stripped(F.col("total_amount")).alias("total_amount"),
+        *(["_text_missing"] if rules.split_type_errors else []),
     )
 
 
@@ -116,23 +121,27 @@ def copy_groups(typed: DataFrame, within: Sequence[str] = (), rules: Rules = DEF
     keeps later filters on it after the shuffle, where the parsed fields already exist, instead
     of letting them be pushed into the scan with every parse expression inlined.
     """
+    # Copies can differ in the text behind a missing value; the first one decides.
+    first_text = [F.min_by("_text_missing", "arrival_seq").alias("_text_missing")] if "_text_missing" in typed.columns else []
     return typed.groupBy(*within, *REQUIRED_COLUMNS).agg(
         F.min("arrival_seq").alias("arrival_seq"),
         F.count(F.lit(1)).alias("copies"),
         F.max(stage_code(rules)).alias("_stage"),
+        *first_text,
     )
 
 
 def tag_stages(groups: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add drop_reason for the first copy of each group: stage 2 or 3 failure, NULL if clean."""
     code = F.col("_stage") if "_stage" in groups.columns else stage_code(rules)
-    reason = F.when(code == 1, F.lit(DROP_NULL)).when(code == 2, F.lit(DROP_RULE))
-    return groups.withColumn("drop_reason", reason).drop("_stage")
+    missing = F.when(F.col("_text_missing"), DROP_NULL).otherwise(DROP_TYPE) if "_text_missing" in groups.columns else F.lit(DROP_NULL)
+    reason = F.when(code == 1, missing).when(code == 2, F.lit(DROP_RULE))
+    return groups.withColumn("drop_reason", reason).drop("_stage", "_text_missing")
 
 
 def tagged_groups(raw: DataFrame, rules: Rules = DEFAULT_RULES, within: Sequence[str] = ()) -> DataFrame:
     """Delivered rows -> tagged copy groups; the shared input of every cleaning output."""
-    return tag_stages(copy_groups(parse_fields(scan_raw(raw)), within, rules), rules)
+    return tag_stages(copy_groups(parse_fields(scan_raw(raw), rules), within, rules), rules)
 
 
 def standardise(rows: DataFrame, keep: Sequence[str] = (), clean: Column | None = None) -> DataFrame:
@@ -177,7 +186,7 @@ def stage_counts() -> list[Column]:
         F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("total_rows_input"),
         F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows_dropped"),
         F.count_if(reason == DROP_NULL).cast("bigint").alias("rows_dropped_null_required"),
-        F.lit(0).cast("bigint").alias("rows_dropped_type_conversion"),
+        F.count_if(reason == DROP_TYPE).cast("bigint").alias("rows_dropped_type_conversion"),
         F.count_if(reason == DROP_RULE).cast("bigint").alias("rows_dropped_business_rules"),
         F.count_if(reason.isNull()).cast("bigint").alias("rows_output_clean"),
     ]
@@ -194,7 +203,7 @@ def count_stages(tagged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def quality_counters(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row: rows read, dropped per stage (type conversion is always 0) and kept."""
+    """One row: rows read, dropped per stage (type conversion is 0 unless split off) and kept."""
     return count_stages(tagged_groups(raw, rules))
 
 
@@ -233,6 +242,6 @@ def clean_simple(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     before parsing; a total that fails to parse does not drop the row. No month or year."""
     scanned = scan_raw(raw)
     firsts = copy_groups(scanned).where(~any_missing()).drop("copies", "_stage")
-    typed = parse_fields(firsts.withColumn("source_file", F.lit(None).cast("string")))
+    typed = parse_fields(firsts.withColumn("source_file", F.lit(None).cast("string")), replace(rules, split_type_errors=False))
     survives = ~any_missing(("sale_date", "age", "quantity", "price_per_unit")) & rules_hold(rules)
     return standardise(typed.where(survives), clean=survives).drop("month", "year")

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.config import DEFAULT_RULES, Rules
-from salesmart.functions import date_literal, parse_sale_date
+from salesmart.config import DEFAULT_RULES, REQUIRED_COLUMNS, Rules
+from salesmart.functions import date_literal, parse_number, parse_sale_date
 from salesmart.operators.cleaning import tagged_groups
+from salesmart.sources.raw import scan_raw
 
 
 def delivery_profile(raw: DataFrame, mark: dt.date | None, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -42,3 +43,32 @@ def delivery_profile(raw: DataFrame, mark: dt.date | None, rules: Rules = DEFAUL
     skipped = F.sum(F.when(F.col("loads_after") <= F.col("mark_before"), F.col("n")).otherwise(0)) / F.sum("n")
     shares = days.join(marked.select("source_file", "mark_before"), "source_file").groupBy("source_file").agg(skipped.alias("skipped_share"))
     return marked.join(shares, "source_file", "left").select(*files.columns, "mark_before", "skipped_share")
+
+
+def delivery_defects(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per delivered file, field and defect: the rows that have it, and those with no other defect.
+
+    A field is missing, unreadable (present but not parsed) or out_of_range. Copies count.
+    """
+    ranges = {
+        "age": (rules.min_age, rules.max_age),
+        "quantity": (rules.min_quantity, rules.max_quantity),
+        "price_per_unit": (rules.min_price, rules.max_price),
+    }
+    parsed = {"sale_date": parse_sale_date("sale_date", rules.date_formats)}
+    parsed |= {c: parse_number(c) for c in (*ranges, "total_amount")}
+
+    def defect(name: str) -> Column:
+        found = F.when(F.col(name).isNull(), "missing")
+        if name in parsed:
+            found = found.when(parsed[name].isNull(), "unreadable")
+        if name in ranges:
+            found = found.when(~parsed[name].between(*ranges[name]), "out_of_range")
+        return F.struct(F.lit(name).alias("field"), found.alias("defect"))
+
+    defects = F.filter(F.array(*[defect(c) for c in REQUIRED_COLUMNS]), lambda d: d["defect"].isNotNull())
+    rows = scan_raw(raw).select("source_file", defects.alias("defects"))
+    each = rows.select("source_file", (F.size("defects") == 1).alias("only"), F.inline("defects"))
+    return each.groupBy("source_file", "field", "defect").agg(
+        F.count(F.lit(1)).alias("row_count"), F.count_if("only").alias("only_defect")
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from salesmart.config import CHECKPOINT_SCHEMA, FACT_COLUMNS, QUALITY_LOG_SCHEMA, REQUIRED_COLUMNS
 from salesmart.functions import parse_number, parse_sale_date
-from salesmart.operators import audit, cleaning, dashboard, deliveries, estimates, keys, reports, runlog, summary, trend
+from salesmart.operators import audit, cleaning, cohorts, dashboard, deliveries, estimates, keys, reports, runlog, summary, trend
 from salesmart.operators import checkpoint as marks
 from salesmart.operators.dashboard import Slice
 from salesmart.plans.report import report_bundle
@@ -65,6 +65,16 @@ def delivery_profile(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.delivery_profile(_raw(spark, folder), _mark(spark, folder))
 
 
+def delivery_defects(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing, unreadable and out-of-range fields of each delivered file."""
+    return deliveries.delivery_defects(_raw(spark, folder))
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers of each month come back later, and what they spend."""
+    return cohorts.customer_cohort_retention(_facts(spark, folder))
+
+
 def input_guard_status(spark: SparkSession, folder: str) -> DataFrame:
     """The four pre-load checks as rows (check_name, passed, missing)."""
     try:

@@ -43,8 +43,10 @@ def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-# Fields as other tools write them: quotes doubled, an empty label apart from a missing one.
-_EXPORT_FORMAT = {"header": True, "escape": '"', "nullValue": "\\N"}
+# Fields as other tools write them: quotes doubled, spaces kept, an empty label (quoted) apart from
+# a missing one (nothing). The reader needs a name for the latter that no label can have.
+_EXPORT_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_EXPORT_READ = {**_EXPORT_FORMAT, "multiLine": True, "nullValue": "\u0000", "emptyValue": ""}
 FILES_PER_MONTH = 8
 
 
@@ -137,7 +139,7 @@ class SalesStore:
         if not _exists(spark, self.summary_export):
             return _empty(spark, SUMMARY_SCHEMA)
         text = T.StructType([T.StructField(f.name, T.StringType()) for f in SUMMARY_SCHEMA.fields])
-        rows = spark.read.schema(text).options(**_EXPORT_FORMAT).csv(self.summary_export)
+        rows = spark.read.schema(text).options(**_EXPORT_READ).csv(self.summary_export)
         return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SUMMARY_SCHEMA.fields])
 
     # ---- quality log -------------------------------------------------------------------
