@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 _LIBRARY_ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
@@ -18,4 +19,10 @@ def map_batches(frame: DataFrame, function, schema: str) -> DataFrame:
     paths = environment.get("PYTHONPATH", "").split(os.pathsep)
     if _LIBRARY_ROOT not in paths:
         environment["PYTHONPATH"] = os.pathsep.join([p for p in paths if p] + [_LIBRARY_ROOT])
-    return frame.mapInArrow(function, schema)
+
+    def run(batches):
+        yield from function(batches)
+        # Workers outlive their tasks; what this one needed is free for the others.
+        pa.default_memory_pool().release_unused()
+
+    return frame.mapInArrow(run, schema)
