@@ -19,14 +19,15 @@ from salesmart.operators import audit, cleaning, cohorts, dashboard, deliveries,
 from salesmart.operators import checkpoint as marks
 from salesmart.operators.dashboard import Slice
 from salesmart.plans.report import report_bundle
-from salesmart.sources.raw import missing_columns, scan_raw
+from salesmart.sources.raw import missing_columns, scan_raw, spread_input
 
 RUN_TIMESTAMP = dt.datetime(2025, 1, 1, 6, 0, 0)
 AS_OF = dt.date(2025, 1, 1)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    rows = spark.read.parquet(f"{folder}/{name}.parquet")
+    return spread_input(rows) if name == "raw_transactions" else rows
 
 
 def _raw(spark, folder):

@@ -250,18 +250,13 @@ def replay_deliveries(
     run's summary wherever the store shows it current (see `summary_is_current`).
     """
     results = []
-    # Each run reads its file's rows three times (statistics, quarantine, ledger); the delivered
-    # rows are kept (spilling to disk as needed) for the length of the replay.
-    delivered = raw.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for i, name in enumerate(delivery_order(delivered)):
+    with store.split_delivery(raw) as file_rows:
+        for i, name in enumerate(delivery_order(raw)):
             run_ts = first_run + i * run_interval
             opts = LoadOptions(
                 run_timestamp=run_ts, rules=rules, run_id=f"{run_ts:%Y%m%dT%H%M%S}-{i:05d}", summary_mode=summary_mode
             )
-            results.append(run_incremental_load(spark, delivered.where(F.col("source_file") == name), store, opts))
-    finally:
-        delivered.unpersist()
+            results.append(run_incremental_load(spark, file_rows(name), store, opts))
     return results
 
 

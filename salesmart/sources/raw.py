@@ -8,6 +8,7 @@ Each row carries `arrival_seq`, its position over all delivered files, and `sour
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -49,7 +50,7 @@ def require_columns(df: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -
 SPREAD_PARTITIONS = 64
 
 
-def spread_input(df: DataFrame) -> DataFrame:
+def spread_input(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Spread an input that arrives in fewer splits than the session has task slots.
 
     A small delivery can sit in one file split (one Parquet row group), which would run all
@@ -57,9 +58,12 @@ def spread_input(df: DataFrame) -> DataFrame:
     there are task slots, at most SPREAD_PARTITIONS; larger inputs already have enough splits
     and are returned as they are. Spark sorts rows before a round-robin repartition, so a
     retried task gets the same rows.
+
+    The splits are counted in `scan`, the plain scan that `df` reads, or in `df` where it is one
+    itself: counting behind a join would run it.
     """
     target = min(df.sparkSession.sparkContext.defaultParallelism, SPREAD_PARTITIONS)
-    if df.rdd.getNumPartitions() < target:
+    if (df if scan is None else scan).rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
 
@@ -70,7 +74,6 @@ def scan_raw(df: DataFrame) -> DataFrame:
     Other text, including other case and surrounding spaces, is kept byte for byte.
     """
     require_columns(df)
-    df = spread_input(df)
     for name in ("arrival_seq", "source_file"):
         if name not in df.columns:
             raise MissingColumnsError([name])
@@ -81,6 +84,10 @@ def scan_raw(df: DataFrame) -> DataFrame:
     )
 
 
+# Files whose header is read at the same time.
+HEADER_READERS = 32
+
+
 def _header_line(spark: SparkSession, path: str) -> str:
     """First line of a file, read through Hadoop's file system so any cluster store works."""
     jvm = spark.sparkContext._jvm
@@ -116,8 +123,9 @@ def read_delivery_csv(spark: SparkSession, paths: str | Sequence[str], multi_lin
     if not files:
         raise DeliveryMissingError(f"No such delivery: {', '.join(paths)}")
     groups: dict[str, list[str]] = {}
-    for f in files:
-        groups.setdefault(_header_line(spark, f), []).append(f)
+    with ThreadPoolExecutor(HEADER_READERS) as readers:
+        for f, header in zip(files, readers.map(lambda f: _header_line(spark, f), files), strict=True):
+            groups.setdefault(header, []).append(f)
 
     reader = spark.read.options(header=True, escape='"', inferSchema=False, multiLine=multi_line, mode="PERMISSIVE")
     located = None
@@ -131,15 +139,19 @@ def read_delivery_csv(spark: SparkSession, paths: str | Sequence[str], multi_lin
         )
         located = part if located is None else located.unionByName(part, allowMissingColumns=True)
     fields = [c for c in located.columns if c not in ("source_file", "_split", "_row")]
-    # One row per split: its first row id and size; bounded by the number of splits.
+    # One row per split: its first row id and size. Splits hold 128 MB or a whole file, so even
+    # 100 TB in one delivery give about a million short rows, which are sent to every executor;
+    # the delivered text itself is not shuffled.
     splits = located.groupBy("source_file", "_split").agg(
         F.min("_row").alias("_first_row"), F.count(F.lit(1)).alias("_rows")
     )
     before = Window.orderBy("source_file", "_split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
-    numbered = located.join(splits.drop("_rows"), ["source_file", "_split"])
-    return numbered.select(
-        (F.col("_offset") + F.col("_row") - F.col("_first_row") + 1).alias("arrival_seq"),
+    offsets = splits.select(F.xxhash64("source_file", "_split").alias("_place"), (F.col("_offset") - F.col("_first_row") + 1).alias("_shift"))
+    numbered = located.withColumn("_place", F.xxhash64("source_file", "_split")).join(F.broadcast(offsets), "_place")
+    numbered = numbered.select(
+        (F.col("_row") + F.col("_shift")).alias("arrival_seq"),
         "source_file",
         *[F.col(f"`{c}`") for c in fields],
     )
+    return spread_input(numbered, scan=located)

@@ -17,6 +17,10 @@ The root must be a folder every executor can reach (a shared file system or obje
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +52,7 @@ def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
 _EXPORT_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _EXPORT_READ = {**_EXPORT_FORMAT, "multiLine": True, "nullValue": "\u0000", "emptyValue": ""}
 FILES_PER_MONTH = 8
+PARTS_PER_DELIVERED_FILE = 8
 
 
 @dataclass(frozen=True)
@@ -198,6 +203,24 @@ class SalesStore:
         rows = spark.read.schema(schema).parquet(self.checkpoint).where(F.col("run_id").isNotNull())
         return rows.select("run_id").distinct()
 
+    # ---- delivered rows ------------------------------------------------------------------
+
+    @contextmanager
+    def split_delivery(self, raw: DataFrame) -> Iterator[Callable[[str], DataFrame]]:
+        """Write delivered rows once, apart by `source_file`, and give a function that reads one file's.
+
+        The copy lies below the store's root and is removed at the end.
+        """
+        spark, folder = raw.sparkSession, f"{self.root}/delivery-{uuid.uuid4().hex}"
+        share = F.pmod(F.xxhash64("arrival_seq"), F.lit(PARTS_PER_DELIVERED_FILE))
+        dealt = raw.withColumn("_file", F.sha1("source_file")).repartition("_file", share)
+        try:
+            dealt.write.partitionBy("_file").parquet(folder)
+            yield lambda name: spark.read.schema(raw.schema).parquet(f"{folder}/_file={hashlib.sha1(name.encode()).hexdigest()}")
+        finally:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
     # ---- quarantine and ledger ---------------------------------------------------------
 
     def write_quarantine(self, rows: DataFrame, run_id: str) -> None:

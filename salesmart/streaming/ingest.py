@@ -32,11 +32,11 @@ from salesmart.operators.cleaning import (
     rejected_rows,
     tag_stages,
 )
-from salesmart.operators.keys import select_new_facts
+from salesmart.operators.keys import earliest_per_key
 from salesmart.operators.ordering import max_before
 from salesmart.operators.summary import daily_revenue
-from salesmart.sources.raw import scan_raw
-from salesmart.sources.store import SalesStore, _exists
+from salesmart.sources.raw import scan_raw, spread_input
+from salesmart.sources.store import FILES_PER_MONTH, SalesStore, _exists
 
 BASE_BATCH = -1
 _SEEN_SCHEMA = (
@@ -58,6 +58,10 @@ class StreamTables:
     def staged_facts(self) -> str:
         return self._path("staged_facts")
 
+    @property
+    def candidates(self) -> str:
+        return self._path("candidate_facts")
+
     @property
     def quarantine(self) -> str:
         return self._path("quarantine")
@@ -87,9 +91,10 @@ class StreamTables:
         return f"{table}/batch_id={batch_id}"
 
 
-def _write_part(rows: DataFrame, table: str, batch_id: int) -> None:
-    """Replace one batch's partition; `_SUCCESS` marks it complete."""
-    rows.write.mode("overwrite").parquet(StreamTables.part(table, batch_id))
+def _write_part(rows: DataFrame, table: str, batch_id: int, *by: str) -> None:
+    """Replace one batch's partition, itself parted by `by`; `_SUCCESS` marks it complete."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*by).parquet(StreamTables.part(table, batch_id))
 
 
 def _complete(spark: SparkSession, table: str, batch_id: int) -> bool:
@@ -99,7 +104,7 @@ def _complete(spark: SparkSession, table: str, batch_id: int) -> bool:
 def _read_parts(spark: SparkSession, table: str, schema: str) -> DataFrame:
     if not _exists(spark, table):
         return spark.createDataFrame([], f"{schema}, batch_id int")
-    return spark.read.option("basePath", table).parquet(f"{table}/batch_id=*")
+    return spark.read.schema(f"{schema}, batch_id int").parquet(table)
 
 
 def read_deliveries_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -120,7 +125,7 @@ def run_stream(
     """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        batch = spread_input(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             for handle in handlers:
                 handle(batch, batch_id)
@@ -135,6 +140,28 @@ def run_stream(
 # ---- keyed fact insert and daily revenue ----------------------------------------------------------
 
 
+def unstored(written: DataFrame, facts: DataFrame) -> DataFrame:
+    """The rows of a written table whose transaction id is not among `facts`.
+
+    Spark knows the size of a written table. Up to its own broadcast threshold it sends the few ids
+    to where the facts are read, and only ids found there are shuffled.
+    """
+    known = facts.select("transaction_id").join(written.select("transaction_id"), "transaction_id", "left_semi")
+    return written.join(known, "transaction_id", "left_anti")
+
+
+def _without_earlier_copies(groups: DataFrame, tables: StreamTables, batch_id: int) -> DataFrame:
+    """Copy groups that no earlier micro-batch delivered.
+
+    Copies share their sale date, so only the months that occur in this micro-batch are read.
+    """
+    months = [r["sale_month"] for r in groups.select("sale_month").distinct().collect()]
+    earlier = _read_parts(groups.sparkSession, tables.seen_rows, f"{_SEEN_SCHEMA}, sale_month string")
+    earlier = earlier.where((F.col("batch_id") < batch_id) & F.col("sale_month").isin(months))
+    same = [groups[c].eqNullSafe(earlier[c]) for c in REQUIRED_COLUMNS]
+    return groups.join(earlier, same, "left_anti")
+
+
 def clean_ingest_handler(store: SalesStore, rules: Rules = DEFAULT_RULES) -> Callable[[DataFrame, int], None]:
     """Clean each micro-batch, insert unseen ids (earliest row wins) and keep daily revenue.
 
@@ -149,22 +176,24 @@ def clean_ingest_handler(store: SalesStore, rules: Rules = DEFAULT_RULES) -> Cal
         if not _complete(spark, tables.daily_deltas, BASE_BATCH):
             _write_part(daily_revenue(store.read_facts(spark)), tables.daily_deltas, BASE_BATCH)
         if not _complete(spark, tables.staged_facts, batch_id):
-            groups = copy_groups(parse_fields(scan_raw(batch)), rules=rules)
-            earlier = _read_parts(spark, tables.seen_rows, _SEEN_SCHEMA).where(F.col("batch_id") < batch_id)
-            same = [groups[c].eqNullSafe(earlier[c]) for c in REQUIRED_COLUMNS]
-            firsts = groups.join(earlier, same, "left_anti")
-            tagged = tag_stages(firsts, rules).persist(StorageLevel.MEMORY_AND_DISK)
+            month = F.coalesce(F.date_format("sale_date", "yyyy-MM"), F.lit("none"))
+            groups = copy_groups(parse_fields(scan_raw(batch)), rules=rules).withColumn("sale_month", month)
+            groups = groups.persist(StorageLevel.MEMORY_AND_DISK)
+            tagged = tag_stages(_without_earlier_copies(groups, tables, batch_id), rules).persist(StorageLevel.MEMORY_AND_DISK)
             try:
-                _write_part(groups.select(*REQUIRED_COLUMNS), tables.seen_rows, batch_id)
-                new_rows = select_new_facts(clean_rows(tagged), store.read_facts(spark))
+                share = F.pmod(F.xxhash64("customer_id", "transaction_id"), F.lit(FILES_PER_MONTH))
+                seen = groups.select(*REQUIRED_COLUMNS, "sale_month").repartition("sale_month", share)
+                _write_part(seen, tables.seen_rows, batch_id, "sale_month")
+                _write_part(earliest_per_key(clean_rows(tagged)), tables.candidates, batch_id)
                 _write_part(rejected_rows(batch, tagged), tables.quarantine, batch_id)
                 # Last: the staged facts mark the batch as cleaned, and a replay starts after them.
-                _write_part(new_rows, tables.staged_facts, batch_id)
+                candidates = spark.read.parquet(StreamTables.part(tables.candidates, batch_id))
+                _write_part(unstored(candidates, store.read_facts(spark)), tables.staged_facts, batch_id)
             finally:
                 tagged.unpersist()
+                groups.unpersist()
         staged = spark.read.parquet(StreamTables.part(tables.staged_facts, batch_id))
-        stored_ids = store.read_facts(spark).select("transaction_id")
-        store.append_facts(staged.join(stored_ids, "transaction_id", "left_anti"))
+        store.append_facts(unstored(staged, store.read_facts(spark)))
         _write_part(daily_revenue(staged), tables.daily_deltas, batch_id)
 
     return handle
@@ -177,7 +206,8 @@ def daily_revenue_now(spark: SparkSession, store: SalesStore) -> DataFrame:
 
 
 def stream_quarantine_now(spark: SparkSession, store: SalesStore) -> DataFrame:
-    return _read_parts(spark, StreamTables(store).quarantine, ", ".join(f"{c} string" for c in RAW_SCHEMA.fieldNames()))
+    fields = ", ".join(f"{c} string" for c in ("source_file", *REQUIRED_COLUMNS, "drop_reason"))
+    return _read_parts(spark, StreamTables(store).quarantine, f"arrival_seq bigint, {fields}")
 
 
 # ---- per-file quality counters -------------------------------------------------------------------------

@@ -39,6 +39,12 @@ def test_arrival_order_spans_files_and_splits(spark, tmp_path):
     assert cleaning.quality_counters(raw).first().rows_output_clean == 2000
 
 
+def test_delivered_text_is_not_shuffled_to_number_it(spark, tmp_path):
+    write(tmp_path / "a.csv", [HEADER, "1,2024-01-01,C1,male,30,toys,1,2.50,2.50"])
+    plan = read_delivery_csv(spark, str(tmp_path / "a.csv"))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_missing_delivery_raises(spark, tmp_path):
     with pytest.raises(DeliveryMissingError):
         read_delivery_csv(spark, str(tmp_path / "absent.csv"))
