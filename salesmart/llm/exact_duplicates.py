@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from salesmart.llm.textbytes import prefix_sums, slices, span_hashes
+from salesmart.llm.textbytes import WORD_VALUES, prefix_sums, slices, span_hashes
 from salesmart.llm.workers import map_batches
 
 MEMORY_BYTES = 64 << 20
@@ -30,8 +30,8 @@ _HASH, _SIZE, _KEY = "_text_hash", "group_size", "_text_key"
 
 
 def _hashes(column: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each text."""
-    parts = [span_hashes(prefix_sums(data), offsets[:-1], offsets[1:]) for _, data, offsets in slices(column)]
+    """A 64-bit hash of each text, the same for texts that differ only in the case of A to Z."""
+    parts = [span_hashes(prefix_sums(data, WORD_VALUES), offsets[:-1], offsets[1:]) for _, data, offsets in slices(column)]
     return np.concatenate(parts) if parts else np.zeros(0, np.uint64)
 
 

@@ -83,6 +83,14 @@ def test_exact_duplicates_match_grouping(docs, rows, monkeypatch):
     assert sum(r.kept for r in found) == len(groups) == exact_duplicates.distinct_texts(docs).count()
 
 
+def test_texts_that_differ_only_in_case_are_copies(spark):
+    texts = [(1, "The quick brown fox"), (2, "THE QUICK brown fox"), (3, "the quick brown fox"), (4, "The quick brown dog")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    found = sorted((r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact_duplicates.duplicate_groups(docs).collect())
+    assert found == [(1, 3, 3, False), (2, 3, 3, False), (3, 3, 3, True), (4, 4, 1, True)]
+    assert sorted(r.doc_id for r in exact_duplicates.distinct_texts(docs).collect()) == [3, 4]
+
+
 def test_spilled_buckets_give_the_same_groups(monkeypatch):
     import pyarrow as pa
 
