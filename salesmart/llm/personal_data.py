@@ -3,9 +3,9 @@ r"""Personal data in documents: fixed patterns, and identifiers found through th
 Seeds are email addresses, IP addresses, card numbers (16 to 19 digits with a valid check digit) and
 international phone numbers. The two words before a seed form a lexical pattern. A bipartite graph links
 patterns with the identifier-like words (six characters or more, with a digit) that follow them, and a few
-turns score it: a pattern's score is the confidence of the distinct values behind it over all of its
-occurrences in the corpus, a value's confidence is the chance that one of its patterns is right. Values
-behind patterns of high confidence are reported as kind `id`.
+turns score it: a pattern's score is the confidence of the distinct values behind it over the number of
+distinct values and other words behind it, so that copies do not count; a value's confidence is the chance
+that one of its patterns is right. Values behind patterns of high confidence are reported as kind `id`.
 
 Only built-in functions run. Positions are code points; `end` is exclusive. Null counts as empty.
 """
@@ -26,37 +26,48 @@ BLOCK_PATTERNS = 200_000
 KINDS = ("email", "ip", "card", "phone", "id")
 
 # A joint stands for a single separator between two characters that may follow each other. It keeps the
-# text's length and turns repeated groups into plain character classes, which need no recursion.
-_JOINT = "\u0001"
+# text's length and turns repeated groups into plain character classes, which need no recursion. Spaces
+# have a joint of their own, as a word ends there.
+_JOINT, _SPACE = "\u0001", "\u0003"
 _LOCAL = rf"A-Za-z0-9._%+{_JOINT}-"
 _PATTERNS = {
     "email": (r"(?<=[A-Za-z0-9-])\.(?=[A-Za-z0-9-])", rf"(?:\G|(?<![{_LOCAL}]))[{_LOCAL}]++@[A-Za-z0-9-]++{_JOINT}[A-Za-z0-9{_JOINT}-]++"),
     "ip": (None, r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"),
-    "card": (r"(?<=[0-9])[\x20-](?=[0-9])", rf"(?<![0-9{_JOINT}])[0-9][0-9{_JOINT}]++"),
+    "card": (r"(?<=[0-9])-(?=[0-9])", rf"(?<![0-9{_JOINT}{_SPACE}])[0-9][0-9{_JOINT}{_SPACE}]++"),
     "phone": (None, r"\+[0-9][\x20().0-9-]+[0-9]"),
     "id": (None, r"(?<!\S)(?=[^\s0-9]*+[0-9])\S{6,}+"),
 }
+_JOINED = {"email": ".", "card": "-"}
 _HINTS = {"email": "@", "ip": ".", "phone": "+"}
 _PART = r"0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 
 
 def _found(text: Column, kind: str) -> Column:
-    """An array of (kind, start, end, value, before) for the pattern's matches, from left to right."""
+    """An array of (kind, start, end, value, before, word) for the pattern's matches, from left to right.
+
+    `before` holds the two words before the match, `word` all of the word that the match begins with; it
+    is empty for kind `id`, whose values are whole words.
+    """
     joint, pattern = _PATTERNS[kind]
     likely = F.contains(text, F.lit(_HINTS[kind])) if kind in _HINTS else text.rlike("[0-9]")
     if joint:
-        text = F.regexp_replace(F.translate(text, _JOINT, "\u0002"), joint, _JOINT)
+        text = F.regexp_replace(F.translate(text, _JOINT + _SPACE, "\u0002\u0002"), joint, _JOINT)
+    if kind == "card":
+        text = F.regexp_replace(text, r"(?<=[0-9])\x20(?=[0-9])", _SPACE)
     between, values = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    empty = F.expr("cast(array() as array<struct<kind:string,start:int,end:int,value:string,before:string>>)")
+    empty = F.expr("cast(array() as array<struct<kind:string,start:int,end:int,value:string,before:string,word:string>>)")
 
     def step(done: Column, pair: Column) -> Column:
         start = done["at"] + F.length(pair["gap"])
         end = start + F.length(pair["value"])
         before = F.lower(F.regexp_extract(F.right(pair["gap"], F.lit(200)), r"(\S+\s+\S+)\s+$", 1))
-        match = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), pair["value"].alias("value"), before.alias("before"))
+        word = F.lit("") if kind == "id" else F.regexp_extract(F.concat(pair["value"], F.left(pair["after"], F.lit(200))), rf"^[^\s{_SPACE}]+", 0)
+        word = F.translate(word, _JOINT, _JOINED[kind]) if joint else word
+        value = F.translate(pair["value"], _SPACE, _JOINT) if kind == "card" else pair["value"]
+        match = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), value.alias("value"), before.alias("before"), word.alias("word"))
         return F.struct(end.alias("at"), F.concat(done["found"], F.array(match)).alias("found"))
 
-    pairs = F.arrays_zip(F.slice(between, F.lit(1), F.size(values)).alias("gap"), values.alias("value"))
+    pairs = F.arrays_zip(F.slice(between, F.lit(1), F.size(values)).alias("gap"), values.alias("value"), F.slice(between, F.lit(2), F.size(values)).alias("after"))
     matches = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("found")), step, lambda done: done["found"])
     return F.when(likely & text.rlike(pattern), matches).otherwise(empty)
 
@@ -98,12 +109,14 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 def _by_context(rows: DataFrame, text: DataFrame, scratch: Scratch) -> DataFrame:
     """(row, span) for the identifier-like words behind patterns of high confidence."""
-    seeds = rows.select(F.explode("base").alias("m")).select(F.col("m.before").alias("pattern"), F.col("m.value").alias("value")).where("pattern != ''")
+    seeds = rows.select(F.explode("base").alias("m")).select(F.col("m.before").alias("pattern"), F.col("m.value").alias("value"), F.col("m.word").alias("word")).where("pattern != ''")
     induced = scratch.keep(seeds.groupBy("pattern").agg(F.countDistinct("value").alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS), "patterns")
     apart = F.filter("candidates", lambda c: ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
     unseen = rows.select("row", F.explode(apart).alias("m")).select("row", F.struct("m.start", "m.end", "m.value").alias("span"), F.col("m.before").alias("pattern"), "m.value")
     unseen = scratch.keep(unseen.join(induced, "pattern").select("row", "span", "pattern", "value"), "unseen")
-    sized = scratch.keep(induced.join(_occurrences(induced, text), "pattern"), "sized")
+    others = _other_words(induced, seeds, text)
+    sized = induced.withColumn("pair", _pair("pattern")).join(others, "pair").select("pattern", "seeds", (F.col("seeds") + F.col("others")).alias("n"))
+    sized = scratch.keep(sized, "sized")
     edges = unseen.select("pattern", "value").distinct()
     scores = sized.select("pattern", F.least(F.lit(1.0), F.col("seeds") / F.col("n")).alias("score"))
     for _ in range(TURNS):
@@ -114,15 +127,24 @@ def _by_context(rows: DataFrame, text: DataFrame, scratch: Scratch) -> DataFrame
     return unseen.join(scores.where(F.col("score") >= LEAST_CONFIDENCE), "pattern").select("row", "span")
 
 
-def _occurrences(patterns: DataFrame, text: DataFrame) -> DataFrame:
-    """(pattern, n): how often each pair of words is followed by another word in all texts."""
+def _pair(pattern: str) -> Column:
+    """A pattern's two words with a single space between them."""
+    return F.regexp_replace(pattern, r"\s+", " ")
+
+
+def _other_words(patterns: DataFrame, seeds: DataFrame, text: DataFrame) -> DataFrame:
+    """(pair, others): how many different words that begin no seed follow each pattern's words in all texts."""
     blocks = max(1, -(-patterns.count() // BLOCK_PATTERNS))
-    words = F.split(F.lower("text"), r"\s+")
-    pairs = text.select(words.alias("w")).select(F.explode(F.arrays_zip(F.slice("w", F.lit(1), F.greatest(F.size("w") - 2, F.lit(0))).alias("a"), F.slice("w", F.lit(2), F.greatest(F.size("w") - 2, F.lit(0))).alias("b"))).alias("p"))
-    pairs = pairs.select(F.concat_ws(" ", "p.a", "p.b").alias("pattern"))
+    pairs = patterns.select(_pair("pattern").alias("pair")).distinct()
+    known = seeds.select(_pair("pattern").alias("pair"), "word", F.lit(True).alias("known")).distinct()
+    size = F.greatest(F.size("w") - 2, F.lit(0))
+    places = F.arrays_zip(*[F.slice("w", F.lit(k + 1), size).alias(name) for k, name in enumerate(("a", "b", "word"))])
+    follow = text.select(F.split("text", r"\s+").alias("w")).select(F.explode(places).alias("p"))
+    follow = follow.select(F.lower(F.concat_ws(" ", "p.a", "p.b")).alias("pair"), "p.word").where("word != ''")
     total = None
     for block in range(blocks):
-        own = patterns.where(F.pmod(F.xxhash64("pattern"), F.lit(blocks)) == block).select(F.regexp_replace("pattern", r"\s+", " ").alias("pattern"), F.col("pattern").alias("own"))
-        counted = pairs.join(F.broadcast(own), "pattern").groupBy(F.col("own").alias("pattern")).agg(F.count("*").alias("n"))
+        own = pairs.where(F.pmod(F.xxhash64("pair"), F.lit(blocks)) == block)
+        distinct = follow.join(F.broadcast(own), "pair").distinct().join(known, ["pair", "word"], "left")
+        counted = distinct.groupBy("pair").agg(F.count_if(F.col("known").isNull()).alias("others"))
         total = counted if total is None else total.union(counted)
     return total
