@@ -94,6 +94,10 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of `docs`, all columns, whose doc_id has no word in an occurrence of a window."""
-    hit = benchmark_hits(docs, benchmark).where("n_hit > 0").select(F.col("doc_id").alias("_hit")).distinct()
-    return docs.join(hit, docs["doc_id"].eqNullSafe(F.col("_hit")), "left_anti")
+    """The rows of `docs`, all columns, that have no word in an occurrence of a window.
+
+    Each row counts for itself; its doc_id may be null or repeat.
+    """
+    rows = Scratch(docs.sparkSession, "decontamination").keep_numbered(docs, "_row")
+    hits = benchmark_hits(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark).where("n_hit > 0")
+    return rows.join(hits.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*docs.columns)

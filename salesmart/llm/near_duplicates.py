@@ -220,6 +220,12 @@ def _undecided(members: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of `docs`, all columns, with one document left of each class: the smallest doc_id."""
-    classes = near_duplicate_classes(docs).where("class_id != doc_id").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(classes.distinct(), docs["doc_id"] == F.col("_dropped"), "left_anti")
+    """The rows of `docs`, all columns, with one row left of each class: one with the smallest doc_id.
+
+    Each row counts for itself; its doc_id may be null, which comes last, or repeat.
+    """
+    rows = Scratch(docs.sparkSession, "near-duplicates").keep_numbered(docs, "_row")
+    classes = near_duplicate_classes(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "class_id")
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")
+    stay = classes.join(rows.select("_row", "doc_id"), "_row").groupBy("class_id").agg(F.min(order).alias("first"))
+    return rows.join(stay.select("first._row"), "_row", "left_semi").select(*docs.columns)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Scratch:
@@ -37,6 +38,10 @@ class Scratch:
         kept.scratch_path = path
         return kept
 
+    def keep_numbered(self, frame: DataFrame, number: str) -> DataFrame:
+        """Write the frame once with a column `number` that tells its rows apart."""
+        return self.keep(frame.withColumn(number, F.monotonically_increasing_id()), "numbered")
+
     def drop(self, *frames: DataFrame) -> None:
         """Remove tables that this object wrote and that nothing reads any more."""
         for frame in frames:

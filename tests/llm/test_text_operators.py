@@ -215,6 +215,16 @@ def test_benchmark_hits_match_a_search_for_all_windows(spark, docs, rows, monkey
     assert sorted((str(r.doc_id), r.n_words, r.n_hit, list(r["items"])) for r in result) == sorted(expected)
 
 
+def test_rows_are_dropped_one_by_one(spark):
+    text = " ".join(f"word{i}" for i in range(40))
+    rows = [(None, text), (None, "a clean text"), (7, text + " more"), (7, "another clean text"), (8, text)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    items = spark.createDataFrame([(1, text)], "item_id long, text string")
+    clean = [(7, "another clean text"), (None, "a clean text")]
+    assert sorted(map(tuple, decontamination.drop_contaminated(docs, items).collect()), key=str) == clean
+    assert sorted(map(tuple, near_duplicates.drop_near_duplicates(docs).collect()), key=str) == [clean[0], (7, text + " more"), clean[1]]
+
+
 def test_personal_data_matches_plain_patterns_and_learns_contexts(spark):
     parts = ["a@b.com", "@", ".", "x", "255.", "0.", "4111 1111 1111 1111", " ", "-", "+1 (555) 123-4567", "é", "😀", "_", "12", "b.c"]
     random.seed(3)
