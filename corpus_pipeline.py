@@ -18,8 +18,14 @@ LEAST_LANGUAGE_SCORE = 0.3
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text is in one of the corpus's languages; `lang` itself stays as it is."""
-    predicted = LanguageModel.fit(docs).predict(docs)
+    """Documents whose text is in one of the corpus's languages; `lang` itself stays as it is.
+
+    Where no document has a `lang` to learn from, all texts with letters stay.
+    """
+    model = LanguageModel.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    predicted = model.predict(docs)
     return predicted.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
 
 
