@@ -1,8 +1,9 @@
 """Language identification with bit-sliced Bloom filters over n-grams.
 
 Letters count, four bytes at a time. From labelled texts, Spark counts in which languages each n-gram is
-at home. One table of bit masks then holds a Bloom filter for each language, a bit slice of its own: a
-look-up ANDs the masks in the n-gram's places and so returns all its languages at once. A text's n-grams
+at home. A table of bit masks then holds a Bloom filter for each of up to 63 languages, a bit slice of its
+own: a look-up ANDs the masks in the n-gram's places and so returns all its languages at once. More
+languages take more tables. A text's n-grams
 are counted for each language, the count is corrected for the filter's false positives, and the language
 with the largest share wins.
 
@@ -27,6 +28,7 @@ UNKNOWN = "und"
 TRAINING_TEXTS = 4000
 SLOTS_POWER, PLACES = 21, 3
 LEAST_COUNT, LEAST_SHARE = 3, 0.1
+MASK_LANGUAGES = 63
 
 _bytes = np.arange(256)
 _LETTER = ((_bytes >= 97) & (_bytes <= 122)) | (_bytes >= 128)
@@ -65,7 +67,7 @@ def _count_ngrams(batches):
 
 @dataclass
 class LanguageModel:
-    """The languages in alphabetical order and the table of masks, bit k for the k-th language."""
+    """The languages in alphabetical order and a table of masks for each MASK_LANGUAGES of them, bit k for the k-th."""
 
     languages: list[str]
     masks: np.ndarray
@@ -79,28 +81,27 @@ class LanguageModel:
         labelled = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).where("text is not null and lang is not null")
         sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
         languages = sorted(sizes)
-        if len(languages) > 63:
-            raise ValueError("one mask holds at most 63 languages")
+        masks = np.zeros((-(-len(languages) // MASK_LANGUAGES), 1 << SLOTS_POWER), np.uint64)
         if not languages:
-            return cls([], np.zeros(1 << SLOTS_POWER, np.uint64))
+            return cls([], masks)
         spark = labelled.sparkSession
-        shares = spark.createDataFrame([(1 << k, x, min(1.0, texts_per_language / sizes[x])) for k, x in enumerate(languages)], "mask long, lang string, share double")
+        shares = spark.createDataFrame([(k // MASK_LANGUAGES, 1 << k % MASK_LANGUAGES, x, min(1.0, texts_per_language / sizes[x])) for k, x in enumerate(languages)], "part int, mask long, lang string, share double")
         chosen = labelled.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < F.col("share") * 1_000_003)
         counts = map_batches(chosen.select("text", "lang"), _count_ngrams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
         total = Window.partitionBy("lang")
         rates = counts.withColumn("rate", F.col("n") / F.sum("n").over(total)).withColumn("most", F.max("rate").over(Window.partitionBy("gram")))
         home = rates.where((F.col("n") >= LEAST_COUNT) & (F.col("rate") >= LEAST_SHARE * F.col("most"))).join(F.broadcast(shares), "lang")
-        by_gram = home.groupBy("gram").agg(F.bit_or("mask").alias("mask"))
-        # At most one row for each of the filter's slots.
-        placed = map_batches(by_gram, _place_masks, "slot int, mask long").groupBy("slot").agg(F.bit_or("mask").alias("mask")).toArrow()
-        masks = np.zeros(1 << SLOTS_POWER, np.uint64)
-        masks[placed.column("slot").to_numpy()] = placed.column("mask").to_numpy().view(np.uint64)
+        by_gram = home.groupBy("part", "gram").agg(F.bit_or("mask").alias("mask"))
+        # At most one row for each slot of each table.
+        placed = map_batches(by_gram, _place_masks, "part int, slot int, mask long").groupBy("part", "slot").agg(F.bit_or("mask").alias("mask")).toArrow()
+        masks[placed.column("part").to_numpy(), placed.column("slot").to_numpy()] = placed.column("mask").to_numpy().view(np.uint64)
         return cls(languages, masks)
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """`docs` with `lang_pred` and `score`, the share of the text's n-grams at home in that language."""
         languages, masks = self.languages, self.masks
-        false_rate = np.array([float(np.mean((masks >> np.uint64(k)) & np.uint64(1))) ** PLACES for k in range(len(languages))])
+        places = [divmod(k, MASK_LANGUAGES) for k in range(len(languages))]
+        false_rate = np.array([float(np.mean((masks[part] >> np.uint64(bit)) & np.uint64(1))) ** PLACES for part, bit in places])
 
         def predict(batches):
             for batch in batches:
@@ -110,9 +111,9 @@ class LanguageModel:
                     n = len(offsets) - 1
                     gram, row = _ngrams(data, offsets)
                     one, two, three = _places(gram)
-                    mask = masks[one] & masks[two] & masks[three]
+                    mask = [part[one] & part[two] & part[three] for part in masks]
                     total = np.bincount(row, minlength=n)
-                    found = np.stack([np.bincount(row[(mask >> np.uint64(k)) & np.uint64(1) == 1], minlength=n) for k in range(len(languages))] or [np.zeros(n)], axis=1)
+                    found = np.stack([np.bincount(row[(mask[part] >> np.uint64(bit)) & np.uint64(1) == 1], minlength=n) for part, bit in places] or [np.zeros(n)], axis=1)
                     rate = false_rate if languages else np.zeros(1)
                     share = np.clip((found / np.maximum(total, 1)[:, None] - rate) / (1 - rate), 0, 1)
                     best.append(share.argmax(axis=1))
@@ -129,6 +130,6 @@ class LanguageModel:
 
 def _place_masks(batches):
     for batch in batches:
-        mask = batch.column("mask")
+        part, mask = batch.column("part"), batch.column("mask")
         for place in _places(batch.column("gram").to_numpy()):
-            yield pa.RecordBatch.from_arrays([pa.array(place.astype(np.int32)), mask], ["slot", "mask"])
+            yield pa.RecordBatch.from_arrays([part, pa.array(place.astype(np.int32)), mask], ["part", "slot", "mask"])
