@@ -8,9 +8,8 @@ text or in any other. Texts are UTF-8 bytes; matches never cross texts.
    the same minimizer need to meet. Runs with equal content are repeats as a whole and are counted, not
    compared.
 2. Where runs of one minimizer differ, as at the edges of a repeated passage, their suffixes are sorted:
-   by multikey sorting, eight bytes at a time, to a shallow depth; groups that still share their prefix
-   then go through a blind trie, which skips all bytes that a group has in common and only sorts where it
-   branches. What is left in a group at LENGTH bytes repeats.
+   by multikey sorting, eight bytes at a time. Beyond a shallow depth, only groups whose next eight bytes
+   differ are sorted again. What is left in a group at LENGTH bytes repeats.
 3. A minimizer with more than GROUP_RUNS different runs is not sorted in one task: its strings are counted
    by their hashes instead, with partial sums before the shuffle.
 
