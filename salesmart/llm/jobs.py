@@ -1,7 +1,7 @@
 """The operators applied to a folder of tables, one function of (spark, folder) for each result.
 
-The tables are `documents` (doc_id, text, lang, source, n_chars), `pages` (page_id, url, html) and
-`benchmark` (item_id, text). Tokenizer files lie in the folder that TOKENIZER_DIR names.
+The tables are `documents` (doc_id, text, lang, source, n_chars), `pages` (page_id, url, html),
+`benchmark` (item_id, text) and `embeddings` (vec_id, embedding). Tokenizer files lie in the folder that TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
@@ -12,11 +12,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import near_duplicates, packing, personal_data, repeated_passages, token_store, web_archive
+from salesmart.llm import near_duplicates, packing, personal_data, quality_rules, repeated_passages, resampling, token_store, web_archive
 from salesmart.llm.decontamination import benchmark_hits
 from salesmart.llm.exact_duplicates import duplicate_groups
 from salesmart.llm.language_id import LanguageModel
 from salesmart.llm.scratch import Scratch
+from salesmart.llm.whitening import Whitening, identity_error
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -101,3 +102,34 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
     fixed = F.filter("spans", lambda s: s["kind"] != "id")
     return found.select("doc_id", *[count(k) for k in personal_data.KINDS[:-1]], F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's importance for the benchmark's word distribution, and the quarter that is drawn."""
+    ranked = resampling.importance_ranks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first principal components of all embeddings, scaled to unit variance; one row per component."""
+    vectors = table(spark, folder, "embeddings")
+    fitted = Whitening.fit(vectors)
+    whitened = Scratch(spark, "whitening").keep(fitted.transform(vectors), "whitened")
+    error = identity_error(whitened)
+    explained = F.array(*[F.lit(float(e) / fitted.trace) for e in fitted.eigenvalues]).cast("array<double>")
+    each = whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return each.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(fitted.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's measures, whether it fails outright, and whether the rules' votes keep it."""
+    judged = quality_rules.quality_verdicts(table(spark, folder, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality")

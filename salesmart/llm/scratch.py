@@ -12,6 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def unused_name(frame: DataFrame, name: str) -> str:
+    """`name`, with underscores before it where the frame has such a column, in any case."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 class Scratch:
     """A folder of intermediate tables, made for one call of an operator."""
 
