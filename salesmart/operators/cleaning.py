@@ -112,14 +112,15 @@ def stage_code(rules: Rules = DEFAULT_RULES) -> Column:
     return F.when(any_missing(), F.lit(1)).when(~rules_hold(rules), F.lit(2)).otherwise(F.lit(0))
 
 
-def copy_groups(typed: DataFrame, within: Sequence[str] = (), rules: Rules = DEFAULT_RULES) -> DataFrame:
+def copy_groups(typed: DataFrame, within: Sequence[str] = (), rules: Rules = DEFAULT_RULES, last: bool = False) -> DataFrame:
     """One row per group of exact copies: the nine fields, the first arrival_seq, the size and
     the group's stage code.
 
     `within` adds grouping columns (such as source_file) so copies are looked for only inside
     each of their values. The stage code is the same for every copy; taking it as an aggregate
     keeps later filters on it after the shuffle, where the parsed fields already exist, instead
-    of letting them be pushed into the scan with every parse expression inlined.
+    of letting them be pushed into the scan with every parse expression inlined. `last` adds
+    `last_seq`, the arrival_seq of the last copy.
     """
     # Copies can differ in the text behind a missing value; the first one decides.
     first_text = [F.min_by("_text_missing", "arrival_seq").alias("_text_missing")] if "_text_missing" in typed.columns else []
@@ -128,6 +129,7 @@ def copy_groups(typed: DataFrame, within: Sequence[str] = (), rules: Rules = DEF
         F.count(F.lit(1)).alias("copies"),
         F.max(stage_code(rules)).alias("_stage"),
         *first_text,
+        *([F.max("arrival_seq").alias("last_seq")] if last else []),
     )
 
 

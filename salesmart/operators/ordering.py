@@ -28,3 +28,25 @@ def max_before(rows: DataFrame, order: str, value: str, out: str, ranges: int |
         .withColumn(out, F.greatest("_inside_max", "_prior_max"))
         .drop("_range", "_inside_max", "_prior_max")
     )
+
+
+def smallest_at(rows: DataFrame, column: str, places: list[int]) -> list:
+    """The exact values at the given places (from 1) of all rows' `column` in ascending order.
+
+    Distinct values are counted and sorted by range over all tasks. The sizes of the ranges tell in which
+    one a place lies, and only that range is looked at further.
+    """
+    counts = rows.groupBy(column).agg(F.count("*").alias("_n")).orderBy(column)
+    placed = counts.withColumn("_part", F.spark_partition_id()).checkpoint()
+    parts = sorted((r["_part"], r["n"]) for r in placed.groupBy("_part").agg(F.sum("_n").alias("n")).collect())
+    found = []
+    for place in places:
+        before = 0
+        for part, n in parts:
+            if before + n >= place:
+                break
+            before += n
+        running = F.sum("_n").over(Window.partitionBy("_part").orderBy(column)) + before
+        inside = placed.where(F.col("_part") == part).withColumn("_up_to", running)
+        found.append(inside.where(F.col("_up_to") >= place).agg(F.min(column)).first()[0])
+    return found

@@ -117,3 +117,26 @@ def summary_export_rows(summary: DataFrame) -> DataFrame:
         "value",
         F.date_format("run_timestamp", "yyyy-MM-dd HH:mm:ss").alias("run_timestamp"),
     )
+
+
+def summary_changes(history: DataFrame, facts: DataFrame, runs: DataFrame, as_of: dt.date) -> DataFrame:
+    """The published figures that each run's inserted facts belong to, before and after the run.
+
+    `history` holds the cumulative summary of every run, `facts` the stored facts with their run_id, and
+    `runs` (run_id, run_number, source_file) the runs in order; a run without a file is the state
+    before the first one. Label figures carry `as_of`.
+    """
+    daily = SUMMARY_METRICS[0]
+    day = F.when(F.col("metric") == daily, F.col("summary_date"))
+    earlier = Window.partitionBy("metric", "dimension", "day").orderBy("run_number")
+    published = history.where("scope = 'cumulative'").join(F.broadcast(runs), "run_id")
+    published = published.select("run_number", "source_file", "metric", "dimension", day.alias("day"), F.col("value").alias("value_after"))
+    published = published.withColumn("value_before", F.lag("value_after").over(earlier))
+    labels = [F.struct(F.lit(daily).alias("metric"), F.lit("all").alias("dimension"), F.to_date("sale_date").alias("day"))]
+    for metric in SUMMARY_METRICS[1:]:
+        label = "gender" if metric == "revenue_by_gender" else "product_category"
+        labels.append(F.struct(F.lit(metric).alias("metric"), F.col(label).alias("dimension"), F.lit(None).cast("date").alias("day")))
+    touched = facts.join(F.broadcast(runs), "run_id").select("run_number", F.explode(F.array(*labels)).alias("figure")).select("run_number", "figure.*").distinct()
+    same = [published["run_number"] == touched["run_number"], published["metric"] == touched["metric"], published["dimension"] == touched["dimension"], published["day"].eqNullSafe(touched["day"])]
+    changed = published.join(touched, same, "left_semi").where(F.col("source_file").isNotNull())
+    return changed.select("source_file", "run_number", "metric", "dimension", F.coalesce("day", date_literal(as_of)).alias("summary_date"), "value_before", "value_after")

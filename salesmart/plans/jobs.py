@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from salesmart.config import CHECKPOINT_SCHEMA, FACT_COLUMNS, QUALITY_LOG_SCHEMA, REQUIRED_COLUMNS
 from salesmart.functions import parse_number, parse_sale_date
-from salesmart.operators import audit, cleaning, cohorts, dashboard, deliveries, estimates, keys, reports, runlog, summary, trend
+from salesmart.operators import audit, cleaning, cohorts, customers, dashboard, deliveries, estimates, keys, reports, runlog, settings, summary, trend
 from salesmart.operators import checkpoint as marks
 from salesmart.operators.dashboard import Slice
 from salesmart.plans.report import report_bundle
@@ -354,3 +354,13 @@ def daily_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def html_report_bundle(spark: SparkSession, folder: str) -> DataFrame:
     return report_bundle(_facts(spark, folder), read_table(spark, folder, "sales_summary"), _log(spark, folder))
+
+
+def kpis_for_every_slice(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard's headline figures for every category, gender and range of months."""
+    return settings.kpis_for_every_setting(_facts(spark, folder))
+
+
+def customer_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer with their latest demographics, spending and scores in fifths."""
+    return customers.customer_profiles(_facts(spark, folder))

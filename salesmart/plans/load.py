@@ -5,10 +5,12 @@ select the clean rows after the date checkpoint, insert unseen transaction ids,
 summary from all stored facts, append the batch and cumulative summaries to the history, export
 the summary CSV, append the quality line, and only then advance the checkpoint.
 
-Failure safety: the rows to insert are materialised with `checkpoint()` in the session's shared
-checkpoint folder before any write, so a lost executor or a re-evaluation cannot change them
-after the fact table has grown. A retry after a failure inserts nothing twice (stored ids win),
+Failure safety: the rows to insert are compared with one version of the fact table, whose files never
+change, and become visible together. A retry after a failure inserts nothing twice (stored ids win),
 rewrites its own history partitions, and the mark moves only after every other write.
+
+Loads may overlap. Each reads the facts and the mark when it starts; ids that another load has stored
+meanwhile stay as that one stored them, and the summary is rebuilt until it covers the latest facts.
 """
 
 from __future__ import annotations
@@ -22,11 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmart.config import DEFAULT_RULES, QUALITY_COUNTERS, Rules
+from salesmart.config import DEFAULT_RULES, FACT_COLUMNS, QUALITY_COUNTERS, Rules
 from salesmart.operators.checkpoint import after_mark, read_mark
 from salesmart.operators.cleaning import clean_rows, dropped_total, rejected_rows, stage_counts, tagged_groups
 from salesmart.functions import midnight_of
-from salesmart.operators.keys import select_new_facts
+from salesmart.operators.keys import earliest_per_key
 from salesmart.operators.runlog import quality_row
 from salesmart.operators.summary import build_summary, refresh_summary, summary_export_rows
 from salesmart.sources.raw import DeliveryMissingError, EmptyDeliveryError, require_columns
@@ -60,7 +62,8 @@ class LoadOptions:
     rules: Rules = DEFAULT_RULES
     run_id: str | None = None
     write_quarantine: bool = True
-    record_ledger: bool = True
+    # The name of the one delivered file, where that is known; it saves looking up each row's file.
+    source_file: str | None = None
     # "rebuild": summarise all stored facts. "refresh": previous summary plus this run's inserted
     # rows, when the store shows the previous summary covers exactly the facts stored before this
     # run (else a rebuild).
@@ -84,6 +87,10 @@ class RunResult:
     counters: dict
     run_timestamp: dt.datetime
     run_id: str | None = None
+    source_file: str | None = None
+    # The state that the run started from: the fact table's version and the date mark.
+    version_before: int = 0
+    mark_before: dt.date | None = None
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         row = (
@@ -121,8 +128,10 @@ def run_incremental_load(
     """
     notify = on_step or (lambda _step: None)
     check_delivery(raw, rows=False)
+    base = store.facts.version(spark)
     if mark is _FROM_STORE:
         mark = read_mark(store.read_checkpoints(spark))
+    started = (options.run_key, options.source_file, base.number, mark)
     tagged = tagged_groups(raw, options.rules).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         figures = run_figures(tagged, mark)
@@ -142,22 +151,14 @@ def run_incremental_load(
         if records == 0:
             _append_quality(spark, store, counters, options)
             notify("quality_log")
-            return RunResult(0, 0, mark, skipped, counters, options.run_timestamp, options.run_key)
-
-        new_facts = select_new_facts(batch, store.read_facts(spark)).checkpoint()
-        inserted = new_facts.count()
-        if options.record_ledger:
-            sources = raw.select("arrival_seq", F.col("source_file").alias("loaded_from"))
-            store.append_ledger(
-                new_facts.join(sources, "arrival_seq").select(
-                    "transaction_id", "loaded_from", "arrival_seq", F.lit(options.run_key).alias("run_id")
-                )
-            )
-        store.append_facts(new_facts)
+            return RunResult(0, 0, mark, skipped, counters, options.run_timestamp, *started)
+
+        new_facts = store.facts.unstored(earliest_per_key(batch), base)
+        stored = store.append_facts(with_source_file(new_facts, raw, options), base, options.run_key)
+        inserted = stored.count()
         notify("facts")
 
-        cumulative = cumulative_summary(spark, store, new_facts, options).checkpoint()
-        store.overwrite_summary(cumulative)
+        cumulative = write_summary(spark, store, stored, options)
         notify("summary")
 
         batch_summary = build_summary(batch, options.summary_date, options.run_timestamp)
@@ -177,17 +178,25 @@ def run_incremental_load(
         new_mark = latest.date()
         store.append_checkpoint(spark, options.run_timestamp, new_mark, options.run_key)
         notify("checkpoint")
-        return RunResult(records, inserted, new_mark, skipped, counters, options.run_timestamp, options.run_key)
+        return RunResult(records, inserted, new_mark, skipped, counters, options.run_timestamp, *started)
     finally:
         tagged.unpersist()
 
 
+def with_source_file(facts: DataFrame, raw: DataFrame, options: LoadOptions) -> DataFrame:
+    """Facts to insert with where they came from: loaded_from and run_id beside their arrival_seq."""
+    facts = facts.withColumn("run_id", F.lit(options.run_key))
+    if options.source_file is not None:
+        return facts.withColumn("loaded_from", F.lit(options.source_file))
+    return facts.join(raw.select("arrival_seq", F.col("source_file").alias("loaded_from")), "arrival_seq")
+
+
 def summary_is_current(spark: SparkSession, store: SalesStore, run_key: str) -> bool:
     """True when the stored summary covers exactly the facts stored before the current run.
 
     The summary was written by the run that also wrote the latest checkpoint entry, and every
-    run the ledger names (other than the current one) completed, i.e. wrote a checkpoint entry.
-    An interrupted run leaves ledger rows without a checkpoint entry, which forces a rebuild.
+    run that stored facts (other than the current one) completed, i.e. wrote a checkpoint entry.
+    An interrupted run leaves facts without a checkpoint entry, which forces a rebuild.
     """
     summary = store.read_summary(spark)
     checkpoints = store.read_checkpoints(spark)
@@ -195,18 +204,30 @@ def summary_is_current(spark: SparkSession, store: SalesStore, run_key: str) ->
     latest_mark = checkpoints.agg(F.max("written_at")).first()[0]
     if stamps["hi"] is None or stamps["lo"] != stamps["hi"] or stamps["hi"] != latest_mark:
         return False
-    ledger_runs = store.read_ledger(spark).select("run_id").where(F.col("run_id") != run_key)
-    unfinished = ledger_runs.join(store.completed_runs(spark), "run_id", "left_anti")
-    return unfinished.isEmpty()
+    loads = {c.run_id for c in store.facts.version(spark).commits} - {None, run_key}
+    # One id for each run of the job.
+    return loads <= {r["run_id"] for r in store.completed_runs(spark).collect()}
+
 
+def write_summary(spark: SparkSession, store: SalesStore, new_facts: DataFrame | None, options: LoadOptions) -> DataFrame:
+    """Bring the stored summary in line with the latest facts, of which `new_facts` are new, and return it.
 
-def cumulative_summary(spark: SparkSession, store: SalesStore, new_facts: DataFrame, options: LoadOptions) -> DataFrame:
-    """The summary after this run's insert: refreshed from the previous one when allowed and
-    current, else rebuilt from all stored facts."""
-    if options.summary_mode == "refresh" and options.record_ledger and summary_is_current(spark, store, options.run_key):
+    It is refreshed from the previous one when that is allowed and current, else rebuilt from all
+    stored facts. If another load stored facts meanwhile, it is rebuilt with them.
+    """
+    version = store.facts.version(spark)
+    if new_facts is not None and options.summary_mode == "refresh" and summary_is_current(spark, store, options.run_key):
         previous = store.read_summary(spark).checkpoint()
-        return refresh_summary(previous, new_facts, options.summary_date, options.run_timestamp)
-    return build_summary(store.read_facts(spark), options.summary_date, options.run_timestamp)
+        cumulative = refresh_summary(previous, new_facts, options.summary_date, options.run_timestamp).checkpoint()
+    else:
+        cumulative = build_summary(store.read_facts(spark, version), options.summary_date, options.run_timestamp).checkpoint()
+    while True:
+        store.overwrite_summary(cumulative)
+        latest = store.facts.version(spark)
+        if latest.number == version.number:
+            return cumulative
+        version = latest
+        cumulative = build_summary(store.read_facts(spark, version), options.summary_date, options.run_timestamp).checkpoint()
 
 
 def run_figures(tagged: DataFrame, mark: dt.date | None) -> dict:
@@ -241,41 +262,39 @@ def replay_deliveries(
     run_interval: dt.timedelta = dt.timedelta(hours=1),
     rules: Rules = DEFAULT_RULES,
     summary_mode: str = "refresh",
+    mark=_FROM_STORE,
 ) -> list[RunResult]:
     """Run the load once per delivered file, in delivery order, carrying state between runs.
 
     Each run is a full load of that file's rows alone, so cleaning, copies and counters are per
     file, and each run's checkpoint is written after its other writes. A file without clean
     rows stops the replay with NoCleanRowsError. The summary is refreshed from the previous
-    run's summary wherever the store shows it current (see `summary_is_current`).
+    run's summary wherever the store shows it current (see `summary_is_current`). `mark` overrides
+    the stored checkpoint for the first run.
     """
-    results = []
+    results: list[RunResult] = []
     with store.split_delivery(raw) as file_rows:
         for i, name in enumerate(delivery_order(raw)):
             run_ts = first_run + i * run_interval
             opts = LoadOptions(
-                run_timestamp=run_ts, rules=rules, run_id=f"{run_ts:%Y%m%dT%H%M%S}-{i:05d}", summary_mode=summary_mode
+                run_timestamp=run_ts, rules=rules, run_id=f"{run_ts:%Y%m%dT%H%M%S}-{i:05d}", summary_mode=summary_mode, source_file=name
             )
-            results.append(run_incremental_load(spark, file_rows(name), store, opts))
+            results.append(run_incremental_load(spark, file_rows(name), store, opts, mark=results[-1].latest_date if results else mark))
     return results
 
 
 def facts_with_origin(spark: SparkSession, store: SalesStore) -> DataFrame:
     """Stored facts with loaded_from: the delivered file whose run inserted the row (NULL for
-    rows that predate the ledger)."""
-    # The ledger is written just before the facts it describes, so a run retried after a failure
-    # between the two writes records its ids twice, from the same delivery.
-    ledger = store.read_ledger(spark).groupBy("transaction_id").agg(F.min("loaded_from").alias("loaded_from"))
-    return store.read_facts(spark).join(ledger, "transaction_id", "left")
+    rows that no delivery brought)."""
+    return store.facts.read(spark, origin=True).select(*FACT_COLUMNS, "loaded_from")
 
 
 def fact_load_origin(spark: SparkSession, store: SalesStore, results: list[RunResult]) -> DataFrame:
     """For each stored fact the delivered file and row it came from and the number of its run.
 
-    `results` are the runs of a replay in order. Rows that predate the ledger have NULLs.
+    `results` are the runs of a replay in order. Rows that no run inserted have NULLs.
     """
     runs = spark.createDataFrame([(r.run_id, i) for i, r in enumerate(results, 1)], "run_id string, run_number int")
-    origin = F.min(F.struct("run_number", "loaded_from", "arrival_seq")).alias("origin")
-    ledger = store.read_ledger(spark).join(runs, "run_id").groupBy("transaction_id").agg(origin)
-    facts = store.read_facts(spark).select("transaction_id").join(ledger, "transaction_id", "left")
-    return facts.select("transaction_id", "origin.loaded_from", "origin.arrival_seq", "origin.run_number")
+    # One row for each run of the replay.
+    facts = store.facts.read(spark, origin=True).join(F.broadcast(runs), "run_id", "left")
+    return facts.select("transaction_id", "loaded_from", "arrival_seq", "run_number")

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from salesmart.config import FACT_COLUMNS
 from salesmart.operators.cleaning import clean_transactions
-from salesmart.operators.keys import select_new_facts
-from salesmart.operators.summary import build_summary
-from salesmart.plans.load import LoadOptions
+from salesmart.operators.keys import earliest_per_key
+from salesmart.plans.load import LoadOptions, write_summary
 from salesmart.sources.store import SalesStore
 
 
@@ -26,13 +25,13 @@ def recover_lost_sales(
     facts and the checkpoint stay as they are; the summary is rebuilt. A repeat finds nothing.
     """
     wider = replace(options.rules, date_formats=(*options.rules.date_formats, *date_formats))
-    lost = select_new_facts(clean_transactions(raw, wider), store.read_facts(spark))
+    base = store.facts.version(spark)
+    lost = store.facts.unstored(earliest_per_key(clean_transactions(raw, wider)), base)
     accepted = clean_transactions(raw, options.rules).select("arrival_seq", F.lit("late").alias("lost_as"))
     files = raw.select("arrival_seq", "source_file")
     found = lost.join(files, "arrival_seq").join(accepted, "arrival_seq", "left")
-    # Fixed before the append, after which the same rows would no longer count as lost.
     found = found.select(*FACT_COLUMNS, "arrival_seq", "source_file", F.coalesce("lost_as", F.lit("rejected")).alias("lost_as")).checkpoint()
-    store.append_ledger(found.select("transaction_id", F.col("source_file").alias("loaded_from"), "arrival_seq", F.lit(options.run_key).alias("run_id")))
-    store.append_facts(found)
-    store.overwrite_summary(build_summary(store.read_facts(spark), options.summary_date, options.run_timestamp))
-    return found
+    origin = found.withColumn("loaded_from", F.col("source_file")).withColumn("run_id", F.lit(options.run_key))
+    stored = store.append_facts(origin, base, options.run_key)
+    write_summary(spark, store, stored, options)
+    return found.join(stored.select("transaction_id"), "transaction_id", "left_semi")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from salesmart.config import REQUIRED_COLUMNS
 from salesmart.functions import missing_to_null
+from salesmart.sources.quoted import read_quoted_csv
 
 
 class MissingColumnsError(ValueError):
@@ -110,10 +111,17 @@ def read_delivery_csv(spark: SparkSession, paths: str | Sequence[str], multi_lin
     `arrival_seq` numbers the lines over all files from 1: files in path order, lines in file
     order. Splits of large files are read in parallel; the position of a line is its offset
     inside its split plus the line counts of all earlier splits (a table with one row per
-    split), so no step gathers the data in one task. `multi_line` allows quoted line breaks
-    but stops files from being split.
+    split), so no step gathers the data in one task. `multi_line` allows quoted line breaks;
+    large files are still read in parallel, see `quoted`.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
+    groups = _files_by_header(spark, [paths] if isinstance(paths, str) else list(paths))
+    if multi_line:
+        return _numbered_over_files(read_quoted_csv(spark, groups))
+    return _read_plain_csv(spark, groups)
+
+
+def _files_by_header(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
+    """All files below the paths, grouped by their header line."""
     try:
         files = sorted(spark.read.text(paths).inputFiles())
     except Exception as exc:
@@ -126,8 +134,31 @@ def read_delivery_csv(spark: SparkSession, paths: str | Sequence[str], multi_lin
     with ThreadPoolExecutor(HEADER_READERS) as readers:
         for f, header in zip(files, readers.map(lambda f: _header_line(spark, f), files), strict=True):
             groups.setdefault(header, []).append(f)
+    return groups
+
+
+def _numbered_over_files(rows: DataFrame) -> DataFrame:
+    """Records numbered per file, with `arrival_seq` over all files in path order in that number's place."""
+    before = Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each file.
+    sizes = rows.groupBy("source_file").agg(F.max("record_number").alias("_last"))
+    sizes = sizes.select("source_file", F.coalesce(F.sum("_last").over(before), F.lit(0)).alias("_before"))
+    fields = [F.col(f"`{c}`") for c in rows.columns if c not in ("source_file", "record_number")]
+    return rows.join(F.broadcast(sizes), "source_file").select((F.col("record_number") + F.col("_before")).alias("arrival_seq"), "source_file", *fields)
+
+
+def read_quoted_records(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Delivered CSV files with quoted line breaks: source_file, record_number and the nine fields.
+
+    Missing-value tokens are NULL, all other text is kept character for character.
+    """
+    rows = read_quoted_csv(spark, _files_by_header(spark, [paths] if isinstance(paths, str) else list(paths)))
+    require_columns(rows)
+    return rows.select("source_file", "record_number", *[missing_to_null(F.col(c)).alias(c) for c in REQUIRED_COLUMNS])
+
 
-    reader = spark.read.options(header=True, escape='"', inferSchema=False, multiLine=multi_line, mode="PERMISSIVE")
+def _read_plain_csv(spark: SparkSession, groups: dict[str, list[str]]) -> DataFrame:
+    reader = spark.read.options(header=True, escape='"', inferSchema=False, mode="PERMISSIVE")
     located = None
     for group_files in groups.values():
         rows = reader.csv(group_files)

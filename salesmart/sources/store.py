@@ -2,14 +2,14 @@
 
 | table | layout | write mode |
 |---|---|---|
-| facts | Parquet, partitioned by year and month | append only new transaction ids |
+| facts | Parquet in versions (see `facts`), partitioned by year and month | append only new transaction ids |
 | summary | Parquet | overwrite |
 | summary_history | Parquet, partitioned by run_id and scope | dynamic partition overwrite, so a repeated run replaces its rows |
-| summary_export | one CSV file with header | overwrite |
+| summary_export | one CSV file with header | replaced as a whole |
 | quality_log | CSV, header only in the first part | append one line per run |
 | checkpoint | Parquet (written_at, mark_text) | append; the latest written_at is the mark |
 | quarantine | Parquet, partitioned by run_id | dynamic partition overwrite |
-| fact_ledger | Parquet (transaction_id, loaded_from, run_id) | append |
+| processed_files | Parquet (source_file, run_id) | append |
 
 The root must be a folder every executor can reach (a shared file system or object store).
 """
@@ -29,18 +29,11 @@ from pyspark.sql import types as T
 
 from salesmart.config import (
     CHECKPOINT_SCHEMA,
-    FACT_COLUMNS,
-    FACT_SCHEMA,
     QUALITY_LOG_SCHEMA,
     SUMMARY_SCHEMA,
 )
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+from salesmart.sources import files
+from salesmart.sources.facts import FactTable, Version, rebalanced
 
 
 def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -51,19 +44,18 @@ def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
 # a missing one (nothing). The reader needs a name for the latter that no label can have.
 _EXPORT_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _EXPORT_READ = {**_EXPORT_FORMAT, "multiLine": True, "nullValue": "\u0000", "emptyValue": ""}
-FILES_PER_MONTH = 8
-PARTS_PER_DELIVERED_FILE = 8
 
 
 @dataclass(frozen=True)
 class SalesStore:
-    """Paths of the job's tables below `root`."""
+    """The job's tables below `root`; `id_buckets` is explained at `FactTable`."""
 
     root: str
+    id_buckets: int = 16
 
     @property
-    def facts(self) -> str:
-        return f"{self.root}/sales_clean"
+    def facts(self) -> FactTable:
+        return FactTable(f"{self.root}/sales_clean", self.id_buckets)
 
     @property
     def summary(self) -> str:
@@ -75,7 +67,7 @@ class SalesStore:
 
     @property
     def summary_export(self) -> str:
-        return f"{self.root}/export/sales_summary_csv"
+        return f"{self.root}/export/sales_summary.csv"
 
     @property
     def quality_log(self) -> str:
@@ -89,28 +81,20 @@ class SalesStore:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
-    @property
-    def fact_ledger(self) -> str:
-        return f"{self.root}/fact_ledger"
-
     # ---- facts -------------------------------------------------------------------------
 
-    def read_facts(self, spark: SparkSession) -> DataFrame:
+    def read_facts(self, spark: SparkSession, version: Version | None = None) -> DataFrame:
         """Stored facts with the twelve fact columns; empty when nothing is stored yet."""
-        if not _exists(spark, self.facts):
-            return _empty(spark, FACT_SCHEMA)
-        return spark.read.schema(FACT_SCHEMA).parquet(self.facts).select(*FACT_COLUMNS)
+        return self.facts.read(spark, version)
 
-    def append_facts(self, rows: DataFrame) -> None:
-        """Append facts by month, each month's rows in at most FILES_PER_MONTH files."""
-        share = F.pmod(F.xxhash64("transaction_id"), F.lit(FILES_PER_MONTH))
-        dealt = rows.select(*FACT_COLUMNS).repartition("year", "month", share)
-        dealt.write.mode("append").partitionBy("year", "month").parquet(self.facts)
+    def append_facts(self, rows: DataFrame, base: Version | None = None, run_id: str | None = None) -> DataFrame:
+        """Store facts with new ids; see `FactTable.append`."""
+        return self.facts.append(rows, base, run_id)
 
     # ---- summary -----------------------------------------------------------------------
 
     def read_summary(self, spark: SparkSession) -> DataFrame:
-        if not _exists(spark, self.summary):
+        if not files.exists(spark, self.summary):
             return _empty(spark, SUMMARY_SCHEMA)
         return spark.read.schema(SUMMARY_SCHEMA).parquet(self.summary)
 
@@ -122,7 +106,7 @@ class SalesStore:
             SUMMARY_SCHEMA.fields
             + [T.StructField("run_id", T.StringType()), T.StructField("scope", T.StringType())]
         )
-        if not _exists(spark, self.summary_history):
+        if not files.exists(spark, self.summary_history):
             return _empty(spark, schema)
         return spark.read.schema(schema).parquet(self.summary_history)
 
@@ -136,12 +120,12 @@ class SalesStore:
         )
 
     def export_summary_csv(self, rows: DataFrame) -> None:
-        """One CSV file with a header line; the summary is small (one row per day and label)."""
-        rows.coalesce(1).write.mode("overwrite").options(**_EXPORT_FORMAT).csv(self.summary_export)
+        """Replace the one CSV file, with a header line; the summary is small (one row per day and label)."""
+        files.write_single_csv(rows, self.summary_export, **_EXPORT_FORMAT)
 
     def read_summary_export(self, spark: SparkSession) -> DataFrame:
         """The exported summary with its types; empty when none has been exported."""
-        if not _exists(spark, self.summary_export):
+        if not files.exists(spark, self.summary_export):
             return _empty(spark, SUMMARY_SCHEMA)
         text = T.StructType([T.StructField(f.name, T.StringType()) for f in SUMMARY_SCHEMA.fields])
         rows = spark.read.schema(text).options(**_EXPORT_READ).csv(self.summary_export)
@@ -151,7 +135,7 @@ class SalesStore:
 
     def read_quality_log(self, spark: SparkSession) -> DataFrame:
         """The quality log with its declared types; empty when no run has been logged."""
-        if not _exists(spark, self.quality_log):
+        if not files.exists(spark, self.quality_log):
             return _empty(spark, QUALITY_LOG_SCHEMA)
         text = T.StructType([T.StructField(f.name, T.StringType()) for f in QUALITY_LOG_SCHEMA.fields])
         lines = spark.read.schema(text).option("header", False).csv(self.quality_log)
@@ -161,7 +145,7 @@ class SalesStore:
 
     def append_quality_row(self, spark: SparkSession, row: DataFrame) -> None:
         """Append one line; the header is written only when the log is new."""
-        new_log = not _exists(spark, self.quality_log)
+        new_log = not files.exists(spark, self.quality_log)
         out = row.select(
             *[
                 F.date_format(F.col(f.name), "yyyy-MM-dd HH:mm:ss").alias(f.name)
@@ -175,7 +159,7 @@ class SalesStore:
     # ---- checkpoint --------------------------------------------------------------------
 
     def read_checkpoints(self, spark: SparkSession) -> DataFrame:
-        if not _exists(spark, self.checkpoint):
+        if not files.exists(spark, self.checkpoint):
             return _empty(spark, CHECKPOINT_SCHEMA)
         return spark.read.schema(CHECKPOINT_SCHEMA).parquet(self.checkpoint).select(*CHECKPOINT_SCHEMA.fieldNames())
 
@@ -197,7 +181,7 @@ class SalesStore:
 
     def completed_runs(self, spark: SparkSession) -> DataFrame:
         """Ids of the runs that wrote a checkpoint entry (entries from elsewhere carry none)."""
-        if not _exists(spark, self.checkpoint):
+        if not files.exists(spark, self.checkpoint):
             return spark.createDataFrame([], "run_id string")
         schema = T.StructType(CHECKPOINT_SCHEMA.fields + [T.StructField("run_id", T.StringType())])
         rows = spark.read.schema(schema).parquet(self.checkpoint).where(F.col("run_id").isNotNull())
@@ -212,16 +196,14 @@ class SalesStore:
         The copy lies below the store's root and is removed at the end.
         """
         spark, folder = raw.sparkSession, f"{self.root}/delivery-{uuid.uuid4().hex}"
-        share = F.pmod(F.xxhash64("arrival_seq"), F.lit(PARTS_PER_DELIVERED_FILE))
-        dealt = raw.withColumn("_file", F.sha1("source_file")).repartition("_file", share)
+        dealt = rebalanced(raw.withColumn("_file", F.sha1("source_file")), "_file")
         try:
             dealt.write.partitionBy("_file").parquet(folder)
             yield lambda name: spark.read.schema(raw.schema).parquet(f"{folder}/_file={hashlib.sha1(name.encode()).hexdigest()}")
         finally:
-            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            files.delete(spark, folder)
 
-    # ---- quarantine and ledger ---------------------------------------------------------
+    # ---- quarantine ---------------------------------------------------------------
 
     def write_quarantine(self, rows: DataFrame, run_id: str) -> None:
         (
@@ -235,11 +217,18 @@ class SalesStore:
     def read_quarantine(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.quarantine)
 
-    def append_ledger(self, rows: DataFrame) -> None:
-        rows.write.mode("append").partitionBy("run_id").parquet(self.fact_ledger)
+    # ---- processed files ---------------------------------------------------------------
 
-    def read_ledger(self, spark: SparkSession) -> DataFrame:
-        schema = "transaction_id bigint, loaded_from string, arrival_seq bigint, run_id string"
-        if not _exists(spark, self.fact_ledger):
+    @property
+    def processed_files(self) -> str:
+        return f"{self.root}/processed_files"
+
+    def read_processed_files(self, spark: SparkSession) -> DataFrame:
+        """(source_file, run_id) for each file loaded by the ledger of files."""
+        schema = "source_file string, run_id string"
+        if not files.exists(spark, self.processed_files):
             return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(self.fact_ledger)
+        return spark.read.schema(schema).parquet(self.processed_files)
+
+    def append_processed_files(self, rows: DataFrame) -> None:
+        rows.write.mode("append").parquet(self.processed_files)

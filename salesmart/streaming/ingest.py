@@ -36,7 +36,9 @@ from salesmart.operators.keys import earliest_per_key
 from salesmart.operators.ordering import max_before
 from salesmart.operators.summary import daily_revenue
 from salesmart.sources.raw import scan_raw, spread_input
-from salesmart.sources.store import FILES_PER_MONTH, SalesStore, _exists
+from salesmart.sources import files
+from salesmart.sources.facts import rebalanced
+from salesmart.sources.store import SalesStore
 
 BASE_BATCH = -1
 _SEEN_SCHEMA = (
@@ -98,11 +100,11 @@ def _write_part(rows: DataFrame, table: str, batch_id: int, *by: str) -> None:
 
 
 def _complete(spark: SparkSession, table: str, batch_id: int) -> bool:
-    return _exists(spark, f"{StreamTables.part(table, batch_id)}/_SUCCESS")
+    return files.exists(spark, f"{StreamTables.part(table, batch_id)}/_SUCCESS")
 
 
 def _read_parts(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    if not _exists(spark, table):
+    if not files.exists(spark, table):
         return spark.createDataFrame([], f"{schema}, batch_id int")
     return spark.read.schema(f"{schema}, batch_id int").parquet(table)
 
@@ -140,16 +142,6 @@ def run_stream(
 # ---- keyed fact insert and daily revenue ----------------------------------------------------------
 
 
-def unstored(written: DataFrame, facts: DataFrame) -> DataFrame:
-    """The rows of a written table whose transaction id is not among `facts`.
-
-    Spark knows the size of a written table. Up to its own broadcast threshold it sends the few ids
-    to where the facts are read, and only ids found there are shuffled.
-    """
-    known = facts.select("transaction_id").join(written.select("transaction_id"), "transaction_id", "left_semi")
-    return written.join(known, "transaction_id", "left_anti")
-
-
 def _without_earlier_copies(groups: DataFrame, tables: StreamTables, batch_id: int) -> DataFrame:
     """Copy groups that no earlier micro-batch delivered.
 
@@ -181,19 +173,19 @@ def clean_ingest_handler(store: SalesStore, rules: Rules = DEFAULT_RULES) -> Cal
             groups = groups.persist(StorageLevel.MEMORY_AND_DISK)
             tagged = tag_stages(_without_earlier_copies(groups, tables, batch_id), rules).persist(StorageLevel.MEMORY_AND_DISK)
             try:
-                share = F.pmod(F.xxhash64("customer_id", "transaction_id"), F.lit(FILES_PER_MONTH))
-                seen = groups.select(*REQUIRED_COLUMNS, "sale_month").repartition("sale_month", share)
+                seen = rebalanced(groups.select(*REQUIRED_COLUMNS, "sale_month"), "sale_month")
                 _write_part(seen, tables.seen_rows, batch_id, "sale_month")
                 _write_part(earliest_per_key(clean_rows(tagged)), tables.candidates, batch_id)
                 _write_part(rejected_rows(batch, tagged), tables.quarantine, batch_id)
                 # Last: the staged facts mark the batch as cleaned, and a replay starts after them.
                 candidates = spark.read.parquet(StreamTables.part(tables.candidates, batch_id))
-                _write_part(unstored(candidates, store.read_facts(spark)), tables.staged_facts, batch_id)
+                _write_part(store.facts.unstored(candidates, store.facts.version(spark)), tables.staged_facts, batch_id)
             finally:
                 tagged.unpersist()
                 groups.unpersist()
         staged = spark.read.parquet(StreamTables.part(tables.staged_facts, batch_id))
-        store.append_facts(unstored(staged, store.read_facts(spark)))
+        base = store.facts.version(spark)
+        store.append_facts(store.facts.unstored(staged, base), base)
         _write_part(daily_revenue(staged), tables.daily_deltas, batch_id)
 
     return handle

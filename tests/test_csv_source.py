@@ -1,6 +1,8 @@
 # Every delivered or stored row in this module is made up for the test, including the
 # deliberately broken values (bad dates, `oops` totals, missing-value tokens).
+import csv
 import os
+import random
 
 import pytest
 
@@ -48,3 +50,24 @@ def test_delivered_text_is_not_shuffled_to_number_it(spark, tmp_path):
 def test_missing_delivery_raises(spark, tmp_path):
     with pytest.raises(DeliveryMissingError):
         read_delivery_csv(spark, str(tmp_path / "absent.csv"))
+
+
+def test_quoted_line_breaks_survive_any_split(spark, tmp_path):
+    rng = random.Random(2)
+    pieces = ['"', '""', "\n", "\r\n", ",", " ", "é", "NA", "long text ", "\n\n"]
+    names = [*HEADER.split(","), "note, with comma"]
+    files = {}
+    for name in ("a.csv", "b.csv"):
+        files[name] = [["".join(rng.choices(pieces, k=rng.randint(0, 5))) or "x" for _ in names] for _ in range(120)]
+        with open(tmp_path / name, "w", newline="", encoding="utf-8") as fh:
+            writer = csv.writer(fh, lineterminator="\n" if name == "a.csv" else "\r\n")
+            writer.writerows([names, *files[name]])
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for size in ("700", previous):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            rows = read_delivery_csv(spark, str(tmp_path), multi_line=True).orderBy("arrival_seq").collect()
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+        assert [r.arrival_seq for r in rows] == list(range(1, 241))
+        assert [[r[n] for n in names] for r in rows] == files["a.csv"] + files["b.csv"]

@@ -62,15 +62,3 @@ def test_micro_batches_give_the_batch_result_and_replays_change_nothing(spark, s
     assert reasons == sorted((r.arrival_seq, r.drop_reason) for r in cleaning.quarantine_rejected_rows(raw).collect())
     expected = keys.facts_after_insert(cleaning.clean_transactions(raw), fact_frame(spark, []))
     assert {r.transaction_id for r in expected.collect()} == {1, 2, 4, 5}
-
-
-def test_a_micro_batch_does_not_shuffle_the_stored_ids(spark, store_root):
-    store = SalesStore(store_root)
-    facts = [(i, ts("2023-06-01 00:00:00"), "C0", "Male", 30.0, "Toys", 1.0, 3.0, 3.0, "26-35", 6, 2023) for i in (1, 2, 3)]
-    store.append_facts(fact_frame(spark, facts[:2]))
-    path = f"{store_root}/written"
-    fact_frame(spark, facts[1:]).write.parquet(path)
-    new = ingest.unstored(spark.read.parquet(path), store.read_facts(spark))
-    assert [r.transaction_id for r in new.collect()] == [3]
-    plan = new._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin [transaction_id" in plan and "LeftSemi, BuildRight" in plan
