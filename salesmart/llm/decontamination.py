@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.scratch import Scratch
+from salesmart.llm.scratch import Scratch, unused_name
 
 WINDOW_WORDS = 10
 BLOCK_WINDOWS = 200_000
@@ -98,6 +98,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Each row counts for itself; its doc_id may be null or repeat.
     """
-    rows = Scratch(docs.sparkSession, "decontamination").keep_numbered(docs, "_row")
-    hits = benchmark_hits(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark).where("n_hit > 0")
-    return rows.join(hits.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*docs.columns)
+    number = unused_name(docs, "_row")
+    rows = Scratch(docs.sparkSession, "decontamination").keep_numbered(docs, number)
+    hits = benchmark_hits(rows.select(F.col(number).alias("doc_id"), "text"), benchmark).where("n_hit > 0")
+    return rows.join(hits.select(F.col("doc_id").alias(number)), number, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -3,7 +3,7 @@
 A tokenizer never joins characters across the boundary between a letter and a single space, so a
 text's ids are those of its space-separated pieces one after the other. Pieces repeat far more often
 than texts: their ids are kept, and the tokenizer itself only sees pieces that are new to a worker.
-Texts whose spaces touch other white space are encoded as a whole.
+Texts whose spaces touch other white space, or that hold the name of a special token, are encoded as a whole.
 """
 
 from __future__ import annotations
@@ -19,20 +19,21 @@ from tokenizers import Tokenizer
 
 # About 50 MB in each worker. Workers outlive their tasks, so all of an executor's workers come to hold as much.
 KEPT_PIECES = 250_000
-_PLAIN = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+|[!-&(-/:-@\[-`{-~]+|\n(?!\n)")
+# Letters whose lower-case form is one letter: \u0130 becomes an i with a mark that belongs to what follows.
+_PLAIN = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-\u012f\u0131-ɏ]+|[!-&(-/:-@\[-`{-~]+|\n(?!\n)")
 
 
 class PieceEncoder:
     """Encodes texts to bytes of little-endian unsigned 32-bit ids with one tokenizer file.
 
-    `spaces_matter`: the vocabulary has ids for a space with the word after it. Special tokens'
-    names inside a text are ordinary text.
+    `spaces_matter`: the vocabulary has ids for a space with the word after it. The ids are those that the
+    tokenizer gives without adding special tokens: a special token's name inside a text becomes its id.
     """
 
     def __init__(self, tokenizer_file: str, spaces_matter: bool):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True
+        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._lead = " " if spaces_matter else ""
         self._mark = "\n" if spaces_matter else " 0 "
         self._mark_id = self._tokenizer.encode(self._mark, add_special_tokens=False).ids[0]
@@ -51,13 +52,13 @@ class PieceEncoder:
     def _learn(self, pieces: set[str]) -> None:
         """Ids of new pieces, put together from letters and punctuation where that is certain.
 
-        A piece next to other white space has no ids of its own and gets None.
+        A piece next to other white space or with a special token has no ids of its own and gets None.
         """
         known, parts, single, compound = self._pieces, set(), ["\n"], []
         lead = len(self._lead)
         for piece in pieces:
             inner = piece[lead:] if piece[:1] == " " else piece
-            if lead and inner != (inner.strip() or " "):
+            if (lead and inner != (inner.strip() or " ")) or any(name in piece for name in self._special):
                 known[piece] = None
                 continue
             found = _PLAIN.findall(piece)

@@ -111,7 +111,11 @@ def _first_pass(batches):
 
 
 def distinct_texts(docs: DataFrame) -> DataFrame:
-    """The rows of `docs` (doc_id, text, more columns) that stay, with `group_size`, their number of copies."""
+    """The rows of `docs` (doc_id, text, more columns) that stay, with `group_size`, their number of copies.
+
+    Columns of `docs` named `group_size` or `_text_hash` are replaced.
+    """
+    docs = docs.drop(_HASH, _SIZE)
     schema = StructType([*docs.schema.fields, StructField(_HASH, LongType()), StructField(_SIZE, LongType())])
     reduced = map_batches(docs, _first_pass, schema)
     return map_batches(reduced.repartition(F.col(_HASH)), _reduce, schema).drop(_HASH)

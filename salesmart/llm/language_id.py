@@ -98,7 +98,11 @@ class LanguageModel:
         return cls(languages, masks)
 
     def predict(self, docs: DataFrame) -> DataFrame:
-        """`docs` with `lang_pred` and `score`, the share of the text's n-grams at home in that language."""
+        """`docs` with `lang_pred` and `score`, the share of the text's n-grams at home in that language.
+
+        Columns of these names, and one named `_text`, are replaced.
+        """
+        docs = docs.drop("lang_pred", "score", "_text")
         languages, masks = self.languages, self.masks
         places = [divmod(k, MASK_LANGUAGES) for k in range(len(languages))]
         false_rate = np.array([float(np.mean((masks[part] >> np.uint64(bit)) & np.uint64(1))) ** PLACES for part, bit in places])

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from salesmart.llm.components import connected_components
-from salesmart.llm.scratch import Scratch
+from salesmart.llm.scratch import Scratch, unused_name
 from salesmart.llm.textbytes import mix, shingles, slices, words
 from salesmart.llm.workers import map_batches
 
@@ -224,8 +224,9 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
 
     Each row counts for itself; its doc_id may be null, which comes last, or repeat.
     """
-    rows = Scratch(docs.sparkSession, "near-duplicates").keep_numbered(docs, "_row")
-    classes = near_duplicate_classes(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "class_id")
-    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")
-    stay = classes.join(rows.select("_row", "doc_id"), "_row").groupBy("class_id").agg(F.min(order).alias("first"))
-    return rows.join(stay.select("first._row"), "_row", "left_semi").select(*docs.columns)
+    number = unused_name(docs, "_row")
+    rows = Scratch(docs.sparkSession, "near-duplicates").keep_numbered(docs, number)
+    classes = near_duplicate_classes(rows.select(F.col(number).alias("doc_id"), "text")).select(F.col("doc_id").alias(number), "class_id")
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", number)
+    stay = classes.join(rows.select(number, "doc_id"), number).groupBy("class_id").agg(F.min(order).alias("first"))
+    return rows.join(stay.select(f"first.{number}"), number, "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -20,6 +20,17 @@ def unused_name(frame: DataFrame, name: str) -> str:
     return name
 
 
+def bundled(docs: DataFrame) -> DataFrame:
+    """`doc_id`, `text` and all other columns in one, so that none of their names can clash."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(None).alias("_"), *others).alias("others"))
+
+
+def unbundled(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns of the frame that `bundled` took, in their order."""
+    return rows.select(*[F.col(c) if c in ("doc_id", "text") else F.col(f"others.`{c}`").alias(c) for c in columns])
+
+
 class Scratch:
     """A folder of intermediate tables, made for one call of an operator."""
 
