@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from salesmart.llm import decontamination, exact_duplicates, near_duplicates, packing
 from salesmart.llm.jobs import table, tokenizer
 from salesmart.llm.language_id import UNKNOWN, LanguageModel
-from salesmart.llm.scratch import Scratch
+from salesmart.llm.scratch import Scratch, bundled, unbundled
 
 LEAST_LANGUAGE_SCORE = 0.3
 
@@ -20,18 +20,19 @@ LEAST_LANGUAGE_SCORE = 0.3
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text is in one of the corpus's languages; `lang` itself stays as it is.
 
-    Where no document has a `lang` to learn from, all texts with letters stay.
+    A text goes if less than LEAST_LANGUAGE_SCORE of its n-grams are at home in its likeliest language, or
+    if it has no letter. Where no document has a `lang` to learn from, all texts with letters stay.
     """
     model = LanguageModel.fit(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    predicted = model.predict(docs)
-    return predicted.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
+    known = model.predict(bundled(docs)).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+    return unbundled(known, docs.columns)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return exact_duplicates.distinct_texts(docs).select(*docs.columns)
+    return unbundled(exact_duplicates.distinct_texts(bundled(docs)), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
