@@ -5,7 +5,8 @@ international phone numbers. The two words before a seed form a lexical pattern.
 patterns with the identifier-like words (six characters or more, with a digit) that follow them, and a few
 turns score it: a pattern's score is the confidence of the distinct values behind it over the number of
 distinct values and other words behind it, so that copies do not count; a value's confidence is the chance
-that one of its patterns is right. Values behind patterns of high confidence are reported as kind `id`.
+that one of its patterns is right. Values behind patterns of high confidence are reported as kind `id`. They
+are seeds in their turn: the words before them elsewhere may form further patterns, ROUNDS times at most.
 
 Only built-in functions run. Positions are code points; `end` is exclusive. Null counts as empty.
 """
@@ -22,6 +23,7 @@ from salesmart.llm.scratch import Scratch
 LEAST_SEEDS = 3
 LEAST_CONFIDENCE = 0.5
 TURNS = 3
+ROUNDS = 3
 BLOCK_PATTERNS = 200_000
 KINDS = ("email", "ip", "card", "phone", "id")
 
@@ -60,8 +62,9 @@ def _found(text: Column, kind: str) -> Column:
     def step(done: Column, pair: Column) -> Column:
         start = done["at"] + F.length(pair["gap"])
         end = start + F.length(pair["value"])
-        before = F.lower(F.regexp_extract(F.right(pair["gap"], F.lit(200)), r"(\S+\s+\S+)\s+$", 1))
-        word = F.lit("") if kind == "id" else F.regexp_extract(F.concat(pair["value"], F.left(pair["after"], F.lit(200))), rf"^[^\s{_SPACE}]+", 0)
+        # Read backwards, so that the pattern begins where the text does and its words may be of any length.
+        before = F.lower(F.reverse(F.regexp_extract(F.reverse(pair["gap"]), r"^\s+(\S+\s+\S+)", 1)))
+        word = F.lit("") if kind == "id" else F.regexp_extract(F.concat(pair["value"], pair["after"]), rf"^[^\s{_SPACE}]+", 0)
         word = F.translate(word, _JOINT, _JOINED[kind]) if joint else word
         value = F.translate(pair["value"], _SPACE, _JOINT) if kind == "card" else pair["value"]
         match = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), value.alias("value"), before.alias("before"), word.alias("word"))
@@ -110,21 +113,42 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 def _by_context(rows: DataFrame, text: DataFrame, scratch: Scratch) -> DataFrame:
     """(row, span) for the identifier-like words behind patterns of high confidence."""
     seeds = rows.select(F.explode("base").alias("m")).select(F.col("m.before").alias("pattern"), F.col("m.value").alias("value"), F.col("m.word").alias("word")).where("pattern != ''")
-    induced = scratch.keep(seeds.groupBy("pattern").agg(F.countDistinct("value").alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS), "patterns")
+    seeds = scratch.keep(seeds.distinct(), "seeds")
     apart = F.filter("candidates", lambda c: ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
     unseen = rows.select("row", F.explode(apart).alias("m")).select("row", F.struct("m.start", "m.end", "m.value").alias("span"), F.col("m.before").alias("pattern"), "m.value")
-    unseen = scratch.keep(unseen.join(induced, "pattern").select("row", "span", "pattern", "value"), "unseen")
+    fresh, trusted = seeds, None
+    for _ in range(ROUNDS):
+        # A pattern matters if a value behind it is not known yet.
+        open_patterns = unseen.join(seeds.select("value").distinct(), "value", "left_anti").select("pattern").distinct()
+        supported = seeds.join(fresh.select("pattern").distinct(), "pattern", "left_semi").groupBy("pattern").agg(F.countDistinct("value").alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS)
+        induced = scratch.keep(supported.join(open_patterns, "pattern", "left_semi"), "patterns")
+        if induced.isEmpty():
+            break
+        good = scratch.keep(_confident(induced, seeds, unseen, text, scratch), "confident")
+        trusted = good if trusted is None else trusted.union(good)
+        values = unseen.join(good, "pattern", "left_semi").select("value").distinct()
+        fresh = unseen.join(values, "value", "left_semi").select("pattern", "value", F.col("value").alias("word")).where("pattern != ''").distinct()
+        fresh = scratch.keep(fresh.join(seeds, ["pattern", "value"], "left_anti"), "found")
+        seeds = seeds.union(fresh)
+    if trusted is None:
+        return unseen.select("row", "span").where(F.lit(False))
+    return unseen.join(trusted.distinct(), "pattern", "left_semi").select("row", "span")
+
+
+def _confident(induced: DataFrame, seeds: DataFrame, unseen: DataFrame, text: DataFrame, scratch: Scratch) -> DataFrame:
+    """The patterns of `induced` (pattern, seeds) whose score in the graph of patterns and values is high."""
     others = _other_words(induced, seeds, text)
     sized = induced.withColumn("pair", _pair("pattern")).join(others, "pair").select("pattern", "seeds", (F.col("seeds") + F.col("others")).alias("n"))
     sized = scratch.keep(sized, "sized")
-    edges = unseen.select("pattern", "value").distinct()
+    edges = unseen.join(induced, "pattern", "left_semi").select("pattern", "value").distinct().join(seeds.select("value").distinct(), "value", "left_anti")
+    edges = scratch.keep(edges, "edges")
     scores = sized.select("pattern", F.least(F.lit(1.0), F.col("seeds") / F.col("n")).alias("score"))
     for _ in range(TURNS):
         trust = edges.join(scores, "pattern").groupBy("value").agg((1 - F.product(1 - F.col("score"))).alias("trust"))
         gained = edges.join(trust, "value").groupBy("pattern").agg(F.sum("trust").alias("gained"))
         scores = sized.join(gained, "pattern", "left").select("pattern", F.least(F.lit(1.0), (F.col("seeds") + F.coalesce("gained", F.lit(0.0))) / F.col("n")).alias("score"))
         scores = scratch.keep(scores, "scores")
-    return unseen.join(scores.where(F.col("score") >= LEAST_CONFIDENCE), "pattern").select("row", "span")
+    return scores.where(F.col("score") >= LEAST_CONFIDENCE).select("pattern")
 
 
 def _pair(pattern: str) -> Column:
