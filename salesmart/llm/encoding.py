@@ -52,13 +52,13 @@ class PieceEncoder:
     def _learn(self, pieces: set[str]) -> None:
         """Ids of new pieces, put together from letters and punctuation where that is certain.
 
-        A piece next to other white space or with a special token has no ids of its own and gets None.
+        A piece next to other white space has no ids of its own and gets None.
         """
         known, parts, single, compound = self._pieces, set(), ["\n"], []
         lead = len(self._lead)
         for piece in pieces:
             inner = piece[lead:] if piece[:1] == " " else piece
-            if (lead and inner != (inner.strip() or " ")) or any(name in piece for name in self._special):
+            if lead and inner != (inner.strip() or " "):
                 known[piece] = None
                 continue
             found = _PLAIN.findall(piece)
@@ -91,7 +91,8 @@ class PieceEncoder:
             get, out = self._pieces.__getitem__, []
             for text, pieces in zip(texts, split, strict=True):
                 ids = [*map(get, pieces)]
-                out.append(self._whole([text])[0] if None in ids else b"".join(ids))
+                whole = None in ids or any(name in text for name in self._special)
+                out.append(self._whole([text])[0] if whole else b"".join(ids))
             return out
         finally:
             gc.enable()

@@ -24,6 +24,8 @@ LEAST_SEEDS = 3
 LEAST_CONFIDENCE = 0.5
 TURNS = 3
 ROUNDS = 3
+# One text in so many tells which patterns cannot reach the confidence they need.
+LOOK_AHEAD = 50
 BLOCK_PATTERNS = 200_000
 KINDS = ("email", "ip", "card", "phone", "id")
 
@@ -136,7 +138,17 @@ def _by_context(rows: DataFrame, text: DataFrame, scratch: Scratch) -> DataFrame
 
 
 def _confident(induced: DataFrame, seeds: DataFrame, unseen: DataFrame, text: DataFrame, scratch: Scratch) -> DataFrame:
-    """The patterns of `induced` (pattern, seeds) whose score in the graph of patterns and values is high."""
+    """The patterns of `induced` (pattern, seeds) whose score in the graph of patterns and values is high.
+
+    At best all unseen values behind a pattern are right. Where even that is too little against the other words
+    behind it in a part of the texts, it is too little against those in all texts: such patterns, mostly
+    pairs of very common words, are out before the others are counted in full.
+    """
+    values = unseen.join(induced, "pattern", "left_semi").groupBy("pattern").agg(F.countDistinct("value").alias("unseen"))
+    some = _other_words(induced, seeds, text.where(F.pmod(F.xxhash64("text"), F.lit(LOOK_AHEAD)) == 0))
+    hopeful = induced.join(values, "pattern", "left").withColumn("pair", _pair("pattern")).join(some, "pair", "left")
+    possible = F.col("seeds") + F.coalesce("unseen", F.lit(0)) >= LEAST_CONFIDENCE * (F.col("seeds") + F.coalesce("others", F.lit(0)))
+    induced = scratch.keep(hopeful.where(possible).select("pattern", "seeds"), "hopeful")
     others = _other_words(induced, seeds, text)
     sized = induced.withColumn("pair", _pair("pattern")).join(others, "pair").select("pattern", "seeds", (F.col("seeds") + F.col("others")).alias("n"))
     sized = scratch.keep(sized, "sized")
