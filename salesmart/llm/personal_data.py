@@ -24,7 +24,7 @@ LEAST_SEEDS = 3
 LEAST_CONFIDENCE = 0.5
 TURNS = 3
 ROUNDS = 3
-# One text in so many tells which patterns cannot reach the confidence they need.
+# One text in so many is looked at first, which saves work and changes no result.
 LOOK_AHEAD = 50
 BLOCK_PATTERNS = 200_000
 KINDS = ("email", "ip", "card", "phone", "id")
@@ -140,19 +140,21 @@ def _by_context(rows: DataFrame, text: DataFrame, scratch: Scratch) -> DataFrame
 def _confident(induced: DataFrame, seeds: DataFrame, unseen: DataFrame, text: DataFrame, scratch: Scratch) -> DataFrame:
     """The patterns of `induced` (pattern, seeds) whose score in the graph of patterns and values is high.
 
-    At best all unseen values behind a pattern are right. Where even that is too little against the other words
-    behind it in a part of the texts, it is too little against those in all texts: such patterns, mostly
-    pairs of very common words, are out before the others are counted in full.
+    The graph holds the patterns that would reach that score if all unseen values behind them were right. The
+    others, mostly pairs of very common words, have too many other words behind them. Most of these show it
+    in a part of the texts already, as more texts only add words, and are not counted in full.
     """
     values = unseen.join(induced, "pattern", "left_semi").groupBy("pattern").agg(F.countDistinct("value").alias("unseen"))
-    some = _other_words(induced, seeds, text.where(F.pmod(F.xxhash64("text"), F.lit(LOOK_AHEAD)) == 0))
-    hopeful = induced.join(values, "pattern", "left").withColumn("pair", _pair("pattern")).join(some, "pair", "left")
-    possible = F.col("seeds") + F.coalesce("unseen", F.lit(0)) >= LEAST_CONFIDENCE * (F.col("seeds") + F.coalesce("others", F.lit(0)))
-    induced = scratch.keep(hopeful.where(possible).select("pattern", "seeds"), "hopeful")
-    others = _other_words(induced, seeds, text)
-    sized = induced.withColumn("pair", _pair("pattern")).join(others, "pair").select("pattern", "seeds", (F.col("seeds") + F.col("others")).alias("n"))
-    sized = scratch.keep(sized, "sized")
-    edges = unseen.join(induced, "pattern", "left_semi").select("pattern", "value").distinct().join(seeds.select("value").distinct(), "value", "left_anti")
+    induced = scratch.keep(induced.join(values, "pattern", "left").select("pattern", "seeds", F.coalesce("unseen", F.lit(0)).alias("unseen"), _pair("pattern").alias("pair")), "induced")
+
+    def able(texts: DataFrame) -> DataFrame:
+        """The patterns that can still reach the score, with `others`, the other words behind them in `texts`."""
+        counted = induced.join(_other_words(induced, seeds, texts), "pair", "left").withColumn("others", F.coalesce("others", F.lit(0)))
+        return scratch.keep(counted.where(F.col("seeds") + F.col("unseen") >= LEAST_CONFIDENCE * (F.col("seeds") + F.col("others"))), "able")
+
+    induced = able(text.where(F.pmod(F.xxhash64("text"), F.lit(LOOK_AHEAD)) == 0)).drop("others")
+    sized = able(text).select("pattern", "seeds", (F.col("seeds") + F.col("others")).alias("n"))
+    edges = unseen.join(sized, "pattern", "left_semi").select("pattern", "value").distinct().join(seeds.select("value").distinct(), "value", "left_anti")
     edges = scratch.keep(edges, "edges")
     scores = sized.select("pattern", F.least(F.lit(1.0), F.col("seeds") / F.col("n")).alias("score"))
     for _ in range(TURNS):

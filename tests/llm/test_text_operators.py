@@ -272,7 +272,9 @@ def test_copies_do_not_weaken_a_context(spark):
     assert found == {0: ["AB-123456"], 1: ["XY-998877"], 2: []}
 
 
-def test_found_identifiers_lead_to_further_contexts(spark):
+@pytest.mark.parametrize("look_ahead", [50, 1])
+def test_found_identifiers_lead_to_further_contexts(spark, monkeypatch, look_ahead):
+    monkeypatch.setattr(personal_data, "LOOK_AHEAD", look_ahead)
     long_word = "x" * 500
     texts = [f"please write to user{i}@example.com today" for i in range(8)]
     texts += [f"please write to KEY-{i}00{i} now" for i in range(4)] + [f"my {long_word} KEY-{i}00{i} then" for i in range(4)]
