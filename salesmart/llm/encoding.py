@@ -1,9 +1,10 @@
 """Token ids of whole texts, reusing the ids of word-sized pieces.
 
-A tokenizer never joins characters across the boundary between a letter and a single space, so a
-text's ids are those of its space-separated pieces one after the other. Pieces repeat far more often
-than texts: their ids are kept, and the tokenizer itself only sees pieces that are new to a worker.
-Texts whose spaces touch other white space, or that hold the name of a special token, are encoded as a whole.
+A tokenizer never joins characters across the boundary between a letter and a single space, nor across
+that between a letter and the stop or comma after it, so a text's ids are those of its pieces one after
+the other. Pieces repeat far more often than texts: the ids of those met lately are kept, and the tokenizer
+itself only sees pieces that are new to a worker. Texts whose spaces touch other white space, or that hold
+the name of a special token, are encoded as a whole.
 """
 
 from __future__ import annotations
@@ -20,7 +21,12 @@ from tokenizers import Tokenizer
 # About 50 MB in each worker. Workers outlive their tasks, so all of an executor's workers come to hold as much.
 KEPT_PIECES = 250_000
 # Letters whose lower-case form is one letter: \u0130 becomes an i with a mark that belongs to what follows.
-_PLAIN = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-\u012f\u0131-ɏ]+|[!-&(-/:-@\[-`{-~]+|\n(?!\n)")
+_LETTERS = "A-Za-zÀ-ÖØ-öø-\u012f\u0131-ɏ"
+_PLAIN = re.compile(rf" ?[{_LETTERS}]+|[!-&(-/:-@\[-`{{-~]+|\n(?!\n)")
+_STOP = re.compile(rf"[.,](?<=[{_LETTERS}][.,])(?=[\0 \n])")
+_LINE_END = re.compile(r"\n(?<=[^\s\0]\n)(?=[^\s\0])")
+# Elsewhere lower-casing and composing accents may depend on each other, or on the letters around.
+_BEYOND_LATIN = re.compile("[\u0130\u0250-\U0010ffff]")
 
 
 class PieceEncoder:
@@ -34,10 +40,13 @@ class PieceEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._lead = " " if spaces_matter else ""
+        self._spaces_matter = spaces_matter
         self._mark = "\n" if spaces_matter else " 0 "
         self._mark_id = self._tokenizer.encode(self._mark, add_special_tokens=False).ids[0]
-        self._pieces: dict[str, bytes] = {}
+        # Lower-casing first means fewer pieces, where the tokenizer would do the same.
+        self._any_case = self._whole(["Ab Éß"]) == self._whole(["ab éß"])
+        self._pieces: dict[str, bytes | None] = {}
+        self._older: dict[str, bytes | None] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -49,23 +58,31 @@ class PieceEncoder:
         raw = ids.tobytes()
         return [raw[4 * a : 4 * b] for a, b in zip([0, *[c + 1 for c in cuts]], [*cuts, len(ids)], strict=True)]
 
+    def _split(self, text: str) -> list[str]:
+        """Pieces of a text; each holds the space before it where spaces matter."""
+        if self._any_case and not _BEYOND_LATIN.search(text):
+            text = text.lower()
+        if not self._spaces_matter:
+            return _STOP.sub(r" \g<0>", text).replace("\n", " ").split(" ")
+        if "\0" in text:
+            return [""]  # encoded as a whole
+        return _LINE_END.sub("\0\n\0", _STOP.sub("\0\\g<0>", text.replace(" ", "\0 "))).split("\0")
+
     def _learn(self, pieces: set[str]) -> None:
         """Ids of new pieces, put together from letters and punctuation where that is certain.
 
         A piece next to other white space has no ids of its own and gets None.
         """
-        known, parts, single, compound = self._pieces, set(), ["\n"], []
-        lead = len(self._lead)
-        for piece in pieces:
-            inner = piece[lead:] if piece[:1] == " " else piece
-            if lead and inner != (inner.strip() or " "):
+        known, single, compound = self._pieces, ["\n"], []
+        parts = {piece for piece in pieces if piece.lstrip(" ").isalpha()}
+        for piece in pieces - parts:
+            inner = piece.removeprefix(" ")
+            if self._spaces_matter and piece != "\n" and inner != (inner.strip() or " "):
                 known[piece] = None
                 continue
             found = _PLAIN.findall(piece)
-            if not found or len("".join(found)) != len(piece):
+            if len(found) < 2 or len("".join(found)) != len(piece):
                 single.append(piece)
-            elif len(found) == 1:
-                parts.add(piece)
             else:
                 parts.update(found)
                 compound.append((piece, found))
@@ -79,15 +96,16 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
-        if len(self._pieces) > KEPT_PIECES:
-            self._pieces.clear()
+        if len(self._pieces) > KEPT_PIECES // 2:
+            self._pieces, self._older = {}, self._pieces
         gc.disable()  # the many small objects below hold no cycles
         try:
-            lead = self._lead
-            split = [[p[0], *[lead + x for x in p[1:]]] if lead else p for p in (t.split(" ") for t in texts)]
+            split = [*map(self._split, texts)]
             new = set().union(*split) - self._pieces.keys()
-            if new:
-                self._learn(new)
+            again = new & self._older.keys()
+            self._pieces.update((piece, self._older[piece]) for piece in again)
+            if len(new) > len(again):
+                self._learn(new - again)
             get, out = self._pieces.__getitem__, []
             for text, pieces in zip(texts, split, strict=True):
                 ids = [*map(get, pieces)]

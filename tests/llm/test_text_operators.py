@@ -14,8 +14,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from salesmart.llm import chat, decontamination, exact_duplicates, near_duplicates, packing, personal_data, repeated_passages, token_store, web_archive
-from salesmart.llm.encoding import PieceEncoder
+from salesmart.llm import chat, decontamination, encoding, exact_duplicates, near_duplicates, packing, personal_data, repeated_passages, token_store, web_archive
 from salesmart.llm.language_id import LanguageModel
 from salesmart.llm.scratch import Scratch
 
@@ -48,13 +47,15 @@ def tokens(name, text):
 
 
 @pytest.mark.parametrize(("name", "spaces_matter"), [("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)])
-def test_ids_are_those_of_the_tokenizer(name, spaces_matter):
+def test_ids_are_those_of_the_tokenizer(name, spaces_matter, monkeypatch):
+    monkeypatch.setattr(encoding, "KEPT_PIECES", 400)  # pieces are forgotten and met again
     random.seed(9)
-    parts = ["İ", "i\u0307", "\u0301", "e\u0301", "YENİ.", "word", "Word", "'s", "'", "don't", ".", "!?", "12", "7", "<|endoftext|>", "<|startoftext|>", "<|", "\n", "\n\n", "\t", "\r\n", "\u00a0", "汉", "😀", "ß", "ǅ", "\u0000"]
+    parts = ["İ", "i\u0307", "\u0301", "e\u0301", "YENİ.", "word", "Word", "'s", "'", "don't", ".", "!?", "12", "7", "<|endoftext|>", "<|startoftext|>", "<|", "\n", "\n\n", "\t", "\r\n", "\u00a0", "汉", "😀", "ß", "ǅ", "\u0000", "Σ", "H\u0331", ",", ".\n", "K", "É"]
     texts = ["".join(random.choice(parts) + random.choice(["", " ", " ", "  "]) for _ in range(random.randint(0, 12))) for _ in range(6000)]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
     expected = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
-    found = PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name), spaces_matter).encode(texts)
+    encoder = encoding.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name), spaces_matter)
+    found = [ids for low in range(0, len(texts), 100) for ids in encoder.encode(texts[low : low + 100])]
     wrong = [(t, np.frombuffer(f, np.uint32).tolist(), e) for t, f, e in zip(texts, found, expected, strict=True) if np.frombuffer(f, np.uint32).tolist() != e]
     assert not wrong, (len(wrong), min(wrong, key=lambda w: len(w[0])))
 
