@@ -15,7 +15,6 @@ import os
 import re
 from array import array
 
-import numpy as np
 from tokenizers import Tokenizer
 
 # About 50 MB in each worker. Workers outlive their tasks, so all of an executor's workers come to hold as much.
@@ -41,8 +40,9 @@ class PieceEncoder:
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._spaces_matter = spaces_matter
-        self._mark = "\n" if spaces_matter else " 0 "
-        self._mark_id = self._tokenizer.encode(self._mark, add_special_tokens=False).ids[0]
+        self._tokenize = self._tokenizer.model.tokenize
+        cut = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        self._spelling = {code: "".join(part for part, _ in cut(chr(code))) or " " for code in range(32, 0x250)}
         # Lower-casing first means fewer pieces, where the tokenizer would do the same.
         self._any_case = self._whole(["Ab Éß"]) == self._whole(["ab éß"])
         self._pieces: dict[str, bytes | None] = {}
@@ -51,12 +51,11 @@ class PieceEncoder:
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _joined(self, pieces: list[str]) -> list[bytes]:
-        """Ids of pieces without the mark, from one text in which the mark stands between them."""
-        ids = np.array(self._tokenizer.encode_batch_fast([self._mark.join(pieces)], add_special_tokens=False)[0].ids, np.uint32)
-        cuts = np.flatnonzero(ids == self._mark_id).tolist()
-        raw = ids.tobytes()
-        return [raw[4 * a : 4 * b] for a, b in zip([0, *[c + 1 for c in cuts]], [*cuts, len(ids)], strict=True)]
+    def _uncut(self, pieces: list[str]) -> list[bytes]:
+        """Ids of pieces that the tokenizer would not cut before its model sees them, straight from that model."""
+        text = "\0".join(pieces)
+        spelled = (text.lower() if self._any_case else text).translate(self._spelling)
+        return [array("I", [token.id for token in self._tokenize(piece)]).tobytes() for piece in spelled.split("\0")]
 
     def _split(self, text: str) -> list[str]:
         """Pieces of a text; each holds the space before it where spaces matter."""
@@ -74,7 +73,7 @@ class PieceEncoder:
         A piece next to other white space has no ids of its own and gets None.
         """
         known, single, compound = self._pieces, ["\n"], []
-        parts = {piece for piece in pieces if piece.lstrip(" ").isalpha()}
+        parts = {piece for piece in pieces if piece.lstrip(" ").isalpha() and (piece.isascii() or not _BEYOND_LATIN.search(piece))}
         for piece in pieces - parts:
             inner = piece.removeprefix(" ")
             if self._spaces_matter and piece != "\n" and inner != (inner.strip() or " "):
@@ -89,7 +88,7 @@ class PieceEncoder:
         parts.discard("\n")
         plain = list(parts - known.keys())
         if plain:
-            known.update(zip(plain, self._joined(plain), strict=True))
+            known.update(zip(plain, self._uncut(plain), strict=True))
         known.update(zip(single, self._whole(single), strict=True))
         for piece, found in compound:
             known[piece] = b"".join([known[x] for x in found])

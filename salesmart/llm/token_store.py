@@ -47,8 +47,9 @@ def pack_segment(ids: np.ndarray) -> bytes:
     bodies: list[bytes] = [b""] * n_blocks
     for width in np.unique(widths).tolist():
         chosen = np.flatnonzero(widths == width)
-        bits = (rest[chosen][:, :, None] >> np.arange(width, dtype=np.uint32)) & np.uint32(1)
-        packed = np.packbits(bits.astype(np.uint8).reshape(len(chosen), -1), axis=1, bitorder="little")
+        word = "<u2" if width <= 16 else "<u4"
+        bits = np.unpackbits(rest[chosen].astype(word).view(np.uint8), axis=1, bitorder="little").reshape(len(chosen), BLOCK_IDS, -1)
+        packed = np.packbits(bits[:, :, :width].reshape(len(chosen), -1), axis=1, bitorder="little")
         high = rest[chosen] >> np.uint32(width)
         for i, block in enumerate(chosen.tolist()):
             at = np.flatnonzero(high[i])
@@ -79,9 +80,10 @@ def unpack_segment(payload: bytes, first: int = 0, end: int | None = None) -> np
         if width:
             packed = np.stack([np.frombuffer(payload, np.uint8, BLOCK_IDS * width // 8, at) for _, at in found])
             bits = np.unpackbits(packed, axis=1, bitorder="little").reshape(len(found), BLOCK_IDS, width)
-            whole = np.zeros((len(found), BLOCK_IDS, 32), np.uint8)
+            word, size = ("<u2", 16) if width <= 16 else ("<u4", 32)
+            whole = np.zeros((len(found), BLOCK_IDS, size), np.uint8)
             whole[:, :, :width] = bits
-            out[[i for i, _ in found]] += np.packbits(whole, axis=2, bitorder="little").view("<u4")[:, :, 0]
+            out[[i for i, _ in found]] += np.packbits(whole.reshape(len(found), -1), axis=1, bitorder="little").view(word)
     for i, at, value in patches:
         out[i][at] += value
     return out.reshape(-1)[first - low * BLOCK_IDS : end - low * BLOCK_IDS]
