@@ -164,9 +164,9 @@ def test_segments_round_trip(n, high):
     assert (token_store.unpack_segment(payload, n // 3, n // 2) == ids[n // 3 : n // 2]).all()
 
 
-@pytest.mark.parametrize("group_runs", [5000, 2])
-def test_repeated_passages_match_a_count_of_all_strings(docs, rows, monkeypatch, group_runs):
-    monkeypatch.setattr(repeated_passages, "GROUP_RUNS", group_runs)
+@pytest.mark.parametrize("sort_runs", [5000, 2, 1])
+def test_repeated_passages_match_a_count_of_all_strings(docs, rows, monkeypatch, sort_runs):
+    monkeypatch.setattr(repeated_passages, "SORT_RUNS", sort_runs)
     texts = [(r[1] or "").encode() for r in rows]
     count = collections.Counter(t[i : i + 200] for t in texts for i in range(len(t) - 199))
     expected = []
@@ -180,6 +180,21 @@ def test_repeated_passages_match_a_count_of_all_strings(docs, rows, monkeypatch,
     assert sorted((str(r.doc_id), r.n_bytes, bytes(r.kept)) for r in found) == sorted(expected)
 
 
+@pytest.mark.parametrize("letters", [1, 2, 200])
+def test_suffixes_with_shared_prefixes_are_sorted_in_full(letters):
+    rng = np.random.default_rng(letters)
+    passage = rng.integers(0, letters, 400)
+    parts = [np.concatenate([passage[: rng.integers(100, 400)], rng.integers(0, letters, 90)]) for _ in range(12)]
+    data = np.concatenate(parts).astype(np.uint8)
+    starts = rng.permutation(len(data) - 199)
+    found, group = repeated_passages.shared_prefixes(data, starts)
+    strings = [data[i : i + 200].tobytes() for i in starts.tolist()]
+    count = collections.Counter(strings)
+    own = [strings[i] for i in found.tolist()]
+    assert own == sorted(s for s in strings if count[s] > 1)
+    assert [a == b for a, b in zip(own, own[1:], strict=False)] == (group[1:] == group[:-1]).tolist()
+
+
 def test_web_archives_round_trip(spark):
     line = "\r\n\r\nWARC/1.1\r\n"
     html = [None, "", "x" * 99, "x" * 100, "x" * 100, line * 5 + "é" * 50, "WARC/1.1\r\n" + "a" * 200 + "\r\n", "é\r\n\r\nWARC/1.1\r" * 40, "b" * 150 + "\r\n\r\n"]
