@@ -23,10 +23,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.llm.scratch import Scratch
 from salesmart.llm.workers import map_batches
 
 CHUNK_CHARACTERS = 1 << 20
 LEAST_BYTES = 100
+SALTS = 32
 _VERSION = "WARC/1.1\r\n"
 _BLANK = "\r\n\r\n"
 _RECORD = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
@@ -50,14 +52,29 @@ def _line(name: str, value: Column) -> Column:
     return F.coalesce(F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit("\r\n")), F.lit(""))
 
 
+def _page_key() -> Column:
+    return F.coalesce(F.col("page_id").cast("string"), F.lit(""))
+
+
+def _revisits(digests: DataFrame, scratch: Scratch) -> DataFrame:
+    """(page, digest, refers_to) for the pages of `digests` (page_id, digest) that repeat another's payload.
+
+    Payloads take no part. A digest that very many pages share is spread over SALTS tasks.
+    """
+    digests = scratch.keep(digests.distinct(), "digests")
+    first = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("pages")).where("pages > 1 and refers_to is not null")
+    salted = first.select("digest", "refers_to", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    copies = digests.withColumn("salt", F.pmod(F.hash("page_id"), F.lit(SALTS))).join(salted, ["digest", "salt"])
+    return copies.where(~F.col("page_id").eqNullSafe(F.col("refers_to"))).select(_page_key().alias("page"), "digest", "refers_to")
+
+
 def write_archives(pages: DataFrame, path: str, written_at: dt.datetime, chunk_characters: int = CHUNK_CHARACTERS) -> None:
     """Write one WARC record (or one set of segments) for each row of `pages` (page_id, url, html)."""
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.regexp_replace("url", r"\s", "%20").alias("url"), F.coalesce("html", F.lit("")).alias("payload"))
     rows = rows.withColumns({"size": F.octet_length("payload").cast("long"), "digest": F.sha2("payload", 256)})
-    first = rows.where(F.col("size") >= LEAST_BYTES).groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("copies")).where("copies > 1")
-    rows = rows.join(first.select("digest", "first_id"), "digest", "left")
-    revisit = F.coalesce(~F.col("page_id").eqNullSafe(F.col("first_id")) & F.col("first_id").isNotNull(), F.lit(False))
-    rows = rows.withColumns({"refers_to": F.when(revisit, F.col("first_id")), "record": F.expr("uuid()")})
+    revisits = _revisits(rows.where(F.col("size") >= LEAST_BYTES).select("page_id", "digest"), Scratch(pages.sparkSession, "web-archive"))
+    # A null page_id has the digest alone to find its revisit by; the others are spread by page.
+    rows = rows.withColumn("page", _page_key()).join(revisits, ["page", "digest"], "left").withColumn("record", F.expr("uuid()"))
     chunks = F.when(F.col("refers_to").isNotNull(), F.array(F.lit(""))).otherwise(_chunks(F.col("payload"), chunk_characters))
     table = rows.withColumn("chunks", chunks).withColumn("n_chunks", F.size("chunks")).select("*", F.posexplode("chunks").alias("number", "chunk"))
     later, segmented = F.col("number") > 0, F.col("n_chunks") > 1

@@ -207,6 +207,20 @@ def test_web_archives_round_trip(spark):
         assert found[page] == (len(data), hashlib.sha256(data).hexdigest(), *(("revisit", 3) if page == 4 else ("response", None)))
 
 
+def test_repeated_payloads_refer_to_the_smallest_page(spark):
+    text = {k: k * 150 for k in "abc"}
+    rows = [(i, text["a"]) for i in range(9, 60)] + [(9, text["a"]), (9, text["b"]), (7, text["b"]), (None, text["b"]), (None, text["b"]), (None, text["c"]), (None, text["c"]), (3, "short"), (4, "short")]
+    path = Scratch(spark, "archive-test").path("warc")
+    pages = spark.createDataFrame([(i, None, t) for i, t in rows], "page_id long, url string, html string")
+    web_archive.write_archives(pages, path, dt.datetime(2024, 1, 1))
+    least = {t: min((i for i, u in rows if u == t and i is not None), default=None) for _, t in rows}
+    expected = [(i, hashlib.sha256(t.encode()).hexdigest(), None if len(t) < 100 or i == least[t] else least[t]) for i, t in rows]
+    found = [(r.page_id, r.payload_digest, r.refers_to) for r in web_archive.read_archives(spark, path).collect()]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+    web_archive.write_archives(pages.limit(0), f"{path}-empty", dt.datetime(2024, 1, 1))
+    assert web_archive.read_archives(spark, f"{path}-empty").isEmpty()
+
+
 def test_languages_are_told_apart(spark):
     random.seed(4)
     words = {"aa": ["lorem", "dolor", "amet", "sitio"], "bb": ["über", "schön", "wagen", "krüge"]}
