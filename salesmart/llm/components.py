@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.scratch import Scratch
 
+HUBS = 1000
+
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """(node, component) for every node of `links` (a, b); the component is its smallest node.
@@ -20,11 +22,10 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     mark = _fingerprint(edges)
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = _ordered(both.join(least, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b")))
-        lower = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(lower, "a")
-        small = small.select(F.col("b").alias("a"), F.col("m").alias("b")).union(lower.select("a", F.col("m").alias("b")))
+        near = _with_least(both, mark[0]).where(F.col("b") > F.col("a"))
+        large = _ordered(near.select(F.col("b").alias("a"), F.least("a", "m").alias("b")))
+        small = _with_least(large, mark[0]).select(F.col("b").alias("a"), F.col("m").alias("b"))
+        small = small.union(large.groupBy("a").agg(F.min("b").alias("b")))
         following = scratch.keep(_ordered(small), "links")
         scratch.drop(edges)
         edges, before, mark = following, mark, _fingerprint(following)
@@ -35,6 +36,18 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
+def _with_least(links: DataFrame, total: int) -> DataFrame:
+    """`links` (a, b) with `m`, the smallest b of each a; `total` is half their number or more.
+
+    Nodes with more than one in HUBS of `total` links number at most twice HUBS. They are broadcast, so that
+    their links stay where they are; only those of the other nodes meet by node.
+    """
+    least = links.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n"))
+    hubs = F.broadcast(least.where(F.col("n") > total / HUBS).select("a", "m"))
+    others = least.where(F.col("n") <= total / HUBS).select("a", "m")
+    return links.join(hubs, "a").union(links.join(hubs, "a", "left_anti").join(others, "a"))
+
+
 def _ordered(links: DataFrame) -> DataFrame:
     """Each link once, from its larger to its smaller node."""
     return links.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
