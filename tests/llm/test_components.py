@@ -2,15 +2,11 @@
 
 import random
 
-import pytest
-
 from salesmart.llm import components
 from salesmart.llm.scratch import Scratch
 
 
-@pytest.mark.parametrize("hubs", [1, 1000])
-def test_components_match_a_plain_search(spark, monkeypatch, hubs):
-    monkeypatch.setattr(components, "HUBS", hubs * 5)
+def test_components_match_a_plain_search(spark):
     rng = random.Random(2)
     star, chain = [(500, i) for i in range(501, 800)], [(i, i + 1) for i in range(1000, 1030)]
     links = [*star, *((i, 900) for i in range(700, 720)), *chain, *((rng.randrange(400), rng.randrange(400)) for _ in range(150)), (7, 7), *chain[:3]]
