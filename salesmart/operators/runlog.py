@@ -7,6 +7,7 @@ The log grows by one row per run, so windows that number all of its rows stay sm
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -92,6 +93,15 @@ def quality_row(counters: DataFrame, log: DataFrame, run_timestamp: dt.datetime
     )
 
 
+def quality_rows(runs: Sequence[tuple[dict, dt.datetime]], log: DataFrame) -> DataFrame:
+    """The lines that several runs append, in order, from their counters and times."""
+    last = log.agg(F.max("log_line")).first()[0] or 0
+    lines = [(i, *[int(counters[c]) for c in QUALITY_COUNTERS], f"{at:%Y-%m-%d %H:%M:%S.%f}") for i, (counters, at) in enumerate(runs, last + 1)]
+    schema = ", ".join(f"{c} bigint" for c in ("log_line", *QUALITY_COUNTERS))
+    frame = log.sparkSession.createDataFrame(lines, f"{schema}, run_timestamp string")
+    return frame.withColumn("run_timestamp", F.col("run_timestamp").cast("timestamp_ntz"))
+
+
 def quality_log_append(log: DataFrame, counters: DataFrame, run_timestamp: dt.datetime | str) -> DataFrame:
     """The log after appending one run's counters; earlier lines unchanged."""
     fields = QUALITY_LOG_SCHEMA.fieldNames()

@@ -8,6 +8,7 @@ map-side, so only a few rows per day and label cross the network, and empty inpu
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,22 +35,22 @@ def revenue_by_category(facts: DataFrame) -> DataFrame:
     return facts.groupBy("product_category").agg(F.sum("total_amount").alias("revenue"))
 
 
-def build_summary(facts: DataFrame, as_of: dt.date | str, run_timestamp: dt.datetime | str) -> DataFrame:
-    """Long summary rows (summary_date, metric, dimension, value, run_timestamp).
+def build_summary(facts: DataFrame, as_of: dt.date | str, run_timestamp: dt.datetime | str, by: Sequence[str] = ()) -> DataFrame:
+    """Long summary rows (summary_date, metric, dimension, value, run_timestamp), for each value of `by` if given.
 
     Daily revenue is dated by the day of sale with dimension 'all'; the three per-label metrics
     carry `as_of`. Labels are grouped exactly as stored.
     """
     grouped = (
-        facts.select(F.to_date("sale_date").alias("_day"), "product_category", "gender", "total_amount", "quantity")
-        .groupingSets([["_day"], ["product_category"], ["gender"]], "_day", "product_category", "gender")
+        facts.select(*by, F.to_date("sale_date").alias("_day"), "product_category", "gender", "total_amount", "quantity")
+        .groupingSets([[*by, c] for c in ("_day", "product_category", "gender")], *by, "_day", "product_category", "gender")
         .agg(
             F.grouping_id().alias("_set"),
             F.sum("total_amount").alias("_revenue"),
             F.sum("quantity").alias("_units"),
         )
     )
-    # grouping_id bits: _day, product_category, gender (1 = rolled up).
+    # The last grouping_id bits: _day, product_category, gender (1 = rolled up).
     by_day, by_category, by_gender = 3, 5, 6
     as_of_col = date_literal(as_of)
 
@@ -74,7 +75,7 @@ def build_summary(facts: DataFrame, as_of: dt.date | str, run_timestamp: dt.date
         F.col("_set") == by_gender,
         F.array(row(as_of_col, SUMMARY_METRICS[2], F.col("gender"), F.col("_revenue"))),
     )
-    return grouped.select(F.inline(rows)).withColumn("run_timestamp", timestamp_literal(run_timestamp))
+    return grouped.select(*by, F.inline(rows)).withColumn("run_timestamp", timestamp_literal(run_timestamp))
 
 
 def refresh_summary(previous: DataFrame, inserted: DataFrame, as_of: dt.date | str,
@@ -101,6 +102,39 @@ def refresh_summary(previous: DataFrame, inserted: DataFrame, as_of: dt.date | s
     )
 
 
+def summaries_by_run(before: DataFrame, batches: DataFrame, inserted: DataFrame, runs: DataFrame) -> DataFrame:
+    """What each of several runs in a row publishes: its batch summary and the cumulative one after it, by `scope`.
+
+    `before` holds the facts stored before the first run; `batches` and `inserted` the rows selected and
+    stored by the runs, with their `run_number`. `runs` has one row for each run that publishes: run_number,
+    run_id and run_timestamp, the day of which dates the label metrics.
+
+    A figure changes only in runs that insert rows for it, and is carried on to the runs up to its next change.
+    """
+    nominal = dt.datetime(1970, 1, 1)
+    daily = F.col("metric") == SUMMARY_METRICS[0]
+    day = F.when(daily, F.col("summary_date")).alias("day")
+    first = build_summary(before, nominal, nominal).select(F.lit(0).alias("run_number"), day, "metric", "dimension", "value")
+    added = build_summary(inserted, nominal, nominal, by=("run_number",)).select("run_number", day, "metric", "dimension", "value")
+    in_order = Window.partitionBy("metric", "dimension", "day").orderBy("run_number")
+    last = F.broadcast(runs.agg(F.max("run_number").alias("last_run")))
+    carried = first.unionByName(added).select(
+        "run_number",
+        F.lead("run_number").over(in_order).alias("next_change"),
+        "day",
+        "metric",
+        "dimension",
+        F.sum("value").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("value"),
+    )
+    until = F.coalesce(F.col("next_change") - 1, F.col("last_run"))
+    steps = F.when(until >= F.col("run_number"), F.sequence("run_number", until))
+    cumulative = carried.join(last).select(F.explode(steps).alias("run_number"), "day", "metric", "dimension", "value", F.lit("cumulative").alias("scope"))
+    batch = build_summary(batches, nominal, nominal, by=("run_number",)).select("run_number", day, "metric", "dimension", "value", F.lit("batch").alias("scope"))
+    published = cumulative.unionByName(batch).join(F.broadcast(runs), "run_number")
+    dated = F.coalesce("day", F.to_date("run_timestamp")).alias("summary_date")
+    return published.select(dated, "metric", "dimension", "value", "run_timestamp", "run_id", "scope")
+
+
 def summary_export_rows(summary: DataFrame) -> DataFrame:
     """Summary rows in file order with export_rank from 1 and run_timestamp as text.
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +29,9 @@ from salesmart.operators.checkpoint import after_mark, read_mark
 from salesmart.operators.cleaning import clean_rows, dropped_total, rejected_rows, stage_counts, tagged_groups
 from salesmart.functions import midnight_of
 from salesmart.operators.keys import earliest_per_key
-from salesmart.operators.runlog import quality_row
-from salesmart.operators.summary import build_summary, refresh_summary, summary_export_rows
+from salesmart.operators.runlog import quality_row, quality_rows
+from salesmart.operators.summary import build_summary, refresh_summary, summaries_by_run, summary_export_rows
+from salesmart.sources.facts import Version
 from salesmart.sources.raw import DeliveryMissingError, EmptyDeliveryError, require_columns
 from salesmart.sources.store import SalesStore
 
@@ -91,6 +92,8 @@ class RunResult:
     # The state that the run started from: the fact table's version and the date mark.
     version_before: int = 0
     mark_before: dt.date | None = None
+    # A version that holds the facts of all runs loaded together with this one; 0 where it was loaded alone.
+    version_after: int = 0
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         row = (
@@ -261,26 +264,83 @@ def replay_deliveries(
     first_run: dt.datetime,
     run_interval: dt.timedelta = dt.timedelta(hours=1),
     rules: Rules = DEFAULT_RULES,
-    summary_mode: str = "refresh",
     mark=_FROM_STORE,
 ) -> list[RunResult]:
-    """Run the load once per delivered file, in delivery order, carrying state between runs.
+    """Load each delivered file in a run of its own, in delivery order, carrying state between runs.
 
-    Each run is a full load of that file's rows alone, so cleaning, copies and counters are per
-    file, and each run's checkpoint is written after its other writes. A file without clean
-    rows stops the replay with NoCleanRowsError. The summary is refreshed from the previous
-    run's summary wherever the store shows it current (see `summary_is_current`). `mark` overrides
-    the stored checkpoint for the first run.
+    The store ends up as after one `run_incremental_load` per file: cleaning, copies and counters are per
+    file, and every run leaves its own facts, quarantine, history, quality line and checkpoint entry. A
+    file without clean rows stops the replay with NoCleanRowsError once the files before it are loaded.
+    `mark` overrides the stored checkpoint for the first run.
+
+    All files are loaded together, since few figures pass from run to run. A run's mark is the latest clean
+    sale date of the files before it, and an id belongs to the first run that selects it. Facts become
+    visible together and checkpoint entries come last, so that a replay can be repeated after a failure.
     """
-    results: list[RunResult] = []
-    with store.split_delivery(raw) as file_rows:
-        for i, name in enumerate(delivery_order(raw)):
-            run_ts = first_run + i * run_interval
-            opts = LoadOptions(
-                run_timestamp=run_ts, rules=rules, run_id=f"{run_ts:%Y%m%dT%H%M%S}-{i:05d}", summary_mode=summary_mode, source_file=name
-            )
-            results.append(run_incremental_load(spark, file_rows(name), store, opts, mark=results[-1].latest_date if results else mark))
-    return results
+    check_delivery(raw, rows=False)
+    base = store.facts.version(spark)
+    if mark is _FROM_STORE:
+        mark = read_mark(store.read_checkpoints(spark))
+    tagged = tagged_groups(raw, rules, within=("source_file",)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        latest = F.max(F.when(F.col("drop_reason").isNull(), F.col("sale_date"))).alias("latest_sale")
+        # One row for each file.
+        figures = tagged.groupBy("source_file").agg(*stage_counts(), F.min("arrival_seq").alias("first"), latest).select("*", dropped_total())
+        runs: list[RunResult] = []
+        unclean = False
+        for i, row in enumerate(sorted(figures.collect(), key=lambda r: r["first"])):
+            unclean = row["rows_output_clean"] == 0
+            if unclean:
+                break
+            at, counters = first_run + i * run_interval, {c: int(row[c]) for c in QUALITY_COUNTERS}
+            day = row["latest_sale"].date()
+            after = day if mark is None else max(mark, day)
+            runs.append(RunResult(0, 0, after, 0, counters, at, f"{at:%Y%m%dT%H%M%S}-{i:05d}", row["source_file"], base.number, mark))
+            mark = after
+        if runs:
+            runs = _load_together(spark, raw, tagged, store, base, runs)
+        if unclean:
+            raise NoCleanRowsError("Every delivered row was rejected")
+        return runs
+    finally:
+        tagged.unpersist()
+
+
+def _load_together(spark: SparkSession, raw: DataFrame, tagged: DataFrame, store: SalesStore, base: Version, runs: list[RunResult]) -> list[RunResult]:
+    """Do the writes of `runs`, whose marks and counters are known, and return them with the rows they loaded."""
+    known = [(r.source_file, i, r.run_id, f"{r.run_timestamp:%Y-%m-%d %H:%M:%S.%f}", r.mark_before) for i, r in enumerate(runs, 1)]
+    numbered = spark.createDataFrame(known, "source_file string, run_number int, run_id string, run_timestamp string, mark date")
+    numbered = numbered.withColumn("run_timestamp", F.col("run_timestamp").cast("timestamp_ntz"))
+    of_file = F.broadcast(numbered.select("source_file", "run_number", "run_id", "mark"))
+    rejected = rejected_rows(raw, tagged).join(F.broadcast(numbered.select("source_file", "run_id")), "source_file")
+    store.write_quarantine(rejected)
+
+    newer = F.col("mark").isNull() | (F.col("sale_date") > F.col("mark").cast("timestamp_ntz"))
+    batch = clean_rows(tagged.join(of_file, "source_file").where(newer), keep=("source_file", "run_number", "run_id"))
+    batch = batch.withColumnRenamed("source_file", "loaded_from").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        records = {r["run_number"]: r["count"] for r in batch.groupBy("run_number").count().collect()}
+        firsts = earliest_per_key(batch.withColumn("_place", F.struct("run_number", "arrival_seq")), order="_place")
+        stored = store.append_facts(store.facts.unstored(firsts, base), base, run_ids=[r.run_id for r in runs])
+        after = store.facts.version(spark).number
+        inserted = {r["run_id"]: r["count"] for r in stored.groupBy("run_id").count().collect()}
+        done = [
+            replace(r, records_in_batch=n, rows_inserted=inserted.get(r.run_id, 0), rows_skipped_late=r.counters["rows_output_clean"] - n, version_after=after)
+            for r, n in ((r, records.get(i, 0)) for i, r in enumerate(runs, 1))
+        ]
+        publishing = [r for r in done if r.records_in_batch]
+        if publishing:
+            cumulative = write_summary(spark, store, None, LoadOptions(run_timestamp=publishing[-1].run_timestamp))
+            own = stored.join(F.broadcast(numbered.select("run_id", "run_number")), "run_id")
+            published = numbered.where(F.col("run_number").isin([*records])).select("run_number", "run_id", "run_timestamp")
+            store.append_summary_history(summaries_by_run(store.read_facts(spark, base), batch, own, published))
+            store.export_summary_csv(summary_export_rows(cumulative).coalesce(1).sortWithinPartitions("export_rank").drop("export_rank"))
+    finally:
+        batch.unpersist()
+    store.append_quality_row(spark, quality_rows([(r.counters, r.run_timestamp) for r in done], store.read_quality_log(spark)))
+    if publishing:
+        store.append_checkpoints(spark, [(r.run_timestamp, r.latest_date, r.run_id) for r in publishing])
+    return done
 
 
 def facts_with_origin(spark: SparkSession, store: SalesStore) -> DataFrame:

@@ -81,7 +81,8 @@ def withdraw_delivery(
     """
     at = next(i for i, run in enumerate(runs) if run.source_file == name)
     first = runs[at]
-    store.facts.restore(spark, store.facts.version(spark, first.version_before))
+    before, together = (store.facts.version(spark, n) for n in (first.version_before, first.version_after or first.version_before))
+    store.facts.restore(spark, before, together, [r.run_id for r in runs[:at]])
     later = raw.join(spark.createDataFrame([(r.source_file,) for r in runs[at + 1 :]], "source_file string"), "source_file", "left_semi")
     again = replay_deliveries(spark, later, store, options.run_timestamp, rules=options.rules, mark=first.mark_before) if at + 1 < len(runs) else []
     mark = again[-1].latest_date if again else first.mark_before

@@ -97,6 +97,8 @@ class FactTable:
             if not found:
                 return Version(0, self.buckets)
             number = int(found[-1].rpartition("/")[2].removesuffix(".json"))
+        if number == 0:
+            return Version(0, self.buckets)
         content = json.loads(files.read_text(spark, self._version_file(number)))
         commits = tuple(Commit(c["id"], c["run_id"], tuple(c["months"]), c["whole"]) for c in content["commits"])
         return Version(number, content["buckets"], commits, tuple(content["ids"]))
@@ -173,33 +175,57 @@ class FactTable:
         parts = [p.rsplit("=", 2) for p in files.matching(rows.sparkSession, f"{folder}/year=*/month=*")]
         return Commit(name, run_id, tuple(sorted(f"{int(year.partition('/')[0]):04}-{int(month):02}" for _, year, month in parts)))
 
-    def _write_ids(self, spark: SparkSession, commit: Commit, buckets: int) -> None:
-        ids = self.read(spark, Version(0, buckets, (commit,))).select("transaction_id", F.lit(commit.id).alias("commit"))
+    def write_runs(self, rows: DataFrame, run_ids: Iterable[str]) -> tuple[Commit, ...]:
+        """Write the rows of several runs at once, each run's (by `run_id`) to a folder of its own."""
+        spark, name = rows.sparkSession, uuid.uuid4().hex
+        runs = {f"{name}-{hashlib.sha1(r.encode()).hexdigest()}": r for r in run_ids}
+        named = rows.select(*FACT_COLUMNS, *ORIGIN.fieldNames(), F.concat(F.lit(f"{name}-"), F.sha1("run_id")).alias("commit"))
+        draft = f"{self.path}_drafts/{name}"
+        rebalanced(named, "commit", "year", "month").write.partitionBy("commit", "year", "month").parquet(draft)
+        months: dict[str, list[str]] = {}
+        for part in files.matching(spark, f"{draft}/commit=*/year=*/month=*"):
+            _, commit, year, month = (level.partition("=")[2] for level in part.rsplit("/", 3))
+            months.setdefault(commit, []).append(f"{int(year):04}-{int(month):02}")
+        for commit in months:
+            files.move(spark, f"{draft}/commit={commit}", f"{self.path}/commit={commit}")
+        files.delete(spark, draft)
+        return tuple(Commit(c, runs[c], tuple(sorted(months[c]))) for c in sorted(months, key=runs.get))
+
+    def _write_ids(self, spark: SparkSession, commits: tuple[Commit, ...], name: str, buckets: int) -> None:
+        ids = self.read(spark, Version(0, buckets, commits)).select("transaction_id", F.lit(name).alias("commit"))
         ids.repartition(buckets, "transaction_id").write.insertInto(self._id_table(spark, buckets))
 
-    def append(self, rows: DataFrame, base: Version | None = None, run_id: str | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, base: Version | None = None, run_id: str | None = None, run_ids: Iterable[str] = ()) -> DataFrame:
         """Store rows with new ids and return them as stored, with their origin.
 
         `rows` must hold no id twice and none that `base` holds, the version they were compared with (the
-        latest one if not given). Rows whose ids another job has stored since are left out.
+        latest one if not given). Rows whose ids another job has stored since are left out. The rows are
+        those of one run, `run_id`, or of all `run_ids`, as their own `run_id` says.
         """
         spark = rows.sparkSession
+        run_ids = list(run_ids)
+
+        def write(rows: DataFrame) -> tuple[Commit, ...]:
+            written = self.write_runs(rows, run_ids) if run_ids else (self.write_commit(rows, run_id),)
+            return tuple(c for c in written if c.months)
+
         base = base or self.version(spark)
-        commit = self.write_commit(rows, run_id)
-        while commit.months:
-            own = self.read(spark, Version(0, base.buckets, (commit,)), origin=True)
+        commits = write(rows)
+        while commits:
+            own = self.read(spark, Version(0, base.buckets, commits), origin=True)
             latest = self.version(spark)
             newer = [c for c in latest.ids if c not in base.ids]
             taken = self.stored_ids(spark, newer, latest.buckets)
             if newer and not own.join(taken, "transaction_id", "left_semi").isEmpty():
-                rest = self.write_commit(own.join(taken, "transaction_id", "left_anti"), run_id)
-                files.delete(spark, f"{self.path}/commit={commit.id}")
-                base, commit = latest, rest
+                rest = write(own.join(taken, "transaction_id", "left_anti"))
+                for commit in commits:
+                    files.delete(spark, f"{self.path}/commit={commit.id}")
+                base, commits = latest, rest
                 continue
-            base = latest
-            if not files.exists(spark, f"{self._ids}/commit={commit.id}"):
-                self._write_ids(spark, commit, latest.buckets)
-            if self._publish(spark, replace(latest, number=latest.number + 1, commits=(*latest.commits, commit), ids=(*latest.ids, commit.id))):
+            base, name = latest, commits[0].id
+            if not files.exists(spark, f"{self._ids}/commit={name}"):
+                self._write_ids(spark, commits, name, latest.buckets)
+            if self._publish(spark, replace(latest, number=latest.number + 1, commits=(*latest.commits, *commits), ids=(*latest.ids, name))):
                 return own
         return spark.createDataFrame([], _SCHEMA)
 
@@ -216,6 +242,12 @@ class FactTable:
 
         return self.change(spark, change)
 
-    def restore(self, spark: SparkSession, version: Version) -> Version:
-        """Make an earlier version the latest one again."""
+    def restore(self, spark: SparkSession, version: Version, later: Version | None = None, runs: Iterable[str] = ()) -> Version:
+        """Make an earlier version the latest one again, with what `runs` have added to it in a `later` one."""
+        before, runs = {c.id for c in version.commits}, set(runs)
+        added = tuple(c for c in later.commits if c.id not in before and c.run_id in runs) if later else ()
+        if added:
+            name = uuid.uuid4().hex
+            self._write_ids(spark, added, name, version.buckets)
+            version = replace(version, commits=(*version.commits, *added), ids=(*version.ids, name))
         return self.change(spark, lambda _: version)

@@ -50,6 +50,13 @@ def _rename(spark: SparkSession, source: str, target: str, how: str) -> None:
     fs.FileContext.getFileContext(new.toUri(), spark._jsc.hadoopConfiguration()).rename(old, new, options)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a place that is free, in one step."""
+    system, place = _located(spark, target)
+    system.mkdirs(place.getParent())
+    _rename(spark, source, target, "NONE")
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> bool:
     """Write a new file that appears whole or not at all; False where the path is taken already."""
     folder, _, name = path.rpartition("/")

@@ -17,10 +17,7 @@ The root must be a folder every executor can reach (a shared file system or obje
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
-import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,9 +84,9 @@ class SalesStore:
         """Stored facts with the twelve fact columns; empty when nothing is stored yet."""
         return self.facts.read(spark, version)
 
-    def append_facts(self, rows: DataFrame, base: Version | None = None, run_id: str | None = None) -> DataFrame:
+    def append_facts(self, rows: DataFrame, base: Version | None = None, run_id: str | None = None, run_ids: Iterable[str] = ()) -> DataFrame:
         """Store facts with new ids; see `FactTable.append`."""
-        return self.facts.append(rows, base, run_id)
+        return self.facts.append(rows, base, run_id, run_ids)
 
     # ---- summary -----------------------------------------------------------------------
 
@@ -113,7 +110,8 @@ class SalesStore:
     def append_summary_history(self, rows: DataFrame) -> None:
         """Write rows carrying run_id and scope; the run's earlier rows for a scope are replaced."""
         (
-            rows.write.mode("overwrite")
+            rebalanced(rows, "run_id", "scope")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_id", "scope")
             .parquet(self.summary_history)
@@ -144,7 +142,7 @@ class SalesStore:
         )
 
     def append_quality_row(self, spark: SparkSession, row: DataFrame) -> None:
-        """Append one line; the header is written only when the log is new."""
+        """Append a run's line, or those of several runs; the header is written only when the log is new."""
         new_log = not files.exists(spark, self.quality_log)
         out = row.select(
             *[
@@ -164,20 +162,25 @@ class SalesStore:
         return spark.read.schema(CHECKPOINT_SCHEMA).parquet(self.checkpoint).select(*CHECKPOINT_SCHEMA.fieldNames())
 
     def append_checkpoint(self, spark: SparkSession, written_at: dt.datetime, mark: dt.date, run_id: str | None = None) -> None:
-        """Append a new mark, with the id of the run that completed; earlier marks stay, so a
-        failed write cannot lose the state.
+        """Append a new mark, with the id of the run that completed; see `append_checkpoints`."""
+        self.append_checkpoints(spark, [(written_at, mark, run_id)])
+
+    def append_checkpoints(self, spark: SparkSession, entries: Sequence[tuple[dt.datetime, dt.date, str | None]]) -> None:
+        """Append the marks of completed runs, in order; earlier marks stay, so a failed write cannot lose the state.
 
         The latest entry is the current mark, so an entry is stamped later than all before it
         even where the run's own time is earlier.
         """
         latest = self.read_checkpoints(spark).agg(F.max("written_at")).first()[0]
-        if latest is not None and written_at <= latest:
-            written_at = latest + dt.timedelta(seconds=1)
-        row = spark.createDataFrame(
-            [(written_at.strftime("%Y-%m-%d %H:%M:%S.%f"), mark.isoformat(), run_id)],
-            "written_at string, mark_text string, run_id string",
-        ).select(F.col("written_at").cast("timestamp_ntz"), "mark_text", "run_id")
-        row.coalesce(1).write.mode("append").parquet(self.checkpoint)
+        rows = []
+        for written_at, mark, run_id in entries:
+            if latest is not None and written_at <= latest:
+                written_at = latest + dt.timedelta(seconds=1)
+            latest = written_at
+            rows.append((written_at.strftime("%Y-%m-%d %H:%M:%S.%f"), mark.isoformat(), run_id))
+        frame = spark.createDataFrame(rows, "written_at string, mark_text string, run_id string")
+        frame = frame.select(F.col("written_at").cast("timestamp_ntz"), "mark_text", "run_id")
+        frame.coalesce(1).write.mode("append").parquet(self.checkpoint)
 
     def completed_runs(self, spark: SparkSession) -> DataFrame:
         """Ids of the runs that wrote a checkpoint entry (entries from elsewhere carry none)."""
@@ -187,27 +190,12 @@ class SalesStore:
         rows = spark.read.schema(schema).parquet(self.checkpoint).where(F.col("run_id").isNotNull())
         return rows.select("run_id").distinct()
 
-    # ---- delivered rows ------------------------------------------------------------------
-
-    @contextmanager
-    def split_delivery(self, raw: DataFrame) -> Iterator[Callable[[str], DataFrame]]:
-        """Write delivered rows once, apart by `source_file`, and give a function that reads one file's.
-
-        The copy lies below the store's root and is removed at the end.
-        """
-        spark, folder = raw.sparkSession, f"{self.root}/delivery-{uuid.uuid4().hex}"
-        dealt = rebalanced(raw.withColumn("_file", F.sha1("source_file")), "_file")
-        try:
-            dealt.write.partitionBy("_file").parquet(folder)
-            yield lambda name: spark.read.schema(raw.schema).parquet(f"{folder}/_file={hashlib.sha1(name.encode()).hexdigest()}")
-        finally:
-            files.delete(spark, folder)
-
     # ---- quarantine ---------------------------------------------------------------
 
-    def write_quarantine(self, rows: DataFrame, run_id: str) -> None:
+    def write_quarantine(self, rows: DataFrame, run_id: str | None = None) -> None:
+        """Write a run's rejected rows in the place of its earlier ones; without `run_id`, the rows carry it."""
         (
-            rows.withColumn("run_id", F.lit(run_id))
+            (rebalanced(rows, "run_id") if run_id is None else rows.withColumn("run_id", F.lit(run_id)))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_id")

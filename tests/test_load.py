@@ -204,3 +204,71 @@ def test_replay_by_file_traces_facts_and_loses_rows_behind_the_mark(spark, store
     assert origin == {(1, "a.csv", 1, 1), (2, "a.csv", 2, 1), (4, "b.csv", 5, 2), (6, "c.csv", 8, 3)}
     profile = {r.source_file: (r.row_count, r.first_arrival_seq, r.mark_before, r.skipped_share) for r in delivery_profile(raw, None).collect()}
     assert profile == {"a.csv": (2, 1, None, 0.0), "b.csv": (3, 3, dt.date(2024, 1, 5), 1 / 3), "c.csv": (3, 6, dt.date(2024, 1, 7), 1 / 3)}
+
+
+def deliveries(spark, files):
+    """Delivered files in order, by name."""
+    parts, at = [], 0
+    for name, rows in files.items():
+        parts.append(raw_frame(spark, rows, name).withColumn("arrival_seq", F.col("arrival_seq") + at))
+        at += len(rows)
+    return parts
+
+
+def test_replay_leaves_what_one_load_per_file_leaves(spark, tmp_path):
+    files = {
+        "a.csv": [row(1, "2024-01-01"), row(2, "2024-01-05"), row(2, "2024-01-05"), row(9, "oops")],
+        "b.csv": [row(3, "2024-01-04"), row(1, "2024-01-02")],
+        "c.csv": [row(2, "2024-01-06"), row(4, "2024-02-07 08:00:00"), row(4, "2024-01-09"), row(7, "2024-01-05")],
+        "d.csv": [row(2, "2024-02-08")],
+        "e.csv": [row(5, "2024-02-08 09:00:00"), row(8, "")],
+    }
+    parts = deliveries(spark, files)
+    stores = {name: SalesStore(str(tmp_path / name)) for name in ("together", "single")}
+    seed = [row(0, "2023-12-30"), row(7, "2023-12-31")]
+    for store in stores.values():
+        run_incremental_load(spark, raw_frame(spark, seed, "seed.csv"), store, LoadOptions(run_timestamp=dt.datetime(2024, 12, 31), run_id="seed"))
+    raw = parts[0]
+    for part in parts[1:]:
+        raw = raw.union(part)
+    results = replay_deliveries(spark, raw, stores["together"], dt.datetime(2025, 1, 1))
+    for part, result in zip(parts, results, strict=True):
+        options = LoadOptions(run_timestamp=result.run_timestamp, run_id=result.run_id)
+        alone = run_incremental_load(spark, part, stores["single"], options)
+        assert alone.to_frame(spark).collect() == result.to_frame(spark).collect()
+
+    def left(store):
+        tables = [
+            store.facts.read(spark, origin=True),
+            store.read_summary(spark),
+            store.read_summary_history(spark),
+            store.read_summary_export(spark),
+            store.read_quality_log(spark),
+            store.read_checkpoints(spark),
+            store.completed_runs(spark),
+            store.read_quarantine(spark),
+        ]
+        runs = [(c.run_id, c.months) for c in store.facts.version(spark).commits]
+        return [sorted(map(str, t.select(*sorted(t.columns)).collect())) for t in tables] + [runs]
+
+    assert left(stores["together"]) == left(stores["single"])
+
+
+def test_a_replay_of_more_files_takes_no_more_jobs(spark, tmp_path):
+    jobs = {}
+    for n in (2, 12):
+        raw = deliveries(spark, {"all": [row(i, f"2024-01-{i + 1:02}") for i in range(24)]})[0]
+        raw = raw.withColumn("source_file", F.concat(F.floor((F.col("arrival_seq") - 1) / (24 // n)).cast("string"), F.lit(".csv")))
+        spark.sparkContext.setJobGroup(f"replay-{n}", "")
+        assert len(replay_deliveries(spark, raw, SalesStore(str(tmp_path / str(n))), dt.datetime(2025, 1, 1))) == n
+        jobs[n] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"replay-{n}"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[12] <= jobs[2] + 5
+
+
+def test_a_file_without_clean_rows_stops_the_replay_after_the_files_before_it(spark, store_root):
+    store = SalesStore(store_root)
+    a, b, c = deliveries(spark, {"a": [row(1, "2024-01-01")], "b": [row(2, "oops")], "c": [row(3, "2024-01-03")]})
+    with pytest.raises(NoCleanRowsError):
+        replay_deliveries(spark, a.union(b).union(c), store, dt.datetime(2025, 1, 1))
+    assert list(stored(spark, store)) == [1] and store.read_quality_log(spark).count() == 1
