@@ -214,19 +214,35 @@ def quality_counters_by_file(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     return count_stages(tagged_groups(raw, rules, within=("source_file",)), by=("source_file",))
 
 
+def without_clean_firsts(raw: DataFrame, tagged: DataFrame) -> DataFrame:
+    """Delivered rows that are not the first copy of a clean group, found without shuffling the delivered text.
+
+    The clean first copies are marked in bitmaps over `arrival_seq`, which numbers a file's rows without gaps:
+    one bit for each row, 125 MB for a billion rows, goes to every executor.
+    """
+    # One bitmap covers 2^15 numbers.
+    number = F.col("arrival_seq").cast("bigint")
+    block, place = F.shiftright(number, 15), F.pmod(number, F.lit(1 << 15))
+    clean = tagged.where(F.col("drop_reason").isNull() & F.col("arrival_seq").isNotNull())
+    marks = clean.groupBy(block.alias("_block")).agg(F.bitmap_construct_agg(place).alias("_marks"))
+    byte = F.conv(F.hex(F.substring("_marks", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.coalesce(F.getbit(byte, (place % 8).cast("int")), F.lit(0)) == 1
+    return raw.withColumn("_block", block).join(F.broadcast(marks), "_block", "left").where(~marked).drop("_block", "_marks")
+
+
 def rejected_rows(raw: DataFrame, tagged: DataFrame) -> DataFrame:
     """Every delivered row that cleaning rejects, fields exactly as delivered, with drop_reason.
 
     A row whose arrival_seq is not the first of its copy group is a 'duplicate'; a first copy
     takes the reason of its group. The join is on the unique arrival_seq, so no key is hot.
     """
-    firsts = tagged.select("arrival_seq", F.coalesce("drop_reason", F.lit("")).alias("_stage"))
-    joined = raw.select("arrival_seq", "source_file", *REQUIRED_COLUMNS).join(firsts, "arrival_seq", "left")
-    return joined.where(F.col("_stage").isNull() | (F.col("_stage") != "")).select(
+    failed = tagged.where(F.col("drop_reason").isNotNull()).select("arrival_seq", "drop_reason")
+    rest = without_clean_firsts(raw.select("arrival_seq", "source_file", *REQUIRED_COLUMNS), tagged)
+    return rest.join(failed, "arrival_seq", "left").select(
         F.col("arrival_seq").cast("bigint").alias("arrival_seq"),
         F.col("source_file").cast("string").alias("source_file"),
         *[F.col(c).cast("string").alias(c) for c in REQUIRED_COLUMNS],
-        F.coalesce(F.col("_stage"), F.lit(DROP_DUPLICATE)).alias("drop_reason"),
+        F.coalesce("drop_reason", F.lit(DROP_DUPLICATE)).alias("drop_reason"),
     )
 
 

@@ -159,3 +159,15 @@ def test_columns_are_bound_by_name(spark):
     raw = raw_frame(spark, REFERENCE_ROWS)
     reordered = raw.select(list(reversed(raw.columns))).withColumn("extra", F.lit("x"))
     assert scan_raw(reordered).collect() == scan_raw(raw).collect()
+
+
+def test_rejected_rows_are_found_before_any_text_is_shuffled(spark):
+    # Made-up rows: a clean one with two copies, one without a usable date, and another clean one.
+    fields = ("C1", "male", "30", "toys", "1", "10", "10")
+    raw = raw_frame(spark, [("1", "2024-01-01", *fields)] * 3 + [("2", "oops", *fields), ("3", "2024-01-02", *fields)])
+    tagged = cleaning.tagged_groups(raw).localCheckpoint()
+    rest = cleaning.without_clean_firsts(raw, tagged)
+    assert sorted(r.arrival_seq for r in rest.collect()) == [2, 3, 4]
+    plan = rest._jdf.queryExecution().executedPlan().toString().splitlines()
+    shuffled = [below for line, below in zip(plan, plan[1:]) if "Exchange hashpartitioning" in line]
+    assert shuffled and all("Aggregate" in line and "sale_date" not in line for line in shuffled)  # the bitmaps alone
