@@ -52,7 +52,7 @@ SPREAD_PARTITIONS = 64
 
 
 def spread_input(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
-    """Spread an input that arrives in fewer splits than the session has task slots.
+    """Spread an input whose splits would leave more than half of the session's task slots idle.
 
     A small delivery can sit in one file split (one Parquet row group), which would run all
     parsing and map-side aggregation in a single task. It is spread over as many partitions as
@@ -64,7 +64,7 @@ def spread_input(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     itself: counting behind a join would run it.
     """
     target = min(df.sparkSession.sparkContext.defaultParallelism, SPREAD_PARTITIONS)
-    if (df if scan is None else scan).rdd.getNumPartitions() < target:
+    if 2 * (df if scan is None else scan).rdd.getNumPartitions() <= target:
         return df.repartition(target)
     return df
 
