@@ -40,6 +40,7 @@ from salesmart.functions import (
     strip_space,
 )
 from salesmart.functions.parsing import number_from_stripped
+from salesmart.operators.keys import arrival_bitmaps, by_arrival
 from salesmart.sources.raw import scan_raw
 
 CLEAN_COLUMNS = (
@@ -215,19 +216,9 @@ def quality_counters_by_file(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
 
 
 def without_clean_firsts(raw: DataFrame, tagged: DataFrame) -> DataFrame:
-    """Delivered rows that are not the first copy of a clean group, found without shuffling the delivered text.
-
-    The clean first copies are marked in bitmaps over `arrival_seq`, which numbers a file's rows without gaps:
-    one bit for each row, 125 MB for a billion rows, goes to every executor.
-    """
-    # One bitmap covers 2^15 numbers.
-    number = F.col("arrival_seq").cast("bigint")
-    block, place = F.shiftright(number, 15), F.pmod(number, F.lit(1 << 15))
+    """Delivered rows that are not the first copy of a clean group, found without shuffling the delivered text."""
     clean = tagged.where(F.col("drop_reason").isNull() & F.col("arrival_seq").isNotNull())
-    marks = clean.groupBy(block.alias("_block")).agg(F.bitmap_construct_agg(place).alias("_marks"))
-    byte = F.conv(F.hex(F.substring("_marks", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    marked = F.coalesce(F.getbit(byte, (place % 8).cast("int")), F.lit(0)) == 1
-    return raw.withColumn("_block", block).join(F.broadcast(marks), "_block", "left").where(~marked).drop("_block", "_marks")
+    return by_arrival(raw, arrival_bitmaps(clean), found=False)
 
 
 def rejected_rows(raw: DataFrame, tagged: DataFrame) -> DataFrame:

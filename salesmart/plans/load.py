@@ -28,7 +28,6 @@ from salesmart.config import DEFAULT_RULES, FACT_COLUMNS, QUALITY_COUNTERS, Rule
 from salesmart.operators.checkpoint import after_mark, read_mark
 from salesmart.operators.cleaning import clean_rows, dropped_total, rejected_rows, stage_counts, tagged_groups
 from salesmart.functions import midnight_of
-from salesmart.operators.keys import earliest_per_key
 from salesmart.operators.runlog import quality_row, quality_rows
 from salesmart.operators.summary import build_summary, refresh_summary, summaries_by_run, summary_export_rows
 from salesmart.sources.facts import Version
@@ -156,7 +155,7 @@ def run_incremental_load(
             notify("quality_log")
             return RunResult(0, 0, mark, skipped, counters, options.run_timestamp, *started)
 
-        new_facts = store.facts.unstored(earliest_per_key(batch), base)
+        new_facts = store.facts.first_unstored(batch, base)
         stored = store.append_facts(with_source_file(new_facts, raw, options), base, options.run_key)
         inserted = stored.count()
         notify("facts")
@@ -191,7 +190,18 @@ def with_source_file(facts: DataFrame, raw: DataFrame, options: LoadOptions) ->
     facts = facts.withColumn("run_id", F.lit(options.run_key))
     if options.source_file is not None:
         return facts.withColumn("loaded_from", F.lit(options.source_file))
-    return facts.join(raw.select("arrival_seq", F.col("source_file").alias("loaded_from")), "arrival_seq")
+    # One row for each file: the rows of a file arrive one after the other, so its range of numbers tells them.
+    number = F.col("arrival_seq").cast("bigint")
+    ranges = raw.groupBy(F.col("source_file").alias("loaded_from")).agg(
+        F.min(number).alias("_first"), F.max(number).alias("_last"), F.count(F.lit(1)).alias("_rows"), F.count(number).alias("_numbered")
+    ).checkpoint()
+    known = sorted(ranges.drop("loaded_from").collect(), key=lambda r: (r["_first"] is not None, r["_first"]))
+    apart = all(a["_last"] < b["_first"] for a, b in zip(known, known[1:])) if all(r["_rows"] == r["_numbered"] <= r["_last"] - r["_first"] + 1 for r in known) else False
+    if not apart:
+        return facts.join(raw.select("arrival_seq", F.col("source_file").alias("loaded_from")), "arrival_seq")
+    blocks = ranges.select("loaded_from", "_first", "_last", F.explode(F.sequence(F.shiftright("_first", 15), F.shiftright("_last", 15))).alias("_block"))
+    within = facts.withColumn("_block", F.shiftright("arrival_seq", 15)).join(F.broadcast(blocks), "_block")
+    return within.where(F.col("arrival_seq").between(F.col("_first"), F.col("_last"))).drop("_block", "_first", "_last")
 
 
 def summary_is_current(spark: SparkSession, store: SalesStore, run_key: str) -> bool:
@@ -320,8 +330,8 @@ def _load_together(spark: SparkSession, raw: DataFrame, tagged: DataFrame, store
     batch = batch.withColumnRenamed("source_file", "loaded_from").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         records = {r["run_number"]: r["count"] for r in batch.groupBy("run_number").count().collect()}
-        firsts = earliest_per_key(batch.withColumn("_place", F.struct("run_number", "arrival_seq")), order="_place")
-        stored = store.append_facts(store.facts.unstored(firsts, base), base, run_ids=[r.run_id for r in runs])
+        firsts = store.facts.first_unstored(batch.withColumn("_place", F.struct("run_number", "arrival_seq")), base, order="_place")
+        stored = store.append_facts(firsts, base, run_ids=[r.run_id for r in runs])
         after = store.facts.version(spark).number
         inserted = {r["run_id"]: r["count"] for r in stored.groupBy("run_id").count().collect()}
         done = [

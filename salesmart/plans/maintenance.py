@@ -83,7 +83,8 @@ def withdraw_delivery(
     first = runs[at]
     before, together = (store.facts.version(spark, n) for n in (first.version_before, first.version_after or first.version_before))
     store.facts.restore(spark, before, together, [r.run_id for r in runs[:at]])
-    later = raw.join(spark.createDataFrame([(r.source_file,) for r in runs[at + 1 :]], "source_file string"), "source_file", "left_semi")
+    # One row for each file.
+    later = raw.join(F.broadcast(spark.createDataFrame([(r.source_file,) for r in runs[at + 1 :]], "source_file string")), "source_file", "left_semi")
     again = replay_deliveries(spark, later, store, options.run_timestamp, rules=options.rules, mark=first.mark_before) if at + 1 < len(runs) else []
     mark = again[-1].latest_date if again else first.mark_before
     end = again[-1].run_timestamp if again else options.run_timestamp
@@ -138,7 +139,7 @@ def load_new_files(spark: SparkSession, raw: DataFrame, store: SalesStore, optio
     fresh = raw.join(store.read_processed_files(spark).select("source_file"), "source_file", "left_anti")
     tagged = tagged_groups(fresh, options.rules, within=("source_file",))
     clean = clean_rows(tagged, keep=("source_file",)).withColumnRenamed("source_file", "loaded_from").withColumn("run_id", F.lit(options.run_key)).checkpoint()
-    stored = store.append_facts(store.facts.unstored(earliest_per_key(clean), base), base, options.run_key)
+    stored = store.append_facts(store.facts.first_unstored(clean, base), base, options.run_key)
     late = F.lit(False) if mark is None else F.col("sale_date") <= midnight_of(mark)
     names = fresh.select("source_file").distinct()
     cleaned = clean.groupBy(F.col("loaded_from").alias("source_file")).agg(F.count("*").alias("clean_rows"), F.max("sale_date").alias("latest_sale"))

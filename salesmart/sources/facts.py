@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.config import FACT_COLUMNS, FACT_SCHEMA
+from salesmart.operators.keys import arrival_bitmaps, by_arrival, earliest_per_key
 from salesmart.sources import files
 
 # Where a stored row came from; null for rows that no delivery brought.
@@ -160,6 +161,20 @@ class FactTable:
         """The rows whose transaction id the version does not hold."""
         return rows.join(self.stored_ids(rows.sparkSession, version.ids, version.buckets), "transaction_id", "left_anti")
 
+    def first_unstored(self, rows: DataFrame, version: Version, order: str = "arrival_seq") -> DataFrame:
+        """Of the rows whose transaction id the version does not hold, the one with the lowest `order` for each id.
+
+        They are chosen by their ids and `arrival_seq` alone, so that whole rows are not shuffled. `rows` are read
+        several times. Where an `arrival_seq` is missing or repeated, whole rows are compared.
+        """
+        chosen = self.unstored(earliest_per_key(rows.select("transaction_id", *{"arrival_seq": 0, order: 0}), order=order), version)
+        bitmaps = arrival_bitmaps(chosen).checkpoint()
+        count = bitmaps.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("all"), F.count_if(F.col("_block").isNull()).alias("unnumbered")).first()
+        found = by_arrival(rows, bitmaps)
+        if not count["unnumbered"] and found.count() == count["all"]:
+            return found
+        return self.unstored(earliest_per_key(rows, order=order), version)
+
     # ---- writing -------------------------------------------------------------------------
 
     def write_commit(self, rows: DataFrame, run_id: str | None = None, by: tuple[str, ...] = ()) -> Commit:

@@ -64,7 +64,7 @@ class SalesStore:
 
     @property
     def summary_export(self) -> str:
-        return f"{self.root}/export/sales_summary.csv"
+        return f"{self.root}/export/sales_summary_csv/sales_summary.csv"
 
     @property
     def quality_log(self) -> str:

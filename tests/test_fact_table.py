@@ -56,6 +56,22 @@ def test_stored_ids_are_looked_up_without_shuffling_them(spark, store_root):
     assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning") == 1
 
 
+def test_new_facts_are_chosen_without_shuffling_whole_rows(spark, store_root):
+    table = SalesStore(store_root).facts
+    table.append(facts(spark, range(0, 10)))
+    version = table.version(spark)
+    # Ids 5 to 14 arrive twice, the second time under another customer.
+    twice = facts(spark, range(5, 15)).withColumn("arrival_seq", F.col("transaction_id") + 100)
+    rows = twice.unionByName(twice.withColumn("arrival_seq", F.col("arrival_seq") + 40_000).withColumn("customer_id", F.lit("later"))).localCheckpoint()
+    new = table.first_unstored(rows, version)
+    assert sorted((r.transaction_id, r.customer_id) for r in new.collect()) == [(i, "C0") for i in range(10, 15)]
+    assert "Exchange hashpartitioning" not in new._jdf.queryExecution().executedPlan().toString()
+    # Numbers that come twice or are missing do not tell rows apart.
+    for number in (F.lit(7), F.lit(None).cast("bigint")):
+        new = table.first_unstored(rows.withColumn("arrival_seq", number), version)
+        assert sorted(r.transaction_id for r in new.collect()) == [*range(10, 15)]
+
+
 def test_a_large_month_is_written_by_many_tasks_and_a_small_one_by_few(spark, store_root):
     table = SalesStore(store_root).facts
     size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")

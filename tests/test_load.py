@@ -76,6 +76,17 @@ def test_successive_runs(spark, store_root):
     assert sorted(stored(spark, store)) == [1, 2, 4, 5]
 
 
+def test_each_fact_knows_its_file_whatever_the_order_of_arrival(spark, store_root):
+    rows = raw_frame(spark, [row(i, "2024-01-02") for i in range(1, 7)])
+    blocks = F.when(F.col("arrival_seq") <= 3, "a.csv").otherwise("b.csv")
+    mixed = F.when(F.col("arrival_seq") % 2 == 1, "a.csv").otherwise("b.csv")
+    for name, file in (("blocks", blocks), ("mixed", mixed)):
+        store, raw = SalesStore(f"{store_root}/{name}"), rows.withColumn("source_file", file)
+        run_incremental_load(spark, raw, store, opts(1))
+        found = {r.arrival_seq: r.loaded_from for r in store.facts.read(spark, origin=True).collect()}
+        assert found == {r.arrival_seq: r.source_file for r in raw.collect()} and len(found) == 6
+
+
 def test_failed_guards_write_nothing(spark, store_root):
     store = SalesStore(store_root)
     with pytest.raises(EmptyDeliveryError):
