@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.config import FACT_COLUMNS
-from salesmart.operators.cleaning import clean_transactions
-from salesmart.operators.keys import earliest_per_key
+from salesmart.operators.cleaning import clean_rows, parse_fields, stage_code, tagged_groups
+from salesmart.operators.keys import arrival_bitmaps, by_arrival
 from salesmart.plans.load import LoadOptions, write_summary
+from salesmart.sources.raw import scan_raw
 from salesmart.sources.store import SalesStore
 
 
@@ -26,11 +28,16 @@ def recover_lost_sales(
     """
     wider = replace(options.rules, date_formats=(*options.rules.date_formats, *date_formats))
     base = store.facts.version(spark)
-    lost = store.facts.unstored(earliest_per_key(clean_transactions(raw, wider)), base)
-    accepted = clean_transactions(raw, options.rules).select("arrival_seq", F.lit("late").alias("lost_as"))
-    files = raw.select("arrival_seq", "source_file")
-    found = lost.join(files, "arrival_seq").join(accepted, "arrival_seq", "left")
-    found = found.select(*FACT_COLUMNS, "arrival_seq", "source_file", F.coalesce("lost_as", F.lit("rejected")).alias("lost_as")).checkpoint()
+    tagged = tagged_groups(raw, wider).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        lost = store.facts.first_unstored(clean_rows(tagged), base).checkpoint()
+    finally:
+        tagged.unpersist()
+    # The first of equal rows under the wider rules is so under the usual ones too, if those accept it at all.
+    delivered = parse_fields(scan_raw(by_arrival(raw, arrival_bitmaps(lost))), options.rules)
+    lost_as = F.when(stage_code(options.rules) == 0, "late").otherwise("rejected").alias("lost_as")
+    found = lost.join(delivered.select("arrival_seq", "source_file", lost_as), "arrival_seq")
+    found = found.select(*FACT_COLUMNS, "arrival_seq", "source_file", "lost_as").checkpoint()
     origin = found.withColumn("loaded_from", F.col("source_file")).withColumn("run_id", F.lit(options.run_key))
     stored = store.append_facts(origin, base, options.run_key)
     write_summary(spark, store, stored, options)
