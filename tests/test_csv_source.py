@@ -47,6 +47,15 @@ def test_delivered_text_is_not_shuffled_to_number_it(spark, tmp_path):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_lines_are_not_shuffled_to_put_quoted_records_together(spark, tmp_path):
+    write(tmp_path / "a.csv", [HEADER, '1,2024-01-01,C1,male,30,"toys', 'and games",1,2.50,2.50'])
+    rows = read_delivery_csv(spark, str(tmp_path / "a.csv"), multi_line=True)
+    plan = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    shuffled = [part for part in plan.split("\n\n") if ") Exchange" in part]
+    assert shuffled and not any("value#" in part for part in shuffled)
+    assert [r.product_category for r in rows.collect()] == ["toys\nand games"]
+
+
 def test_missing_delivery_raises(spark, tmp_path):
     with pytest.raises(DeliveryMissingError):
         read_delivery_csv(spark, str(tmp_path / "absent.csv"))
