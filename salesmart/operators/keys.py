@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,23 +22,24 @@ def earliest_per_key(rows: DataFrame, key: str = "transaction_id", order: str =
     return rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def arrival_bitmaps(rows: DataFrame) -> DataFrame:
-    """Which `arrival_seq` some rows have: a bitmap for each 2^15 numbers, and how many rows are behind it.
+def arrival_bitmaps(rows: DataFrame, number: str = "arrival_seq", within: Sequence[str] = ()) -> DataFrame:
+    """Which `number` some rows have: a bitmap for each 2^15 numbers, and how many rows are behind it.
 
-    `arrival_seq` numbers delivered rows without gaps, so a billion rows take 125 MB.
+    `arrival_seq` numbers delivered rows without gaps, so a billion rows take 125 MB. `within` names columns
+    that have numbers of their own for each value, such as the file of a row.
     """
-    number = F.col("arrival_seq").cast("bigint")
-    place = F.pmod(number, F.lit(1 << 15))
-    return rows.groupBy(F.shiftright(number, 15).alias("_block")).agg(F.bitmap_construct_agg(place).alias("_marks"), F.count(F.lit(1)).alias("_rows"))
+    at = F.col(number).cast("bigint")
+    place = F.pmod(at, F.lit(1 << 15))
+    return rows.groupBy(*within, F.shiftright(at, 15).alias("_block")).agg(F.bitmap_construct_agg(place).alias("_marks"), F.count(F.lit(1)).alias("_rows"))
 
 
-def by_arrival(rows: DataFrame, bitmaps: DataFrame, found: bool = True) -> DataFrame:
-    """The rows whose `arrival_seq` is in the bitmaps (or is not, without `found`). The rows are not shuffled."""
-    number = F.col("arrival_seq").cast("bigint")
-    place = F.pmod(number, F.lit(1 << 15))
+def by_arrival(rows: DataFrame, bitmaps: DataFrame, found: bool = True, number: str = "arrival_seq", within: Sequence[str] = ()) -> DataFrame:
+    """The rows whose `number` is in the bitmaps (or is not, without `found`). The rows are not shuffled."""
+    at = F.col(number).cast("bigint")
+    place = F.pmod(at, F.lit(1 << 15))
     byte = F.conv(F.hex(F.substring("_marks", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     marked = F.coalesce(F.getbit(byte, (place % 8).cast("int")), F.lit(0)) == 1
-    joined = rows.withColumn("_block", F.shiftright(number, 15)).join(F.broadcast(bitmaps.select("_block", "_marks")), "_block", "inner" if found else "left")
+    joined = rows.withColumn("_block", F.shiftright(at, 15)).join(F.broadcast(bitmaps.select(*within, "_block", "_marks")), [*within, "_block"], "inner" if found else "left")
     return joined.where(marked if found else ~marked).drop("_block", "_marks")
 
 

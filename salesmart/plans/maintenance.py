@@ -10,15 +10,15 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.config import DEFAULT_RULES, FACT_COLUMNS, Rules
 from salesmart.functions import midnight_of
-from salesmart.operators.cleaning import clean_rows, copy_groups, parse_fields, tag_stages, tagged_groups
-from salesmart.operators.keys import VERSION_COLUMNS, earliest_per_key
+from salesmart.operators.cleaning import clean_rows, copy_groups, parse_fields, stage_code, standardise, tag_stages, tagged_groups
+from salesmart.operators.keys import VERSION_COLUMNS, arrival_bitmaps, by_arrival, earliest_per_key
 from salesmart.plans.load import LoadOptions, RunResult, replay_deliveries, write_summary
-from salesmart.sources.facts import ORIGIN
+from salesmart.sources.facts import ORIGIN, rebalanced
 from salesmart.sources.raw import scan_raw
 from salesmart.sources.store import SalesStore
 
@@ -43,28 +43,58 @@ def latest_versions(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return earliest_per_key(clean.withColumn("_latest_first", -F.col("last_seq")), order="_latest_first").select(*FACT_COLUMNS, F.col("last_seq").alias("arrival_seq"))
 
 
+def _content() -> list[Column]:
+    """Two hashes, 128 bits in all, of everything that a fact says besides its id."""
+    values = [*VERSION_COLUMNS, *[F.col(c).isNull() for c in VERSION_COLUMNS]]
+    return [F.xxhash64(*values).alias("content"), F.xxhash64(F.lit(1), *values).alias("content2")]
+
+
+def _outdated(raw: DataFrame, stored: DataFrame, rules: Rules) -> DataFrame:
+    """The `stored` rows (with content) that differ from the latest delivered version, and that one's `arrival_seq`.
+
+    Only ids, numbers and hashes are shuffled. Rows that are not clean are left out by their missing number,
+    since a filter would parse every field again.
+    """
+    typed = parse_fields(scan_raw(raw), rules).withColumn("clean", stage_code(rules) == 0)
+    delivered = standardise(typed, keep=("clean",), clean=F.col("clean"))
+    number = F.when(F.col("clean"), F.col("arrival_seq"))
+    numbered = delivered.select("transaction_id", number.alias("arrival_seq"), *_content())
+    latest = numbered.groupBy("transaction_id").agg(
+        F.max("arrival_seq").alias("arrival_seq"), *[F.max_by(c, "arrival_seq").alias(f"new_{c}") for c in ("content", "content2")]
+    )
+    differs = (F.col("content") != F.col("new_content")) | (F.col("content2") != F.col("new_content2"))
+    return latest.where("arrival_seq is not null").join(stored, "transaction_id").where(differs)
+
+
 def correct_facts(spark: SparkSession, raw: DataFrame, store: SalesStore, options: LoadOptions) -> DataFrame:
     """Bring stored facts up to the latest delivered version of their transaction and return the changed ones.
 
-    The result has the twelve fact columns and `arrival_seq`, the delivered row that the values are from.
-    Delivered ids that are not stored stay out. Only months that held a changed fact are written again.
+    The result has the twelve fact columns and `arrival_seq`, the delivered row that the values are from; the
+    fact table keeps it as `corrected_from`. Delivered ids that are not stored stay out. Only months that held
+    a changed fact are written again, each row where it is read: whole rows are not shuffled for it.
     """
-    table = store.facts
+    table, rules = store.facts, options.rules
     base = table.version(spark)
-    stored = table.read(spark, base)
-    versions = latest_versions(raw, options.rules)
-    new, old = (F.struct(*[F.col(f"{side}.{c}") for c in VERSION_COLUMNS]) for side in ("new", "old"))
-    matched = versions.alias("new").join(stored.alias("old"), F.col("new.transaction_id") == F.col("old.transaction_id")).where(new != old)
-    changed = matched.select("new.*", F.col("old.year").alias("old_year"), F.col("old.month").alias("old_month")).checkpoint()
-    months = _month_of(changed.select(F.col("old_year").alias("year"), F.col("old_month").alias("month")))
+    if not base.commits:
+        return latest_versions(raw, rules).limit(0)
+    place = [F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")]
+    stored = table.read_files(spark, base).select("transaction_id", "year", "month", *place, *_content())
+    outdated = _outdated(raw, stored, rules).select("transaction_id", "arrival_seq", "year", "month", "file", "row").checkpoint()
+    newer = parse_fields(scan_raw(by_arrival(raw, arrival_bitmaps(outdated))), rules)
+    changed = standardise(newer).select(*FACT_COLUMNS, "arrival_seq").checkpoint()
+    if changed.count() != outdated.count():
+        # Some delivered rows share their number.
+        changed = latest_versions(raw, rules).join(outdated.select("transaction_id"), "transaction_id", "left_semi").select(*FACT_COLUMNS, "arrival_seq").checkpoint()
+    months = _month_of(outdated)
     if months:
-        affected = table.read(spark, base, months, origin=True)
-        kept = affected.join(changed.select("transaction_id"), "transaction_id", "left_anti")
-        origin = affected.select("transaction_id", *ORIGIN.fieldNames())
-        corrected = changed.select(*FACT_COLUMNS).join(origin, "transaction_id")
-        table.replace_months(spark, base, months, kept.unionByName(corrected))
+        affected = table.read_files(spark, base, months).select(*FACT_COLUMNS, *ORIGIN.fieldNames(), *place)
+        marks = arrival_bitmaps(outdated, "row", within=("file",)).checkpoint()
+        kept, old = (by_arrival(affected, marks, found, "row", within=("file",)).drop("file", "row") for found in (False, True))
+        origin = old.select("transaction_id", *ORIGIN.fieldNames()).drop("corrected_from")
+        corrected = changed.withColumnRenamed("arrival_seq", "corrected_from").join(origin, "transaction_id")
+        table.replace_months(spark, base, months, kept.unionByName(rebalanced(corrected, "year", "month")), by=None)
         write_summary(spark, store, None, options)
-    return changed.drop("old_year", "old_month")
+    return changed
 
 
 # ---- withdrawal --------------------------------------------------------------------------

@@ -21,7 +21,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,9 +29,15 @@ from salesmart.config import FACT_COLUMNS, FACT_SCHEMA
 from salesmart.operators.keys import arrival_bitmaps, by_arrival, earliest_per_key
 from salesmart.sources import files
 
-# Where a stored row came from; null for rows that no delivery brought.
+# Where a stored row came from; null for rows that no delivery brought. `corrected_from` is the arrival_seq of the
+# delivered row that a correction took the values from.
 ORIGIN = T.StructType(
-    [T.StructField("loaded_from", T.StringType()), T.StructField("arrival_seq", T.LongType()), T.StructField("run_id", T.StringType())]
+    [
+        T.StructField("loaded_from", T.StringType()),
+        T.StructField("arrival_seq", T.LongType()),
+        T.StructField("run_id", T.StringType()),
+        T.StructField("corrected_from", T.LongType()),
+    ]
 )
 _SCHEMA = T.StructType(FACT_SCHEMA.fields + ORIGIN.fields)
 
@@ -66,6 +72,10 @@ class Version:
         return tuple(c for c in left if c.months)
 
 
+def _origin_of(rows: DataFrame) -> list[Column]:
+    return [F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in ORIGIN.fields]
+
+
 def rebalanced(rows: DataFrame, *by: str) -> DataFrame:
     """Rows dealt for writing by `by`: small groups share a task, large ones are split by size."""
     return rows.hint("rebalance", *[F.col(c) for c in by])
@@ -177,16 +187,16 @@ class FactTable:
 
     # ---- writing -------------------------------------------------------------------------
 
-    def write_commit(self, rows: DataFrame, run_id: str | None = None, by: tuple[str, ...] = ()) -> Commit:
+    def write_commit(self, rows: DataFrame, run_id: str | None = None, by: tuple[str, ...] | None = ()) -> Commit:
         """Write rows to a folder of their own, which no version names yet.
 
-        Files are sized by the data, or hold the rows with equal `by` columns each.
+        Files are sized by the data, or hold the rows with equal `by` columns each. With None, every task writes
+        the rows it has, which suits rows that were read from files of their months.
         """
         name = uuid.uuid4().hex
-        known = [F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in ORIGIN.fields]
         folder = f"{self.path}/commit={name}"
-        dealt = rows.repartition(*by) if by else rebalanced(rows, "year", "month")
-        dealt.select(*FACT_COLUMNS, *known).write.partitionBy("year", "month").parquet(folder)
+        dealt = rows if by is None else rows.repartition(*by) if by else rebalanced(rows, "year", "month")
+        dealt.select(*FACT_COLUMNS, *_origin_of(rows)).write.partitionBy("year", "month").parquet(folder)
         parts = [p.rsplit("=", 2) for p in files.matching(rows.sparkSession, f"{folder}/year=*/month=*")]
         return Commit(name, run_id, tuple(sorted(f"{int(year.partition('/')[0]):04}-{int(month):02}" for _, year, month in parts)))
 
@@ -194,7 +204,7 @@ class FactTable:
         """Write the rows of several runs at once, each run's (by `run_id`) to a folder of its own."""
         spark, name = rows.sparkSession, uuid.uuid4().hex
         runs = {f"{name}-{hashlib.sha1(r.encode()).hexdigest()}": r for r in run_ids}
-        named = rows.select(*FACT_COLUMNS, *ORIGIN.fieldNames(), F.concat(F.lit(f"{name}-"), F.sha1("run_id")).alias("commit"))
+        named = rows.select(*FACT_COLUMNS, *_origin_of(rows), F.concat(F.lit(f"{name}-"), F.sha1("run_id")).alias("commit"))
         draft = f"{self.path}_drafts/{name}"
         rebalanced(named, "commit", "year", "month").write.partitionBy("commit", "year", "month").parquet(draft)
         months: dict[str, list[str]] = {}
@@ -244,7 +254,7 @@ class FactTable:
                 return own
         return spark.createDataFrame([], _SCHEMA)
 
-    def replace_months(self, spark: SparkSession, base: Version, months: set[str], rows: DataFrame, by: tuple[str, ...] = ()) -> Version:
+    def replace_months(self, spark: SparkSession, base: Version, months: set[str], rows: DataFrame, by: tuple[str, ...] | None = ()) -> Version:
         """Put `rows`, which hold the same ids, in the place of all facts that `base` has in `months`."""
         commit = self.write_commit(rows, by=by)
         before = [c for c in base.commits if months & {*c.months}]

@@ -18,6 +18,7 @@ from salesmart.plans.load import (
     run_incremental_load,
     summary_is_current,
 )
+from salesmart.plans.maintenance import correct_facts
 from salesmart.sources.raw import EmptyDeliveryError
 from salesmart.sources.store import SalesStore
 from tests.helpers import raw_frame
@@ -87,6 +88,22 @@ def test_each_fact_knows_its_file_whatever_the_order_of_arrival(spark, store_roo
         assert found == {r.arrival_seq: r.source_file for r in raw.collect()} and len(found) == 6
 
 
+def test_corrections_say_which_delivered_row_they_are_from(spark, store_root):
+    first = [row(1, "2024-01-02"), row(2, "2024-01-03"), row(3, "2024-02-01")]
+    # The last row of id 1 is a copy of its first one; the one of id 3 is not clean.
+    later = [row(1, "2024-01-02", "C2"), row(1, "2024-01-02"), row(2, "2024-03-03", "C2"), row(3, "nope", "C2")]
+    store, raw = SalesStore(store_root), raw_frame(spark, first + later)
+    run_incremental_load(spark, raw, store, opts(1))
+    changed = correct_facts(spark, raw, store, opts(2)).collect()
+    assert [(r.transaction_id, r.customer_id, r.arrival_seq) for r in changed] == [(2, "C2", 6)]
+    # The same when every row comes twice, with its number.
+    more = raw_frame(spark, [*first, *later, row(3, "2024-02-01", "C3")])
+    changed = correct_facts(spark, more.union(more), store, opts(3)).collect()
+    assert [(r.transaction_id, r.customer_id, r.arrival_seq) for r in changed] == [(3, "C3", 8)]
+    found = {r.transaction_id: (r.customer_id, r.month, r.arrival_seq, r.corrected_from) for r in store.facts.read(spark, origin=True).collect()}
+    assert found == {1: ("C1", 1, 1, None), 2: ("C2", 3, 2, 6), 3: ("C3", 2, 3, 8)}
+
+
 def test_failed_guards_write_nothing(spark, store_root):
     store = SalesStore(store_root)
     with pytest.raises(EmptyDeliveryError):
