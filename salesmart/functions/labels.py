@@ -16,7 +16,7 @@ WHITE_SPACE = (
 )
 
 # Labels made only of ASCII letters and spaces title-case with `initcap` alone.
-_PLAIN_LABEL_CHARS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ "
+_PLAIN_LABEL = r"\A[A-Za-z ]*\z"
 
 # Split point in front of every letter that follows a non-letter.
 _WORD_START = r"(?<=\P{L})(?=\p{L})"
@@ -27,8 +27,13 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_space(c: Column | str) -> Column:
-    """Remove white space, including tabs, newlines and Unicode spaces, from both ends."""
-    return F.btrim(_col(c), F.lit(WHITE_SPACE))
+    """Remove white space, including tabs, newlines and Unicode spaces, from both ends.
+
+    Text that starts and ends with a visible ASCII character, nearly all of it, is not searched for white space.
+    """
+    c = _col(c)
+    bare = c.between("!", "~") & F.substring(c, -1, 1).between("!", "~")
+    return F.when(bare, c).otherwise(F.btrim(c, F.lit(WHITE_SPACE)))
 
 
 def normalize_label(c: Column | str) -> Column:
@@ -41,7 +46,7 @@ def normalize_label(c: Column | str) -> Column:
     of them, take `initcap` directly.
     """
     stripped = strip_space(c)
-    plain = F.translate(stripped, _PLAIN_LABEL_CHARS, "") == ""
+    plain = stripped.rlike(_PLAIN_LABEL)
     pieces = F.split(stripped, _WORD_START)
     general = F.array_join(F.transform(pieces, lambda w: F.initcap(w)), "")
     return F.when(plain, F.initcap(stripped)).otherwise(general)

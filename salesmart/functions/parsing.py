@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from salesmart.config import MISSING_TOKENS
 from salesmart.functions.labels import strip_space
 
-_DIGITS = "0123456789"
+# A date, or a date and time; the cast then rejects impossible ones. There is no year 0.
+_SALE_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 # Characters a plain decimal number can hold; the cast then checks their arrangement.
-_NUMBER_CHARS = "0123456789eE.+-"
+_NUMBER = r"\A[0-9eE.+-]+\z"
 _INFINITIES = ("inf", "+inf", "-inf", "infinity", "+infinity", "-infinity")
-_INTEGER_CHARS = "0123456789+-"
+_INTEGER = r"\A[0-9+-]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -35,32 +36,13 @@ def parse_sale_date(c: Column | str, formats: Sequence[str] = ()) -> Column:
     """TIMESTAMP_NTZ named by `yyyy-MM-dd` (midnight) or `yyyy-MM-dd HH:mm:ss`; NULL otherwise.
 
     Impossible calendar dates such as 2023-02-30 give NULL, as do surrounding spaces,
-    day-first forms and any other text. The shape is checked with fixed positions (digits
-    everywhere but the separators), then the parts build the timestamp, which rejects
-    impossible dates.
+    day-first forms and any other text.
 
     `formats` adds date forms of fixed-width numbers, such as `dd/MM/yyyy`, read as midnight.
     """
     c = _col(c)
-
-    def part(start: int, length: int) -> Column:
-        return F.substring(c, start, length).try_cast("int")
-
-    length = F.length(c)
-    date_shape = (F.substring(c, 5, 1) == "-") & (F.substring(c, 8, 1) == "-")
-    time_shape = (F.substring(c, 11, 1) == " ") & (F.substring(c, 14, 1) == ":") & (F.substring(c, 17, 1) == ":")
-    separators = F.translate(c, _DIGITS, "")
-    shape = ((length == 10) & date_shape & (separators == "--")) | (
-        (length == 19) & date_shape & time_shape & (separators == "-- ::")
-    )
-    has_time = length == 19
-    hour = F.when(has_time, part(12, 2)).otherwise(F.lit(0))
-    minute = F.when(has_time, part(15, 2)).otherwise(F.lit(0))
-    second = F.when(has_time, part(18, 2)).otherwise(F.lit(0))
-    ts = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), hour, minute, second)
-    in_range = (part(1, 4) > 0) & (hour < 24) & (minute < 60) & (second < 60)
     further = [F.when(F.length(c) == len(f), F.try_to_date(c, f).cast("timestamp_ntz")) for f in formats]
-    return F.coalesce(F.when(shape & in_range, ts), *further)
+    return F.coalesce(F.when(c.rlike(_SALE_DATE), c.try_cast("timestamp_ntz")), *further)
 
 
 def parse_number(c: Column | str) -> Column:
@@ -77,9 +59,8 @@ def parse_number(c: Column | str) -> Column:
 
 def number_from_stripped(s: Column) -> Column:
     """`parse_number` of text whose surrounding white space is already removed."""
-    plain = (F.translate(s, _NUMBER_CHARS, "") == "") & (s != "")
     infinite = F.lower(s).isin(*_INFINITIES)
-    return F.when(plain | infinite, s.try_cast("double"))
+    return F.when(s.rlike(_NUMBER) | infinite, s.try_cast("double"))
 
 
 def parse_transaction_id(c: Column | str, fail_when: Column | None = None) -> Column:
@@ -90,7 +71,7 @@ def parse_transaction_id(c: Column | str, fail_when: Column | None = None) -> Co
     output, whatever order the optimizer evaluates filters and projections in.
     """
     s = strip_space(_col(c))
-    value = F.when((F.translate(s, _INTEGER_CHARS, "") == "") & (s != ""), s.try_cast("bigint"))
+    value = F.when(s.rlike(_INTEGER), s.try_cast("bigint"))
     failing = F.lit(True) if fail_when is None else fail_when
     message = F.concat(F.lit("Transaction id is not an integer: "), F.coalesce(_col(c), F.lit("NULL")))
-    return F.when(value.isNotNull(), value).when(failing, F.raise_error(message)).cast("bigint")
+    return F.coalesce(value, F.when(failing, F.raise_error(message)).cast("bigint"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.config import FACT_COLUMNS
@@ -33,14 +33,42 @@ def arrival_bitmaps(rows: DataFrame, number: str = "arrival_seq", within: Sequen
     return rows.groupBy(*within, F.shiftright(at, 15).alias("_block")).agg(F.bitmap_construct_agg(place).alias("_marks"), F.count(F.lit(1)).alias("_rows"))
 
 
+def _words(bitmap: str) -> Column:
+    """A bitmap as an array of 64-bit words, the first of its eight bytes being the highest; null where no bit is set."""
+    words = F.transform(F.sequence(F.lit(0), F.lit((1 << 9) - 1)), lambda i: F.conv(F.hex(F.substring(F.col(bitmap), 8 * i + 1, F.lit(8))), 16, -10).cast("bigint"))
+    return F.when(F.bitmap_count(bitmap) > 0, words)
+
+
+def _marked(words: str, at: Column) -> Column:
+    """Whether the bit of a number is set in the words of its block."""
+    place = F.pmod(at, F.lit(1 << 15)).cast("int")
+    # Bit 0 of a bitmap is the lowest of its first byte.
+    bit = place.bitwiseAND(63).bitwiseXOR(56)
+    return F.coalesce(F.getbit(F.get(words, F.shiftright(place, 6)), bit), F.lit(0)) == 1
+
+
 def by_arrival(rows: DataFrame, bitmaps: DataFrame, found: bool = True, number: str = "arrival_seq", within: Sequence[str] = ()) -> DataFrame:
     """The rows whose `number` is in the bitmaps (or is not, without `found`). The rows are not shuffled."""
     at = F.col(number).cast("bigint")
+    marked = _marked("_words", at)
+    blocks = F.broadcast(bitmaps.select(*within, "_block", _words("_marks").alias("_words")))
+    joined = rows.withColumn("_block", F.shiftright(at, 15)).join(blocks, [*within, "_block"], "inner" if found else "left")
+    return joined.where(marked if found else ~marked).drop("_block", "_words")
+
+
+def labelled_by_arrival(rows: DataFrame, labelled: DataFrame, label: str, values: Sequence[str]) -> DataFrame:
+    """`rows` with the `label` that `labelled` has for their arrival_seq; null where it has none.
+
+    The rows are not shuffled: each of the possible `values` has bitmaps of its own. Where a number has several
+    labels, the first of `values` counts.
+    """
+    at = F.col("arrival_seq").cast("bigint")
     place = F.pmod(at, F.lit(1 << 15))
-    byte = F.conv(F.hex(F.substring("_marks", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    marked = F.coalesce(F.getbit(byte, (place % 8).cast("int")), F.lit(0)) == 1
-    joined = rows.withColumn("_block", F.shiftright(at, 15)).join(F.broadcast(bitmaps.select(*within, "_block", "_marks")), [*within, "_block"], "inner" if found else "left")
-    return joined.where(marked if found else ~marked).drop("_block", "_marks")
+    marks = {f"_marks{i}": F.when(F.col(label) == v, place) for i, v in enumerate(values)}
+    bitmaps = labelled.groupBy(F.shiftright(at, 15).alias("_block")).agg(*[F.bitmap_construct_agg(p).alias(m) for m, p in marks.items()])
+    blocks = F.broadcast(bitmaps.select("_block", *[_words(m).alias(m) for m in marks]))
+    found = F.coalesce(*[F.when(_marked(m, at), F.lit(v)) for m, v in zip(marks, values)])
+    return rows.withColumn("_block", F.shiftright(at, 15)).join(blocks, "_block", "left").withColumn(label, found).drop("_block", *marks)
 
 
 def new_keys_not_stored(batch: DataFrame, stored: DataFrame) -> DataFrame:

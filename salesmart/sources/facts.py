@@ -19,6 +19,7 @@ import hashlib
 import json
 import uuid
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,6 +42,9 @@ ORIGIN = T.StructType(
 )
 _SCHEMA = T.StructType(FACT_SCHEMA.fields + ORIGIN.fields)
 
+# Folders that are moved at the same time.
+MOVERS = 16
+
 
 class ConcurrentChangeError(RuntimeError):
     """Another job rewrote the same months of the fact table meanwhile."""
@@ -211,8 +215,8 @@ class FactTable:
         for part in files.matching(spark, f"{draft}/commit=*/year=*/month=*"):
             _, commit, year, month = (level.partition("=")[2] for level in part.rsplit("/", 3))
             months.setdefault(commit, []).append(f"{int(year):04}-{int(month):02}")
-        for commit in months:
-            files.move(spark, f"{draft}/commit={commit}", f"{self.path}/commit={commit}")
+        with ThreadPoolExecutor(MOVERS) as movers:
+            list(movers.map(lambda commit: files.move(spark, f"{draft}/commit={commit}", f"{self.path}/commit={commit}"), months))
         files.delete(spark, draft)
         return tuple(Commit(c, runs[c], tuple(sorted(months[c]))) for c in sorted(months, key=runs.get))
 

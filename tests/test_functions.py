@@ -116,3 +116,14 @@ def test_non_ascii_labels_take_the_general_path(spark):
     out = _one(spark, normalize_label, values)
     assert out[0] == "Kelvin"
     assert out[2] == "Café Crème"
+
+
+@pytest.mark.parametrize("parse, text", [(parse_sale_date, "0000-01-01"), (parse_sale_date, "2024-01-01\n"), (parse_sale_date, "２024-01-01"), (parse_number, "\x015"), (parse_number, "5\n.")])
+def test_text_outside_the_exact_form_is_missing(spark, parse, text):
+    assert _one(spark, parse, [text]) == [None]
+
+
+def test_parsers_check_a_text_as_a_whole(spark):
+    rows = spark.createDataFrame([("1", "2024-01-01", "toys")], "n string, d string, l string")
+    plan = rows.select(parse_number("n"), parse_sale_date("d"), normalize_label("l"))._jdf.queryExecution().analyzed().toString()
+    assert "translate(" not in plan  # looks up one character after the other
