@@ -40,7 +40,7 @@ from salesmart.functions import (
     strip_space,
 )
 from salesmart.functions.parsing import number_from_stripped
-from salesmart.operators.keys import arrival_bitmaps, by_arrival
+from salesmart.operators.keys import arrival_bitmaps, by_arrival, labelled_by_arrival
 from salesmart.sources.raw import scan_raw
 
 CLEAN_COLUMNS = (
@@ -224,12 +224,12 @@ def without_clean_firsts(raw: DataFrame, tagged: DataFrame) -> DataFrame:
 def rejected_rows(raw: DataFrame, tagged: DataFrame) -> DataFrame:
     """Every delivered row that cleaning rejects, fields exactly as delivered, with drop_reason.
 
-    A row whose arrival_seq is not the first of its copy group is a 'duplicate'; a first copy
-    takes the reason of its group. The join is on the unique arrival_seq, so no key is hot.
+    A row whose arrival_seq is not the first of its copy group is a 'duplicate'; a first copy takes the reason
+    of its group. The delivered text is not shuffled.
     """
-    failed = tagged.where(F.col("drop_reason").isNotNull()).select("arrival_seq", "drop_reason")
+    failed = tagged.where(F.col("drop_reason").isNotNull())
     rest = without_clean_firsts(raw.select("arrival_seq", "source_file", *REQUIRED_COLUMNS), tagged)
-    return rest.join(failed, "arrival_seq", "left").select(
+    return labelled_by_arrival(rest, failed, "drop_reason", (DROP_NULL, DROP_TYPE, DROP_RULE)).select(
         F.col("arrival_seq").cast("bigint").alias("arrival_seq"),
         F.col("source_file").cast("string").alias("source_file"),
         *[F.col(c).cast("string").alias(c) for c in REQUIRED_COLUMNS],

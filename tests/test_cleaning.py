@@ -171,3 +171,14 @@ def test_rejected_rows_are_found_before_any_text_is_shuffled(spark):
     plan = rest._jdf.queryExecution().executedPlan().toString().splitlines()
     shuffled = [below for line, below in zip(plan, plan[1:]) if "Exchange hashpartitioning" in line]
     assert shuffled and all("Aggregate" in line and "sale_date" not in line for line in shuffled)  # the bitmaps alone
+
+
+def test_rejected_text_is_not_shuffled_to_find_its_reason(spark):
+    # Made-up rows: a clean one with a copy, one without a usable date, and one with an impossible age.
+    fields = ("C1", "male", "30", "toys", "1", "10", "10")
+    raw = raw_frame(spark, [("1", "2024-01-01", *fields)] * 2 + [("2", "oops", *fields), ("3", "2024-01-02", "C1", "male", "300", *fields[3:])])
+    rejected = cleaning.rejected_rows(raw, cleaning.tagged_groups(raw).localCheckpoint())
+    assert sorted((r.arrival_seq, r.drop_reason) for r in rejected.collect()) == [(2, "duplicate"), (3, "null_required"), (4, "business_rule")]
+    plan = rejected._jdf.queryExecution().executedPlan().toString().splitlines()
+    shuffled = [below for line, below in zip(plan, plan[1:]) if "Exchange hashpartitioning" in line]
+    assert shuffled and all("Aggregate" in line and "sale_date" not in line for line in shuffled)  # the bitmaps alone
