@@ -22,6 +22,12 @@ def earliest_per_key(rows: DataFrame, key: str = "transaction_id", order: str =
     return rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
+def content_hashes(columns: Sequence[str]) -> list[Column]:
+    """Two hashes, 128 bits in all, of what the columns hold; equal for rows that are equal in them, missing values included."""
+    values = [*columns, *[F.col(c).isNull() for c in columns]]
+    return [F.xxhash64(*values).alias("content"), F.xxhash64(F.lit(1), *values).alias("content2")]
+
+
 def arrival_bitmaps(rows: DataFrame, number: str = "arrival_seq", within: Sequence[str] = ()) -> DataFrame:
     """Which `number` some rows have: a bitmap for each 2^15 numbers, and how many rows are behind it.
 

@@ -10,13 +10,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.config import DEFAULT_RULES, FACT_COLUMNS, Rules
 from salesmart.functions import midnight_of
 from salesmart.operators.cleaning import clean_rows, copy_groups, parse_fields, stage_code, standardise, tag_stages, tagged_groups
-from salesmart.operators.keys import VERSION_COLUMNS, arrival_bitmaps, by_arrival, earliest_per_key
+from salesmart.operators.keys import VERSION_COLUMNS, arrival_bitmaps, by_arrival, content_hashes, earliest_per_key
 from salesmart.plans.load import LoadOptions, RunResult, replay_deliveries, write_summary
 from salesmart.sources.facts import ORIGIN, rebalanced
 from salesmart.sources.raw import scan_raw
@@ -43,12 +43,6 @@ def latest_versions(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return earliest_per_key(clean.withColumn("_latest_first", -F.col("last_seq")), order="_latest_first").select(*FACT_COLUMNS, F.col("last_seq").alias("arrival_seq"))
 
 
-def _content() -> list[Column]:
-    """Two hashes, 128 bits in all, of everything that a fact says besides its id."""
-    values = [*VERSION_COLUMNS, *[F.col(c).isNull() for c in VERSION_COLUMNS]]
-    return [F.xxhash64(*values).alias("content"), F.xxhash64(F.lit(1), *values).alias("content2")]
-
-
 def _outdated(raw: DataFrame, stored: DataFrame, rules: Rules) -> DataFrame:
     """The `stored` rows (with content) that differ from the latest delivered version, and that one's `arrival_seq`.
 
@@ -58,7 +52,7 @@ def _outdated(raw: DataFrame, stored: DataFrame, rules: Rules) -> DataFrame:
     typed = parse_fields(scan_raw(raw), rules).withColumn("clean", stage_code(rules) == 0)
     delivered = standardise(typed, keep=("clean",), clean=F.col("clean"))
     number = F.when(F.col("clean"), F.col("arrival_seq"))
-    numbered = delivered.select("transaction_id", number.alias("arrival_seq"), *_content())
+    numbered = delivered.select("transaction_id", number.alias("arrival_seq"), *content_hashes(VERSION_COLUMNS))
     latest = numbered.groupBy("transaction_id").agg(
         F.max("arrival_seq").alias("arrival_seq"), *[F.max_by(c, "arrival_seq").alias(f"new_{c}") for c in ("content", "content2")]
     )
@@ -78,7 +72,7 @@ def correct_facts(spark: SparkSession, raw: DataFrame, store: SalesStore, option
     if not base.commits:
         return latest_versions(raw, rules).limit(0)
     place = [F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")]
-    stored = table.read_files(spark, base).select("transaction_id", "year", "month", *place, *_content())
+    stored = table.read_files(spark, base).select("transaction_id", "year", "month", *place, *content_hashes(VERSION_COLUMNS))
     outdated = _outdated(raw, stored, rules).select("transaction_id", "arrival_seq", "year", "month", "file", "row").checkpoint()
     newer = parse_fields(scan_raw(by_arrival(raw, arrival_bitmaps(outdated))), rules)
     changed = standardise(newer).select(*FACT_COLUMNS, "arrival_seq").checkpoint()

@@ -32,7 +32,7 @@ from salesmart.operators.cleaning import (
     rejected_rows,
     tag_stages,
 )
-from salesmart.operators.keys import earliest_per_key
+from salesmart.operators.keys import arrival_bitmaps, by_arrival, content_hashes
 from salesmart.operators.ordering import max_before
 from salesmart.operators.summary import daily_revenue
 from salesmart.sources.raw import scan_raw, spread_input
@@ -41,10 +41,7 @@ from salesmart.sources.facts import rebalanced
 from salesmart.sources.store import SalesStore
 
 BASE_BATCH = -1
-_SEEN_SCHEMA = (
-    "transaction_id string, sale_date timestamp_ntz, customer_id string, gender string, age double, "
-    "product_category string, quantity double, price_per_unit double, total_amount double"
-)
+_SEEN_SCHEMA = "content bigint, content2 bigint, sale_month string"
 
 
 @dataclass(frozen=True)
@@ -60,10 +57,6 @@ class StreamTables:
     def staged_facts(self) -> str:
         return self._path("staged_facts")
 
-    @property
-    def candidates(self) -> str:
-        return self._path("candidate_facts")
-
     @property
     def quarantine(self) -> str:
         return self._path("quarantine")
@@ -78,7 +71,7 @@ class StreamTables:
 
     @property
     def seen_rows(self) -> str:
-        return self._path("seen_copy_groups")
+        return self._path("seen_row_hashes")
 
     @property
     def late_rows(self) -> str:
@@ -143,23 +136,22 @@ def run_stream(
 
 
 def _without_earlier_copies(groups: DataFrame, tables: StreamTables, batch_id: int) -> DataFrame:
-    """Copy groups that no earlier micro-batch delivered.
+    """Copy groups that no earlier micro-batch delivered, found by the hashes of their fields.
 
     Copies share their sale date, so only the months that occur in this micro-batch are read.
     """
     months = [r["sale_month"] for r in groups.select("sale_month").distinct().collect()]
-    earlier = _read_parts(groups.sparkSession, tables.seen_rows, f"{_SEEN_SCHEMA}, sale_month string")
+    earlier = _read_parts(groups.sparkSession, tables.seen_rows, _SEEN_SCHEMA)
     earlier = earlier.where((F.col("batch_id") < batch_id) & F.col("sale_month").isin(months))
-    same = [groups[c].eqNullSafe(earlier[c]) for c in REQUIRED_COLUMNS]
-    return groups.join(earlier, same, "left_anti")
+    repeated = groups.select("arrival_seq", "content", "content2").join(earlier, ["content", "content2"], "left_semi")
+    return by_arrival(groups, arrival_bitmaps(repeated).checkpoint(), found=False)
 
 
 def clean_ingest_handler(store: SalesStore, rules: Rules = DEFAULT_RULES) -> Callable[[DataFrame, int], None]:
     """Clean each micro-batch, insert unseen ids (earliest row wins) and keep daily revenue.
 
-    A row equal to one delivered in an earlier micro-batch is a copy, as in batch cleaning:
-    each batch records its copy groups, and a batch's groups are compared with the earlier
-    batches' groups before they are tagged.
+    A row equal to one delivered in an earlier micro-batch is a copy, as in batch cleaning: each batch records
+    hashes of its rows, and a batch's rows are compared with those of the earlier batches before they are tagged.
     """
     tables = StreamTables(store)
 
@@ -167,25 +159,24 @@ def clean_ingest_handler(store: SalesStore, rules: Rules = DEFAULT_RULES) -> Cal
         spark = batch.sparkSession
         if not _complete(spark, tables.daily_deltas, BASE_BATCH):
             _write_part(daily_revenue(store.read_facts(spark)), tables.daily_deltas, BASE_BATCH)
-        if not _complete(spark, tables.staged_facts, batch_id):
-            month = F.coalesce(F.date_format("sale_date", "yyyy-MM"), F.lit("none"))
-            groups = copy_groups(parse_fields(scan_raw(batch)), rules=rules).withColumn("sale_month", month)
+        base = store.facts.version(spark)
+        cleaned = _complete(spark, tables.staged_facts, batch_id)
+        if not cleaned:
+            month = F.coalesce(F.date_format("sale_date", "yyyy-MM"), F.lit("none")).alias("sale_month")
+            groups = copy_groups(parse_fields(scan_raw(batch)), rules=rules).select("*", month, *content_hashes(REQUIRED_COLUMNS))
             groups = groups.persist(StorageLevel.MEMORY_AND_DISK)
-            tagged = tag_stages(_without_earlier_copies(groups, tables, batch_id), rules).persist(StorageLevel.MEMORY_AND_DISK)
             try:
-                seen = rebalanced(groups.select(*REQUIRED_COLUMNS, "sale_month"), "sale_month")
+                tagged = tag_stages(_without_earlier_copies(groups, tables, batch_id), rules)
+                seen = rebalanced(groups.select("content", "content2", "sale_month"), "sale_month")
                 _write_part(seen, tables.seen_rows, batch_id, "sale_month")
-                _write_part(earliest_per_key(clean_rows(tagged)), tables.candidates, batch_id)
                 _write_part(rejected_rows(batch, tagged), tables.quarantine, batch_id)
                 # Last: the staged facts mark the batch as cleaned, and a replay starts after them.
-                candidates = spark.read.parquet(StreamTables.part(tables.candidates, batch_id))
-                _write_part(store.facts.unstored(candidates, store.facts.version(spark)), tables.staged_facts, batch_id)
+                _write_part(store.facts.first_unstored(clean_rows(tagged), base), tables.staged_facts, batch_id)
             finally:
-                tagged.unpersist()
                 groups.unpersist()
         staged = spark.read.parquet(StreamTables.part(tables.staged_facts, batch_id))
-        base = store.facts.version(spark)
-        store.append_facts(store.facts.unstored(staged, base), base)
+        # A replay may have stored them already.
+        store.append_facts(store.facts.unstored(staged, base) if cleaned else staged, base)
         _write_part(daily_revenue(staged), tables.daily_deltas, batch_id)
 
     return handle
