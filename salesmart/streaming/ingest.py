@@ -120,12 +120,15 @@ def run_stream(
     """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = spread_input(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        spread = spread_input(batch)
+        # Reading the files again costs less than keeping their text, unless several handlers do it.
+        if len(handlers) > 1 or spread is not batch:
+            spread.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             for handle in handlers:
-                handle(batch, batch_id)
+                handle(spread, batch_id)
         finally:
-            batch.unpersist()
+            spread.unpersist()
 
     writer = rows.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -234,22 +237,25 @@ def late_rows_handler(store: SalesStore, max_days: int = 7) -> Callable[[DataFra
         spark = batch.sparkSession
         dated = scan_raw(batch).select(
             "arrival_seq", "source_file", parse_sale_date("sale_date").alias("sale_date")
-        ).where(F.col("sale_date").isNotNull())
-        earlier = _read_parts(spark, tables.batch_max, "newest timestamp_ntz").where(F.col("batch_id") < batch_id)
-        seen = earlier.agg(F.max("newest")).first()[0]
-        running = max_before(dated, "arrival_seq", "sale_date", "_newest_inside")
-        newest = F.greatest(F.col("_newest_inside"), timestamp_literal(seen)) if seen else F.col("_newest_inside")
-        flagged = running.withColumn("newest_before", newest).withColumn(
-            "days_late", F.datediff(F.to_date("newest_before"), F.to_date("sale_date")).cast("int")
-        )
-        _write_part(
-            flagged.where(F.col("days_late") > max_days).select(
-                "arrival_seq", "source_file", "sale_date", "newest_before", "days_late"
-            ),
-            tables.late_rows,
-            batch_id,
-        )
-        _write_part(dated.agg(F.max("sale_date").alias("newest")), tables.batch_max, batch_id)
+        ).where(F.col("sale_date").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            earlier = _read_parts(spark, tables.batch_max, "newest timestamp_ntz").where(F.col("batch_id") < batch_id)
+            seen = earlier.agg(F.max("newest")).first()[0]
+            running = max_before(dated, "arrival_seq", "sale_date", "_newest_inside")
+            newest = F.greatest(F.col("_newest_inside"), timestamp_literal(seen)) if seen else F.col("_newest_inside")
+            flagged = running.withColumn("newest_before", newest).withColumn(
+                "days_late", F.datediff(F.to_date("newest_before"), F.to_date("sale_date")).cast("int")
+            )
+            _write_part(
+                flagged.where(F.col("days_late") > max_days).select(
+                    "arrival_seq", "source_file", "sale_date", "newest_before", "days_late"
+                ),
+                tables.late_rows,
+                batch_id,
+            )
+            _write_part(dated.agg(F.max("sale_date").alias("newest")), tables.batch_max, batch_id)
+        finally:
+            dated.unpersist()
 
     return handle
 
